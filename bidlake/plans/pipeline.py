@@ -53,8 +53,9 @@ class BidLog:
     def documents(self, extra=POSITION) -> DataFrame:
         return search_documents(self.enriched(extra=extra))
 
-    def daily_documents(self) -> DataFrame:
-        return daily_documents(self.documents(extra=ARRIVAL))
+    def daily_documents(self, columns=None) -> DataFrame:
+        """One search document per (UTC date, bid id); ``columns`` prunes the payload."""
+        return daily_documents(self.documents(extra=ARRIVAL), columns=columns)
 
     def event_table(self) -> DataFrame:
         """Rows of the keyed event table: latest arrival per (user, ts, bid id)."""

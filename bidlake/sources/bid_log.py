@@ -17,8 +17,18 @@ RAW_SCHEMA = "offset bigint, partition int, arrival_ts timestamp, key string, va
 
 
 def read_bid_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored raw bid log of a data folder, every stored row."""
-    return spark.read.parquet(table_path(data_dir, "bid_log_raw")).select(*RAW_COLUMNS)
+    """The stored raw bid log of a data folder, every stored row.
+
+    Parsing is CPU-heavy (a split and a dozen pattern checks per line), so a
+    scan that yields fewer splits than the cluster has cores (a single large
+    row group, say) is spread round-robin first.  A many-file table at scale
+    already has enough splits and is read as is.
+    """
+    raw = spark.read.parquet(table_path(data_dir, "bid_log_raw")).select(*RAW_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        raw = raw.repartition(cores)
+    return raw
 
 
 def dedupe_replayed_records(raw: DataFrame) -> DataFrame:
