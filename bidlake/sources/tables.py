@@ -26,12 +26,14 @@ class KeyedTable:
     """A table of batch directories resolved to the latest row per key."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[str] = tuple(POSITION_ORDER), cluster_by: Sequence[str] | None = None):
+                 order: Sequence[str] = tuple(POSITION_ORDER), cluster_by: Sequence[str] | None = None,
+                 partition_by: Sequence[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.cluster_by = list(cluster_by) if cluster_by else list(keys)
+        self.partition_by = list(partition_by or [])
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={int(batch_id)}"
@@ -43,8 +45,15 @@ class KeyedTable:
         return rows.repartitionByRange(n, *self.cluster_by).sortWithinPartitions(*self.cluster_by)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace batch ``batch_id`` with ``rows`` (already one row per key or not)."""
-        self._clustered(rows).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        """Replace batch ``batch_id`` with ``rows`` (already one row per key or not).
+
+        With ``partition_by`` (say ``event_date``) the batch is split into
+        sub-folders, so readers filtering on it skip the others.
+        """
+        w = self._clustered(rows).write.mode("overwrite")
+        if self.partition_by:
+            w = w.partitionBy(*self.partition_by)
+        w.parquet(self.batch_path(batch_id))
 
     def write_batches(self, rows: DataFrame, batch_col: str) -> None:
         """Write many batches in one pass, one directory per ``batch_col`` value."""
@@ -65,7 +74,7 @@ class KeyedTable:
 
     def compact(self, target: str, order: Sequence[str] | None = None) -> "KeyedTable":
         """Write the current content to ``target`` as a single batch."""
-        out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by)
+        out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by)
         out.write_batch(self.read(order).drop("batch_id"), 0)
         return out
 
