@@ -14,9 +14,9 @@ def split_keywords(value: Column) -> Column:
     ``','`` gives ``[]``, ``''`` gives ``['']`` and NULL gives ``[]``.
     """
     empty = F.array().cast("array<string>")
-    stripped = F.regexp_replace(value, ",+$", "")
+    stripped = F.regexp_replace(value, ",+\\z", "")
     return (F.when(value.isNull(), empty)
-            .when(value.rlike("^,+$"), empty)
+            .when(value.rlike("^,+\\z"), empty)
             .otherwise(F.split(stripped, ",", -1)))
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns a field must match in full before it is cast.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-COMPACT_TIME_PATTERN = r"^[0-9]{17}$"
+# Patterns a field must match in full before it is cast.  ``\z`` (not ``$``)
+# anchors at the very end, so a trailing carriage return fails the match.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+COMPACT_TIME_PATTERN = r"^[0-9]{17}\z"
 
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z,
 # the range a timestamp column can hold.

@@ -10,7 +10,7 @@ from ..operators import attendance as T
 from ..session import shared_dir
 from ..sources.places import flatten_events, latest_pages, read_event_pages, read_places
 from .ingest import radius_m
-from .pipeline import BidLog
+from .pipeline import BidLog, with_stages
 
 
 class Attendance:
@@ -90,3 +90,33 @@ def keyword_attendance_batch(spark: SparkSession, data_dir: str, output_dir: str
     target = output_dir or shared_dir(spark, "city-date-attendance")
     result.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) for the keyword and response-flattening steps.
+CITY_DATE_KEYWORDS_SQL = with_stages("""
+SELECT city_id, event_date,
+       coalesce(list_sort(list_distinct(list(keyword) FILTER (WHERE keyword = '*' OR (length(keyword) > 2
+                 AND NOT regexp_matches(keyword, '[0-9]'))))), []::VARCHAR[]) AS keywords
+FROM (
+  SELECT d.city_id, d.event_date, unnest(CASE WHEN t.id IS NULL THEN [NULL]::VARCHAR[]
+                                               WHEN len(t.keywords) = 0 THEN [NULL]::VARCHAR[]
+                                               ELSE t.keywords END) AS keyword
+  FROM (SELECT city AS city_id, CAST(ts AS DATE) AS event_date, user_tags FROM valid_events) d
+  LEFT JOIN latest_tags t ON d.user_tags = t.id
+) GROUP BY 1, 2
+""")
+FLATTEN_PLACE_EVENTS_SQL = """
+WITH latest AS (
+  SELECT place_id, timezone('UTC', fetched_at) AS fetched_at, body FROM place_event_pages
+  QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY fetched_at DESC, body DESC) = 1
+), ev AS (
+  SELECT place_id, fetched_at,
+         unnest(from_json(body, '{"events": {"data": [{"id": "VARCHAR", "name": "VARCHAR",
+                "start_time": "VARCHAR", "attending_count": "INTEGER"}]}}').events.data) AS e
+  FROM latest
+)
+SELECT place_id, fetched_at, e.id AS event_id, e.name AS event_name,
+       timezone('UTC', try_strptime(e.start_time, '%Y-%m-%dT%H:%M:%S%z')) AS start_time,
+       e.attending_count AS attending_count
+FROM ev
+"""

@@ -16,7 +16,7 @@ from ..sources.bid_log import dedupe_replayed_records as _dedupe
 from ..sources.bid_log import read_bid_log
 from ..sources.dictionaries import DICTIONARY_TABLES, LOADERS, Dictionaries, dict_last_wins_report
 from ..functions.parsing import event_time
-from .pipeline import ARRIVAL, POSITION, BidLog
+from .pipeline import ARRIVAL, POSITION, TAG_KEYWORDS_SQL, BidLog, with_stages
 
 
 def dedupe_replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,3 +238,82 @@ def city_search_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 def radius_m(area):
     """``floor(sqrt(area)) * 1000``: truncation comes before the multiplication."""
     return (F.floor(F.sqrt(area.cast("double"))) * 1000).cast("int")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+DEDUPE_REPLAYED_RECORDS_SQL = """
+SELECT DISTINCT "partition", "offset", timezone('UTC', arrival_ts) AS arrival_ts, key, value FROM bid_log_raw
+"""
+PARSE_BID_LOG_SQL = with_stages("""
+SELECT * EXCLUDE (arrival_ts, value, reject_reason) FROM parsed_lines WHERE reject_reason IS NULL
+""")
+PARSE_REJECTS_BY_REASON_SQL = with_stages("""
+SELECT reject_reason AS reason, count(*) AS records FROM parsed_lines
+WHERE reject_reason IS NOT NULL GROUP BY 1
+""")
+NORMALIZE_EVENT_TIME_SQL = """
+SELECT raw_ts,
+  CASE WHEN raw_ts LIKE '201%' THEN
+         CASE WHEN regexp_full_match(raw_ts, '[0-9]{17}') THEN try_strptime(raw_ts, '%Y%m%d%H%M%S%g') END
+       WHEN regexp_full_match(raw_ts, '-?[0-9]+')
+            AND try_cast(raw_ts AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+         THEN make_timestamp(try_cast(raw_ts AS BIGINT) * 1000) END AS ts
+FROM (SELECT DISTINCT string_split(value, chr(9))[2] AS raw_ts FROM bid_log_raw
+      WHERE len(string_split(value, chr(9))) >= 2)
+"""
+FILTER_VALID_EVENTS_SQL = with_stages("SELECT * EXCLUDE (arrival_ts) FROM valid_events")
+DISTINCT_EVENT_DATES_SQL = with_stages("SELECT DISTINCT CAST(ts AS DATE) AS event_date FROM valid_events")
+ENRICHMENT_MISS_RATES_SQL = with_stages("""
+SELECT dictionary, valid_events, misses, misses / valid_events AS miss_rate FROM (
+  SELECT count(*) AS valid_events, sum(city_miss::INT)::BIGINT AS city, sum(state_miss::INT)::BIGINT AS state,
+         sum(log_type_miss::INT)::BIGINT AS log_type, sum(ad_exchange_miss::INT)::BIGINT AS ad_exchange,
+         sum(user_tags_miss::INT)::BIGINT AS user_tags
+  FROM enriched_flat
+) UNPIVOT (misses FOR dictionary IN (city, state, log_type, ad_exchange, user_tags))
+""")
+STAGE_ROW_COUNTS_SQL = with_stages("""
+SELECT stage, row_count FROM (
+  SELECT (SELECT count(*) FROM bid_log_raw) AS "read",
+         (SELECT count(*) FROM parsed_lines WHERE reject_reason IS NOT NULL) AS rejected,
+         (SELECT count(*) FROM parsed_lines WHERE reject_reason IS NULL) AS parsed,
+         (SELECT count(*) FROM parsed_lines WHERE reject_reason IS NULL) - (SELECT count(*) FROM valid_events)
+           AS filtered_out,
+         (SELECT count(*) FROM valid_events) AS valid,
+         (SELECT count(*) FROM enriched_flat WHERE city_miss) AS city_miss,
+         (SELECT count(*) FROM enriched_flat WHERE state_miss) AS state_miss,
+         (SELECT count(*) FROM enriched_flat WHERE log_type_miss) AS log_type_miss,
+         (SELECT count(*) FROM enriched_flat WHERE ad_exchange_miss) AS ad_exchange_miss,
+         (SELECT count(*) FROM enriched_flat WHERE user_tags_miss) AS tag_miss
+) UNPIVOT (row_count FOR stage IN ("read", rejected, parsed, filtered_out, valid, city_miss, state_miss,
+                                   log_type_miss, ad_exchange_miss, tag_miss))
+""")
+ARRIVAL_LAG_PROFILE_SQL = with_stages("""
+SELECT lag_bucket, count(*) AS records, count(*) / sum(count(*)) OVER () AS share FROM (
+  SELECT CASE WHEN lag_us < 0 THEN 'negative' WHEN lag_us < 1000000 THEN 'under_1s'
+              WHEN lag_us < 60000000 THEN '1s_1m' WHEN lag_us < 600000000 THEN '1m_10m'
+              WHEN lag_us < 3600000000 THEN '10m_1h' WHEN lag_us < 21600000000 THEN '1h_6h'
+              ELSE '6h_plus' END AS lag_bucket
+  FROM (SELECT epoch_us(arrival_ts) - epoch_us(ts) AS lag_us FROM parsed_lines WHERE reject_reason IS NULL)
+) GROUP BY 1
+""")
+LOAD_TAG_DICTIONARY_SQL = f"""
+SELECT id, {TAG_KEYWORDS_SQL} AS keywords, keyword_status AS status, pricing_type,
+       keyword_match_type AS match_type, destination_url, line_no FROM dict_user_tags
+"""
+LOAD_CITY_DICTIONARY_SQL = """
+SELECT id, city AS name, state_id, population, CAST(area AS FLOAT) AS area, CAST(density AS FLOAT) AS density,
+       CAST(latitude AS FLOAT) AS latitude, CAST(longitude AS FLOAT) AS longitude, line_no FROM dict_cities
+"""
+LOAD_STATE_DICTIONARY_SQL = "SELECT id, state AS name, population, gsp, line_no FROM dict_states"
+LOAD_LOG_TYPE_DICTIONARY_SQL = "SELECT stream_id AS id, type AS name, line_no FROM dict_log_types"
+LOAD_EXCHANGE_DICTIONARY_SQL = "SELECT CAST(id AS TINYINT) AS id, name, description, line_no FROM dict_ad_exchanges"
+DICT_LAST_WINS_SQL = """
+SELECT 'dict_states' AS dictionary, CAST(id AS BIGINT) AS id, max(line_no) AS line_no FROM dict_states GROUP BY id
+UNION ALL SELECT 'dict_cities', CAST(id AS BIGINT), max(line_no) FROM dict_cities GROUP BY id
+UNION ALL SELECT 'dict_log_types', CAST(stream_id AS BIGINT), max(line_no) FROM dict_log_types GROUP BY stream_id
+UNION ALL SELECT 'dict_ad_exchanges', CAST(id AS BIGINT), max(line_no) FROM dict_ad_exchanges GROUP BY id
+UNION ALL SELECT 'dict_user_tags', CAST(id AS BIGINT), max(line_no) FROM dict_user_tags GROUP BY id
+"""
+CITY_SEARCH_RADIUS_SQL = with_stages("""
+SELECT id AS city_id, CAST(floor(sqrt(CAST(area AS DOUBLE))) * 1000 AS INTEGER) AS radius_m FROM latest_cities
+""")

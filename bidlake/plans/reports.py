@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports as R
-from .pipeline import BidLog
+from .pipeline import BidLog, with_stages
 
 PRICES = ["paying_price", "bidding_price"]
 
@@ -94,3 +94,110 @@ def ad_slot_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate paying-price percentiles per log type, from a quantile sketch."""
     return R.approx_price_percentiles(_docs(spark, data_dir, ["ext_log_type", "paying_price"]))
+
+
+# The panels of the two saved dashboards, each a report over documents.
+DASHBOARD_PANELS = {
+    "price_stats_by_log_type": R.price_stats_by_log_type,
+    "geo_grid_counts": R.geo_grid_counts,
+    "prices_over_time": R.prices_over_time,
+    "log_types_over_time": R.log_types_over_time,
+    "top_operating_systems": R.top_operating_systems,
+    "top_devices": R.top_devices,
+    "top_browsers": R.top_browsers,
+    "top_browsers_by_device": R.top_browsers_by_device,
+    "top_keywords_by_city": R.top_keywords_by_city,
+    "top_ad_slots_by_device": R.top_ad_slots_by_device,
+}
+
+
+def refresh_panels(docs: DataFrame) -> DataFrame:
+    """Every dashboard panel over ``docs``, as ``(panel, row)`` with the row as JSON.
+
+    ``docs`` is read once into executor memory (it is the selected time
+    range, not the whole table) and shared by the ten panel aggregates.
+    """
+    cached = docs.persist()
+    out = None
+    for name, panel in DASHBOARD_PANELS.items():
+        rows = panel(cached)
+        part = rows.select(F.lit(name).alias("panel"), F.to_json(F.struct(*rows.columns)).alias("row"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, t_from: str | None = None,
+                      t_to: str | None = None, root: str | None = None) -> DataFrame:
+    """Recompute all dashboard panels over the daily documents of a time range.
+
+    The documents table is written partitioned by date; the range read
+    prunes to the dates it spans.  Without a range every date is read.
+    """
+    from .tables import read_documents, write_documents
+    from ..session import shared_dir
+    table = write_documents(BidLog(spark, data_dir), root or shared_dir(spark, "documents"))
+    if t_from is None or t_to is None:
+        docs = read_documents(table)
+    else:
+        docs = table.scan(t_from, t_to)
+    return refresh_panels(docs)
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+PRICE_STATS_BY_LOG_TYPE_SQL = with_stages("""
+SELECT log_type, CAST(row_number() OVER (ORDER BY doc_count DESC, log_type) AS INTEGER) AS rank, * EXCLUDE (log_type)
+FROM (
+  SELECT log_type_name AS log_type, count(*) AS doc_count, avg(paying_price) AS avg_paying,
+         quantile_cont(paying_price, 0.5) AS p50_paying, quantile_cont(paying_price, 0.99) AS p99_paying,
+         sum(paying_price) AS sum_paying, avg(bidding_price) AS avg_bidding, min(bidding_price) AS min_bidding,
+         max(bidding_price) AS max_bidding, sum(bidding_price) AS sum_bidding
+  FROM daily_documents GROUP BY 1
+) ORDER BY doc_count DESC, log_type LIMIT 5
+""")
+PRICES_OVER_TIME_SQL = with_stages("""
+SELECT time_bucket(INTERVAL 2 HOUR, ts) AS bucket_start, count(*) AS documents,
+       sum(paying_price) AS sum_paying, sum(bidding_price) AS sum_bidding
+FROM daily_documents GROUP BY 1
+""")
+LOG_TYPES_OVER_TIME_SQL = with_stages("""
+SELECT bucket_start, log_type, CAST(rank AS INTEGER) AS rank, doc_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket_start ORDER BY doc_count DESC, log_type) AS rank FROM (
+    SELECT time_bucket(INTERVAL 2 HOUR, ts) AS bucket_start, log_type_name AS log_type, count(*) AS doc_count
+    FROM daily_documents GROUP BY 1, 2)
+) WHERE rank <= 5
+""")
+ADVERTISER_DAILY_SPEND_SQL = with_stages("""
+SELECT advertiser_id, event_date, count(*) AS documents, sum(paying_price) AS sum_paying,
+       sum(bidding_price) AS sum_bidding
+FROM daily_documents GROUP BY 1, 2
+""")
+EXCHANGE_BID_MARGIN_SQL = with_stages("""
+SELECT exchange_id, exchange_name, count(*) AS documents, sum(paying_price) AS sum_paying,
+       sum(bidding_price) AS sum_bidding,
+       CASE WHEN sum(bidding_price) <> 0 THEN sum(paying_price) / sum(bidding_price) END AS pay_ratio
+FROM daily_documents GROUP BY 1, 2
+""")
+AD_SLOT_SIZE_MIX_SQL = with_stages("""
+SELECT exchange_id, ad_slot_width, ad_slot_height, count(*) AS documents, avg(paying_price) AS avg_paying
+FROM daily_documents GROUP BY 1, 2, 3
+""")
+KEYWORD_TREND_BY_DAY_SQL = with_stages("""
+SELECT keyword, event_date, count(*) AS documents FROM (
+  SELECT DISTINCT event_date, bid_id, unnest(keywords) AS keyword FROM daily_documents
+) WHERE keyword <> '' GROUP BY 1, 2
+""")
+TOP_KEYWORDS_BY_CITY_SQL = with_stages("""
+SELECT c.city_name, c.city_rank, c.city_docs, k.keyword, CAST(k.keyword_rank AS INTEGER) AS keyword_rank,
+       k.keyword_docs
+FROM (SELECT *, row_number() OVER (PARTITION BY city_name ORDER BY keyword_docs DESC, keyword) AS keyword_rank
+      FROM city_keywords) k
+JOIN ranked_cities c USING (city_name) WHERE k.keyword_rank <= 10
+""", [("ranked_cities", """
+  SELECT *, CAST(row_number() OVER (ORDER BY city_docs DESC, city_name) AS INTEGER) AS city_rank FROM (
+    SELECT city_name, count(*) AS city_docs FROM daily_documents GROUP BY 1
+    ORDER BY city_docs DESC, city_name LIMIT 5)"""),
+      ("city_keywords", """
+  SELECT city_name, keyword, count(*) AS keyword_docs FROM (
+    SELECT DISTINCT d.event_date, d.bid_id, d.city_name, unnest(d.keywords) AS keyword
+    FROM daily_documents d JOIN ranked_cities USING (city_name))
+  WHERE keyword <> '' GROUP BY 1, 2""")])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sessions as S
-from .pipeline import BidLog
+from .pipeline import BidLog, with_stages
 
 SESSION_INPUT = ["ipinyou_id", "ts", "bid_id"]
 
@@ -72,3 +72,65 @@ def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the keyed session table (every session closes at end of input)."""
     return S.session_records(_assigned_enriched(spark, data_dir, [
         "ext_state", "ext_city", "ext_log_type", "ext_ad_exchange", "ext_user_tags", "ext_user_agent"]))
+
+
+# Reference SQL (DuckDB): sessions by a running count of gaps over 30 minutes.
+SESSION_EVENTS_SQL = """
+SELECT *, max(CASE WHEN new_session THEN ts END) OVER (PARTITION BY ipinyou_id ORDER BY ts, bid_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts_start
+FROM (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ipinyou_id ORDER BY ts, bid_id))
+                     > 1800000000, true) AS new_session
+  FROM enriched_flat
+)
+"""
+SESSIONS_SQL = """
+SELECT ipinyou_id, ts_start, max(ts) AS ts_end, count(*) AS event_count,
+       arg_min(bid_id, (ts, bid_id)) AS first_bid_id, arg_max(bid_id, (ts, bid_id)) AS last_bid_id,
+       arg_min(city_id, (ts, bid_id)) AS first_city_id
+FROM session_events GROUP BY 1, 2
+"""
+
+
+def _with_sessions(select_sql: str) -> str:
+    return with_stages(select_sql, [("session_events", SESSION_EVENTS_SQL), ("sessions", SESSIONS_SQL)])
+
+
+SESSIONIZE_SQL = _with_sessions("SELECT * EXCLUDE (first_city_id) FROM sessions")
+CLOSED_SESSIONS_SQL = _with_sessions("""
+SELECT ipinyou_id, ts_start, ts_end, event_count FROM sessions
+WHERE ts_end + INTERVAL 30 MINUTE < (SELECT max(ts) FROM valid_events)
+""")
+SESSION_LENGTH_HISTOGRAM_SQL = _with_sessions("""
+SELECT CASE WHEN event_count = 1 THEN '1' WHEN event_count = 2 THEN '2' WHEN event_count <= 5 THEN '3-5'
+            WHEN event_count <= 10 THEN '6-10' WHEN event_count <= 100 THEN '11-100' ELSE '101+' END AS bucket,
+       count(*) AS sessions
+FROM sessions GROUP BY 1
+""")
+SESSION_KEYWORD_COUNTS_SQL = _with_sessions("""
+SELECT ipinyou_id, ts_start, keyword, count(*) AS occurrences
+FROM (SELECT ipinyou_id, ts_start, unnest(keywords) AS keyword FROM session_events) GROUP BY 1, 2, 3
+""")
+SESSION_LOG_TYPE_COUNTS_SQL = _with_sessions("""
+SELECT ipinyou_id, ts_start, log_type_id, log_type_name, count(*) AS events FROM session_events GROUP BY 1, 2, 3, 4
+""")
+SESSION_FIRST_TOUCH_SQL = _with_sessions("""
+SELECT ipinyou_id, ts_start, max(ts) AS ts_end, arg_min(bid_id, (ts, bid_id)) AS first_bid_id,
+       arg_min(state_id, (ts, bid_id, state_id, city_id, log_type_id, exchange_id)) AS state_id,
+       arg_min(city_id, (ts, bid_id, state_id, city_id, log_type_id, exchange_id)) AS city_id,
+       arg_min(log_type_id, (ts, bid_id, state_id, city_id, log_type_id, exchange_id)) AS log_type_id,
+       arg_min(exchange_id, (ts, bid_id, state_id, city_id, log_type_id, exchange_id)) AS ad_exchange_id
+FROM session_events GROUP BY 1, 2
+""")
+SESSION_SUMMARY_BY_CITY_SQL = _with_sessions("""
+SELECT first_city_id AS city_id, count(*) AS sessions, sum(event_count) AS events,
+       sum(event_count) / count(*) AS avg_events,
+       avg((epoch_ms(ts_end) - epoch_ms(ts_start)) / 1000.0) AS avg_duration_s
+FROM sessions GROUP BY 1
+""")
+LIVE_SESSION_COUNT_SQL = _with_sessions("""
+SELECT h AS hour_start, (SELECT count(*) FROM sessions s
+                         WHERE s.ts_start <= h AND h < s.ts_end + INTERVAL 30 MINUTE) AS live_sessions
+FROM (SELECT unnest(generate_series(date_trunc('hour', min(ts)), date_trunc('hour', max(ts)), INTERVAL 1 HOUR)) AS h
+      FROM valid_events)
+""")
