@@ -49,5 +49,7 @@ def event_time(field: Column) -> Column:
             F.lit("yyyyMMddHHmmss.SSSX")),
     )
     millis = F.when(field.rlike(INTEGER_PATTERN), field.try_cast("bigint"))
-    epoch = F.when(millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(millis))
+    # bounds checked on the value, then converted; timestamp_millis would
+    # raise on a value outside the timestamp range
+    epoch = F.timestamp_millis(F.when(millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS), millis))
     return F.when(field.startswith("201"), compact).otherwise(epoch)

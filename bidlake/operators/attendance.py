@@ -10,7 +10,6 @@ those cells are compared, and the great-circle test is then exact.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

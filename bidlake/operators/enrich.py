@@ -46,57 +46,70 @@ DEFAULT_USER_TAGS_SQL = "named_struct('id', 0, 'keywords', array(), 'status', ''
                         "'pricing_type', '', 'match_type', '', 'destination_url', '')"
 
 
+# Row counts of last-wins dictionaries already measured, by data folder.
+_SIZES: dict[str, dict[str, int]] = {}
+
+
 class Enricher:
     """Lookups against one folder's dictionaries, with checked broadcasts."""
 
     def __init__(self, dicts: Dictionaries, broadcast_max_rows: int = BROADCAST_MAX_ROWS):
         self.dicts = dicts
         self.broadcast_max_rows = broadcast_max_rows
-        self._sizes: dict[str, int] | None = None
 
     def sizes(self) -> dict[str, int]:
-        """Row counts of the last-wins dictionaries, from one small job."""
-        if self._sizes is None:
+        """Row counts of the last-wins dictionaries, from one small job.
+
+        Dictionaries are loaded once per session (see ``Dictionaries``), so
+        the counts are measured once per folder and reused.
+        """
+        key = self.dicts.data_dir
+        if key not in _SIZES:
             parts = [self.dicts.latest(n).select(F.lit(n).alias("d")) for n in DICTIONARY_TABLES]
             u = parts[0]
             for p in parts[1:]:
                 u = u.unionByName(p)
-            self._sizes = {r["d"]: r["n"] for r in u.groupBy("d").agg(F.count("*").alias("n")).collect()}
-        return self._sizes
+            _SIZES[key] = {r["d"]: r["n"] for r in u.groupBy("d").agg(F.count("*").alias("n")).collect()}
+        return _SIZES[key]
+
+    def forget_sizes(self) -> None:
+        """Measure the dictionaries again on next use (after a refresh)."""
+        _SIZES.pop(self.dicts.data_dir, None)
 
-    def _dim(self, name: str, df: DataFrame) -> DataFrame:
+    def dimension(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` with a broadcast hint when dictionary ``name`` is within the row bound."""
         if self.sizes().get(name, 0) <= self.broadcast_max_rows:
             return F.broadcast(df)
         return df
 
     def city_dim(self) -> DataFrame:
         c = self.dicts.cities
-        return self._dim("dict_cities", c.select(
+        return self.dimension("dict_cities", c.select(
             F.col("id").alias("_city_key"),
             F.struct("id", "name", "state_id", "population", "area", "density", "latitude",
                      "longitude").cast(CITY_TYPE).alias("_city")))
 
     def state_dim(self) -> DataFrame:
         s = self.dicts.states
-        return self._dim("dict_states", s.select(
+        return self.dimension("dict_states", s.select(
             F.col("id").alias("_state_key"),
             F.struct("id", "name", "population", "gsp").cast(STATE_TYPE).alias("_state")))
 
     def log_type_dim(self) -> DataFrame:
         t = self.dicts.log_types
-        return self._dim("dict_log_types", t.select(
+        return self.dimension("dict_log_types", t.select(
             F.col("id").alias("_log_type_key"),
             F.struct("id", "name").cast(LOG_TYPE_TYPE).alias("_log_type")))
 
     def ad_exchange_dim(self) -> DataFrame:
         x = self.dicts.ad_exchanges
-        return self._dim("dict_ad_exchanges", x.select(
+        return self.dimension("dict_ad_exchanges", x.select(
             F.col("id").alias("_ad_exchange_key"),
             F.struct("id", "name", "description").cast(AD_EXCHANGE_TYPE).alias("_ad_exchange")))
 
     def user_tags_dim(self) -> DataFrame:
         g = self.dicts.user_tags
-        return self._dim("dict_user_tags", g.select(
+        return self.dimension("dict_user_tags", g.select(
             F.col("id").alias("_user_tags_key"),
             F.struct("id", "keywords", "status", "pricing_type", "match_type",
                      "destination_url").cast(USER_TAGS_TYPE).alias("_user_tags")))

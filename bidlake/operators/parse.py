@@ -66,11 +66,20 @@ def parse_lines(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset",
 
     ``keep`` are raw columns carried through unchanged (stream position and
     arrival time are needed downstream for latest-wins upserts).
+
+    The line is split once and every field is parsed once.  Both steps sit
+    in single-row generators (``inline`` of a one-element array): a filter
+    on the reject reason cannot be pushed below a generator's output, so
+    Catalyst does not inline the split and the parsing expressions into
+    that filter, where each field reference would split the line again.
     """
-    fields = F.split(F.col("value"), "\t", -1)
+    keep_cols = [F.col(c) for c in keep]
+    split = raw.select(*keep_cols, F.col("value"),
+                       F.inline(F.array(F.struct(F.split(F.col("value"), "\t", -1).alias("_f")))))
+    fields = F.col("_f")
     typed = [_typed_field(fields, i, t).alias(name) for i, (name, t) in enumerate(EVENT_FIELDS)]
-    staged = raw.select(*[F.col(c) for c in keep], F.col("value"),
-                        F.size(fields).alias("_n"), *typed)
+    staged = split.select(*[F.col(c) for c in keep], F.col("value"), F.size(fields).alias("_n"),
+                          F.inline(F.array(F.struct(*typed))))
     numbers_ok = F.lit(True)
     for name in NUMERIC_FIELDS:
         numbers_ok = numbers_ok & F.col(name).isNotNull()

@@ -25,7 +25,7 @@ class Attendance:
         return A.city_date_tag_ids(self.log.valid().select("city", "ts", "user_tags"))
 
     def day_keywords(self) -> DataFrame:
-        tags = self.log.enricher._dim("dict_user_tags", self.log.dicts.user_tags)
+        tags = self.log.enricher.dimension("dict_user_tags", self.log.dicts.user_tags)
         return T.city_date_keywords(self.tag_ids(), tags)
 
     def radius(self) -> DataFrame:
@@ -84,7 +84,7 @@ def keyword_attendance_batch(spark: SparkSession, data_dir: str, output_dir: str
     tag_target = tag_ids_dir or shared_dir(spark, "city-date-tag-ids")
     job.tag_ids().write.mode("overwrite").parquet(tag_target)
     tag_ids = spark.read.parquet(tag_target)
-    tags = job.log.enricher._dim("dict_user_tags", job.log.dicts.user_tags)
+    tags = job.log.enricher.dimension("dict_user_tags", job.log.dicts.user_tags)
     dk = T.city_date_keywords(tag_ids, tags)
     result = T.city_date_attendance(dk, job.keyword_attendance(dk))
     target = output_dir or shared_dir(spark, "city-date-attendance")

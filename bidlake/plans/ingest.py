@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.enrich import MISS_NAMES
-from ..operators.parse import EVENT_COLUMNS, is_valid_event, rejected_lines
+from ..operators.parse import EVENT_COLUMNS, is_valid_event
 from ..session import ensure_conf, shared_dir
 from ..sources.bid_log import dedupe_replayed_records as _dedupe
 from ..sources.bid_log import read_bid_log
-from ..sources.dictionaries import DICTIONARY_TABLES, LOADERS, Dictionaries, dict_last_wins_report
+from ..sources.dictionaries import LOADERS, Dictionaries, dict_last_wins_report
 from ..functions.parsing import event_time
-from .pipeline import ARRIVAL, POSITION, TAG_KEYWORDS_SQL, BidLog, with_stages
+from .pipeline import ARRIVAL, TAG_KEYWORDS_SQL, BidLog, with_stages
 
 
 def dedupe_replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs run over a stored bid log replayed as a stream.
 
-Each job lays the stored log out as a landing folder (one file per arrival
-day, committed in arrival order), runs the live ingest over it with
+Each job lays the stored log out as a landing folder (one file per two
+arrival days, committed in arrival order), runs the live ingest over it with
 Structured Streaming, then runs its own streaming consumer of the ingest's
 validated events.  All state lives in checkpoint folders under one run
 folder, so calling a job again with the same ``root`` resumes where it
@@ -35,7 +35,7 @@ class StreamRun:
     """Landing folder, ingest and consumers of one replayed stream."""
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
-                 slice_seconds: int = 86400):
+                 slice_seconds: int = 2 * 86400):
         ensure_conf(spark)
         self.spark = spark
         self.data_dir = data_dir
@@ -132,8 +132,14 @@ def bid_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     closed sessions.  Returns the stored event table."""
     run = StreamRun(spark, data_dir, root)
     job = run.ingest()
-    sessions = _sessions(run)
-    sessions.write.mode("overwrite").parquet(run.path("sessions"))
+    closed = _sessions(run).select(*SESSION_KEY)
+    # the stored session rows: counters and first-event records of every
+    # closed session, from the accepted events the stream kept
+    accepted = run.accepted_events().select("ipinyou_id", "ts", "bid_id", "ext_state", "ext_city",
+                                            "ext_log_type", "ext_ad_exchange", "ext_user_tags",
+                                            "ext_user_agent")
+    records = S.session_records(S.assign_sessions(accepted)).join(closed, SESSION_KEY, "left_semi")
+    records.write.mode("overwrite").parquet(run.path("sessions"))
     return job.event_table()
 
 

@@ -97,7 +97,18 @@ class Dictionaries:
         return LOADERS[name](self.spark, self.data_dir)
 
     def latest(self, name: str) -> DataFrame:
-        return last_wins(self.raw(name))
+        """The last-wins dictionary, cached in executor memory.
+
+        Dictionaries are fixed-size and loaded once per session, as lookups
+        against them run in every job; Spark's cache matches any later plan
+        that reads the same dictionary, so it is resolved only once.  Call
+        :meth:`refresh` after replacing a dictionary file.
+        """
+        return last_wins(self.raw(name)).persist()
+
+    def refresh(self) -> None:
+        for name in DICTIONARY_TABLES:
+            last_wins(self.raw(name)).unpersist()
 
     @property
     def states(self) -> DataFrame:

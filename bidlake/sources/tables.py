@@ -39,10 +39,10 @@ class KeyedTable:
         return f"{self.root}/batch_id={int(batch_id)}"
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        # range partitioning splits a hot key's rows by the next sort column,
-        # so one busy user never becomes one oversized file
+        # hashing on all clustering columns (user and time, say) spreads one
+        # busy user's rows over every task; each file is then sorted by them
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartitionByRange(n, *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        return rows.repartition(n, *self.cluster_by).sortWithinPartitions(*self.cluster_by)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id`` with ``rows`` (already one row per key or not).

@@ -18,7 +18,7 @@ the outputs end up the same: nothing is lost and nothing counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.activity import is_late, with_max_seen
@@ -44,6 +44,7 @@ class IngestJob:
         self.root = root.rstrip("/")
         self.allowed_lateness_ms = allowed_lateness_ms
         self.enricher = Enricher(Dictionaries(spark, data_dir))
+        self._progress: dict[int, object] | None = None
         self.events = KeyedTable(spark, f"{self.root}/events", EVENT_KEY, POSITION_ORDER,
                                  cluster_by=["ipinyou_id", "ts"])
         # documents are appended per batch under event_date folders and
@@ -55,12 +56,19 @@ class IngestJob:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _earlier_max(self, batch_id: int):
+    def _load_progress(self) -> dict[int, object]:
+        """Latest event time seen up to each committed batch (one row per batch)."""
         try:
             prog = self.spark.read.parquet(self.path("progress"))
         except Exception:
-            return None
-        return prog.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+            return {}
+        return {int(r["batch_id"]): r["max_ts"] for r in prog.collect()}
+
+    def _earlier_max(self, batch_id: int):
+        if self._progress is None:
+            self._progress = self._load_progress()
+        earlier = [t for b, t in self._progress.items() if b < batch_id and t is not None]
+        return max(earlier) if earlier else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = parse_lines(batch, keep=tuple(ARRIVAL)).persist()
@@ -80,11 +88,14 @@ class IngestJob:
             self.events.write_batch(ev, batch_id)
             docs = search_documents(ev).withColumn("event_date", event_date())
             self.documents.write_batch(docs, batch_id)
-            # one file per batch keeps downstream streams aligned with these batches
-            (enriched.coalesce(1).write.mode("overwrite")
+            # one file per batch keeps downstream streams aligned with these batches;
+            # the batch's latest event time is observed by the same write
+            seen = Observation(f"ingest_batch_{batch_id}")
+            (enriched.observe(seen, F.max("ts").alias("max_ts")).coalesce(1).write.mode("overwrite")
              .parquet(f"{self.path('validated')}/batch_id={batch_id}"))
-            batch_max = enriched.agg(F.max("ts")).first()[0]
+            batch_max = seen.get.get("max_ts")
             top = max([t for t in (before, batch_max) if t is not None], default=None)
+            self._progress[batch_id] = top
             (self.spark.createDataFrame([(top,)], "max_ts timestamp")
              .write.mode("overwrite").parquet(f"{self.path('progress')}/batch_id={batch_id}"))
             enriched.unpersist()
