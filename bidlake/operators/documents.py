@@ -19,11 +19,13 @@ def search_documents(enriched: DataFrame) -> DataFrame:
             cols.append(F.col(c).cast("double").alias(c))
         else:
             cols.append(F.col(c))
-    return enriched.select(
-        *cols,
-        F.array_join(F.col("ext_user_tags.keywords"), ",").alias("keywords"),
-        F.struct(F.col("ext_city.latitude").cast("double").alias("lat"),
-                 F.col("ext_city.longitude").cast("double").alias("lon")).alias("location"))
+    extra = []
+    if "ext_user_tags" in enriched.columns:
+        extra.append(F.array_join(F.col("ext_user_tags.keywords"), ",").alias("keywords"))
+    if "ext_city" in enriched.columns:
+        extra.append(F.struct(F.col("ext_city.latitude").cast("double").alias("lat"),
+                              F.col("ext_city.longitude").cast("double").alias("lon")).alias("location"))
+    return enriched.select(*cols, *extra)
 
 
 def event_date(ts_col: str = "ts"):

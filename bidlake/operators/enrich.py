@@ -149,18 +149,29 @@ class Enricher:
     def with_user_agent(events: DataFrame) -> DataFrame:
         return events.withColumn("ext_user_agent", classify_user_agent(F.col("user_agent")))
 
-    def enrich(self, events: DataFrame, flag_misses: bool = False) -> DataFrame:
-        """All six enrichments, appended in the bundle's column order.
+    def enrich(self, events: DataFrame, flag_misses: bool = False, only=None) -> DataFrame:
+        """The six enrichments, appended in the bundle's column order.
 
-        With ``flag_misses`` each lookup also leaves a ``<name>_miss`` flag.
+        ``only`` names the ``ext_*`` records a caller needs; lookups whose
+        record is not needed are not joined at all (the state needs the
+        city).  With ``flag_misses`` each lookup also leaves a
+        ``<name>_miss`` flag.
         """
+        wanted = set(ENRICHED_STRUCTS if only is None else only)
+        if "ext_state" in wanted:
+            wanted.add("ext_city")
         out = events
-        for step in (self.with_city, self.with_state, self.with_log_type,
-                     self.with_ad_exchange, self.with_user_tags):
-            out = step(out, flag_misses)
-        out = self.with_user_agent(out)
-        flags = [f"{n}_miss" for n in MISS_NAMES] if flag_misses else []
-        return out.select(*events.columns, *ENRICHED_STRUCTS, *flags)
+        steps = [("ext_city", self.with_city), ("ext_state", self.with_state),
+                 ("ext_log_type", self.with_log_type), ("ext_ad_exchange", self.with_ad_exchange),
+                 ("ext_user_tags", self.with_user_tags)]
+        for name, step in steps:
+            if name in wanted:
+                out = step(out, flag_misses)
+        if "ext_user_agent" in wanted:
+            out = self.with_user_agent(out)
+        structs = [c for c in ENRICHED_STRUCTS if c in wanted]
+        flags = [f"{n}_miss" for n in MISS_NAMES if f"ext_{n}" in wanted] if flag_misses else []
+        return out.select(*events.columns, *structs, *flags)
 
 
 # Dictionary names as reported by miss statistics, in lookup order.

@@ -24,6 +24,20 @@ EVENT_KEY = ["ipinyou_id", "ts", "bid_id"]
 ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
 
 
+# Document columns derived from an enrichment record.
+DERIVED_FROM = {"location": "ext_city", "keywords": "ext_user_tags"}
+
+
+def needed_records(columns) -> list[str]:
+    """The ``ext_*`` records a list of document columns depends on."""
+    out = []
+    for c in columns:
+        rec = DERIVED_FROM.get(c, c)
+        if rec.startswith("ext_") and rec not in out:
+            out.append(rec)
+    return out
+
+
 class BidLog:
     """Stages of the bid-log chain over one folder's stored tables."""
 
@@ -47,15 +61,17 @@ class BidLog:
     def valid(self, extra=POSITION) -> DataFrame:
         return valid_events(self.raw, extra=extra)
 
-    def enriched(self, extra=POSITION, flag_misses: bool = False) -> DataFrame:
-        return self.enricher.enrich(self.valid(extra=extra), flag_misses=flag_misses)
+    def enriched(self, extra=POSITION, flag_misses: bool = False, only=None) -> DataFrame:
+        return self.enricher.enrich(self.valid(extra=extra), flag_misses=flag_misses, only=only)
 
-    def documents(self, extra=POSITION) -> DataFrame:
-        return search_documents(self.enriched(extra=extra))
+    def documents(self, extra=POSITION, only=None) -> DataFrame:
+        return search_documents(self.enriched(extra=extra, only=only))
 
     def daily_documents(self, columns=None) -> DataFrame:
-        """One search document per (UTC date, bid id); ``columns`` prunes the payload."""
-        return daily_documents(self.documents(extra=ARRIVAL), columns=columns)
+        """One search document per (UTC date, bid id); ``columns`` prunes the
+        payload and skips the dictionary lookups no listed column needs."""
+        only = None if columns is None else needed_records(columns)
+        return daily_documents(self.documents(extra=ARRIVAL, only=only), columns=columns)
 
     def event_table(self) -> DataFrame:
         """Rows of the keyed event table: latest arrival per (user, ts, bid id)."""

@@ -16,7 +16,7 @@ def _valid(spark, data_dir) -> DataFrame:
 
 
 def _assigned_enriched(spark, data_dir, structs) -> DataFrame:
-    e = BidLog(spark, data_dir).enriched().select(*SESSION_INPUT, *structs)
+    e = BidLog(spark, data_dir).enriched(only=structs).select(*SESSION_INPUT, *structs)
     return S.assign_sessions(e)
 
 

@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     Where the setting is unset (a local run or a test) a folder under the
     system temp area is chosen and recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         import tempfile
         root = tempfile.mkdtemp(prefix="bidlake-ckpt-")

@@ -100,15 +100,17 @@ class DailyTable:
         """Merge ``rows`` into the dates they touch; other dates are not read
         or rewritten.  Merging the same rows again changes nothing."""
         merged = rows
-        if self.exists():
+        existing = self.exists()
+        if existing:
             dates = rows.select("event_date").distinct()
             current = self.spark.read.parquet(self.root).join(F.broadcast(dates), "event_date", "left_semi")
             merged = current.unionByName(rows.select(*current.columns))
-        latest = latest_per_key(merged, self.keys, self.order, drop_order=False)
-        # the merge reads the table it replaces, so stage it first
-        staging = shared_dir(self.spark, "daily-staging")
-        latest.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = latest_per_key(merged, self.keys, self.order, drop_order=False)
+        if existing:
+            # the merge reads the table it replaces, so stage it first
+            staging = shared_dir(self.spark, "daily-staging")
+            staged.write.mode("overwrite").parquet(staging)
+            staged = self.spark.read.parquet(staging)
         prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
