@@ -1,6 +1,6 @@
 """User-agent labelling as ordered pattern rules.
 
-Each label is a ``CASE WHEN`` chain of ``rlike`` tests evaluated in the JVM,
+Each label is a SQL ``CASE WHEN`` chain of ``RLIKE`` tests evaluated in the JVM,
 so classification pipelines with the rest of the projection and needs no
 shuffle.  The first matching rule wins; rule order matters where one agent
 carries another's token (Maxthon and Opera also say ``Chrome``; Chrome also
@@ -64,23 +64,27 @@ DEVICE_RULES = [
 ]
 
 
-def _chain(ua: Column, rules, default: str) -> Column:
-    expr = None
-    for pattern, label in rules:
-        cond = ua.rlike(pattern)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default))
-
-
-def classify_user_agent(ua: Column) -> Column:
-    """``struct<ua_type, ua_family, os_name, device>`` for an agent string."""
-    blank = ua.isNull() | (ua == "") | (ua == "-")
-    unknown = F.struct(F.lit(UNKNOWN_TYPE).alias("ua_type"), F.lit(UNKNOWN).alias("ua_family"),
-                       F.lit(UNKNOWN).alias("os_name"), F.lit(UNKNOWN).alias("device"))
-    known = F.struct(
-        _chain(ua, AGENT_TYPE_RULES, UNKNOWN_TYPE).alias("ua_type"),
-        _chain(ua, FAMILY_RULES, UNKNOWN).alias("ua_family"),
-        _chain(ua, OS_RULES, UNKNOWN).alias("os_name"),
-        _chain(ua, DEVICE_RULES, UNKNOWN).alias("device"),
-    )
-    return F.when(blank, unknown).otherwise(known)
+def _lit(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _chain_sql(ua: str, rules, default: str) -> str:
+    whens = " ".join(f"WHEN {ua} RLIKE {_lit(p)} THEN '{label}'" for p, label in rules)
+    return f"CASE {whens} ELSE '{default}' END"
+
+
+def classify_user_agent_sql(ua: str) -> str:
+    """SQL text of ``struct<ua_type, ua_family, os_name, device>`` for an agent."""
+    blank = f"{ua} IS NULL OR {ua} = '' OR {ua} = '-'"
+    unknown = (f"named_struct('ua_type', '{UNKNOWN_TYPE}', 'ua_family', '{UNKNOWN}', "
+               f"'os_name', '{UNKNOWN}', 'device', '{UNKNOWN}')")
+    known = (f"named_struct('ua_type', {_chain_sql(ua, AGENT_TYPE_RULES, UNKNOWN_TYPE)}, "
+             f"'ua_family', {_chain_sql(ua, FAMILY_RULES, UNKNOWN)}, "
+             f"'os_name', {_chain_sql(ua, OS_RULES, UNKNOWN)}, "
+             f"'device', {_chain_sql(ua, DEVICE_RULES, UNKNOWN)})")
+    return f"CASE WHEN {blank} THEN {unknown} ELSE {known} END"
+
+
+def classify_user_agent(column: str) -> Column:
+    """``struct<ua_type, ua_family, os_name, device>`` of a named agent column."""
+    return F.expr(classify_user_agent_sql(f"`{column}`"))

@@ -118,10 +118,11 @@ class Enricher:
     def _lookup(self, events: DataFrame, dim: DataFrame, key: Column, name: str,
                 default_sql: str, type_name: str, flag_miss: bool) -> DataFrame:
         j = events.join(dim, key == F.col(f"_{name}_key"), "left")
-        j = j.withColumn(f"ext_{name}", F.coalesce(F.col(f"_{name}"), _default(default_sql, type_name)))
+        cols = [F.col(f"`{c}`") for c in events.columns]
+        cols.append(F.coalesce(F.col(f"_{name}"), _default(default_sql, type_name)).alias(f"ext_{name}"))
         if flag_miss:
-            j = j.withColumn(f"{name}_miss", F.col(f"_{name}").isNull())
-        return j.drop(f"_{name}_key", f"_{name}")
+            cols.append(F.col(f"_{name}").isNull().alias(f"{name}_miss"))
+        return j.select(*cols)
 
     def with_city(self, events: DataFrame, flag_miss: bool = False) -> DataFrame:
         return self._lookup(events, self.city_dim(), F.col("city"), "city",
@@ -147,7 +148,7 @@ class Enricher:
 
     @staticmethod
     def with_user_agent(events: DataFrame) -> DataFrame:
-        return events.withColumn("ext_user_agent", classify_user_agent(F.col("user_agent")))
+        return events.withColumn("ext_user_agent", classify_user_agent("user_agent"))
 
     def enrich(self, events: DataFrame, flag_misses: bool = False, only=None) -> DataFrame:
         """The six enrichments, appended in the bundle's column order.

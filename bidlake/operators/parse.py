@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import event_time, strict_int, strict_price
+from ..functions.parsing import event_time_sql, strict_int_sql, strict_price_sql
 
 # Field positions and types of a bid-log line, in order.
 EVENT_FIELDS = [
@@ -50,15 +50,30 @@ REASON_BAD_NUMBER = "bad_number"
 REJECT_REASONS = [REASON_EMPTY, REASON_SHORT, REASON_BAD_TIME, REASON_BAD_NUMBER]
 
 
-def _typed_field(fields: Column, pos: int, type_name: str) -> Column:
-    raw = F.get(fields, pos)
+def _typed_field_sql(pos: int, type_name: str) -> str:
+    raw = f"get(_f, {pos})"
     if type_name == "string":
         return raw
     if type_name == "timestamp":
-        return event_time(raw)
+        return event_time_sql(raw)
     if type_name.startswith("decimal"):
-        return strict_price(raw)
-    return strict_int(raw, type_name)
+        return strict_price_sql(raw)
+    return strict_int_sql(raw, type_name)
+
+
+def typed_fields_sql() -> str:
+    """One struct of the 22 typed fields of the split line ``_f``."""
+    parts = ", ".join(f"'{name}', {_typed_field_sql(i, t)}" for i, (name, t) in enumerate(EVENT_FIELDS))
+    return f"named_struct({parts})"
+
+
+def reject_reason_sql() -> str:
+    """The first reason a parsed line fails, or NULL."""
+    bad_number = " OR ".join(f"{name} IS NULL" for name in NUMERIC_FIELDS)
+    return (f"CASE WHEN value IS NULL OR value = '' THEN '{REASON_EMPTY}' "
+            f"WHEN _n < {FIELD_COUNT} THEN '{REASON_SHORT}' "
+            f"WHEN ts IS NULL THEN '{REASON_BAD_TIME}' "
+            f"WHEN {bad_number} THEN '{REASON_BAD_NUMBER}' END")
 
 
 def parse_lines(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "arrival_ts")) -> DataFrame:
@@ -75,19 +90,10 @@ def parse_lines(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset",
     """
     keep_cols = [F.col(c) for c in keep]
     split = raw.select(*keep_cols, F.col("value"),
-                       F.inline(F.array(F.struct(F.split(F.col("value"), "\t", -1).alias("_f")))))
-    fields = F.col("_f")
-    typed = [_typed_field(fields, i, t).alias(name) for i, (name, t) in enumerate(EVENT_FIELDS)]
-    staged = split.select(*[F.col(c) for c in keep], F.col("value"), F.size(fields).alias("_n"),
-                          F.inline(F.array(F.struct(*typed))))
-    numbers_ok = F.lit(True)
-    for name in NUMERIC_FIELDS:
-        numbers_ok = numbers_ok & F.col(name).isNotNull()
-    reason = (F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit(REASON_EMPTY))
-              .when(F.col("_n") < FIELD_COUNT, F.lit(REASON_SHORT))
-              .when(F.col("ts").isNull(), F.lit(REASON_BAD_TIME))
-              .when(~numbers_ok, F.lit(REASON_BAD_NUMBER)))
-    return staged.withColumn("reject_reason", reason).drop("_n")
+                       F.expr("inline(array(named_struct('_f', split(value, '\\t', -1))))"))
+    staged = split.select(*[F.col(c) for c in keep], F.col("value"), F.expr("size(_f) AS _n"),
+                          F.expr(f"inline(array({typed_fields_sql()}))"))
+    return staged.withColumn("reject_reason", F.expr(reject_reason_sql())).drop("_n")
 
 
 def parsed_events(lines: DataFrame, extra: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -48,7 +48,7 @@ def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_bid_log(spark, data_dir)
     fields = F.split(F.col("value"), "\t", -1)
     texts = (raw.where(F.size(fields) >= 2).select(F.get(fields, 1).alias("raw_ts")).distinct())
-    return texts.select("raw_ts", event_time(F.col("raw_ts")).alias("ts"))
+    return texts.select("raw_ts", event_time("raw_ts").alias("ts"))
 
 
 def filter_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,10 @@ def last_wins(d: DataFrame, key: str = "id") -> DataFrame:
             .select(key, *[F.col("_row")[c].alias(c) for c in others]))
 
 
+# Last-wins dictionaries already loaded in this process, by (session, folder, name).
+_LOADED: dict[tuple[int, str, str], DataFrame] = {}
+
+
 class Dictionaries:
     """The five last-wins dictionaries of one data folder, loaded lazily."""
 
@@ -104,11 +108,16 @@ class Dictionaries:
         that reads the same dictionary, so it is resolved only once.  Call
         :meth:`refresh` after replacing a dictionary file.
         """
-        return last_wins(self.raw(name)).persist()
+        key = (id(self.spark), self.data_dir, name)
+        if key not in _LOADED:
+            _LOADED[key] = last_wins(self.raw(name)).persist()
+        return _LOADED[key]
 
     def refresh(self) -> None:
         for name in DICTIONARY_TABLES:
-            last_wins(self.raw(name)).unpersist()
+            cached = _LOADED.pop((id(self.spark), self.data_dir, name), None)
+            if cached is not None:
+                cached.unpersist()
 
     @property
     def states(self) -> DataFrame:

@@ -32,8 +32,8 @@ def replay_to_landing(raw: DataFrame, landing: str, slice_seconds: int = 86400)
     slices = [r[0] for r in tagged.select("_slice").distinct().orderBy("_slice").collect()]
     cols = ["partition", "offset", "arrival_ts", "key", "value"]
     for s in slices:
-        (tagged.where(F.col("_slice") == s).select(*cols)
-         .orderBy("arrival_ts", "partition", "offset").coalesce(1)
+        (tagged.where(F.col("_slice") == s).select(*cols).coalesce(1)
+         .sortWithinPartitions("arrival_ts", "partition", "offset")
          .write.mode("append").parquet(landing))
     tagged.unpersist()
     return len(slices)

@@ -71,6 +71,11 @@ class IngestJob:
         return max(earlier) if earlier else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        cores = self.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            # a micro-batch read from few files arrives in few partitions;
+            # spread it before the CPU-heavy parse
+            batch = batch.repartition(cores)
         lines = parse_lines(batch, keep=tuple(ARRIVAL)).persist()
         try:
             rejected_lines(lines).write.mode("overwrite").parquet(f"{self.path('rejects')}/batch_id={batch_id}")

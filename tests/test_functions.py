@@ -40,6 +40,6 @@ def test_user_agent_labels(spark):
          "Mobile/10B141 Safari/8536.25", ("Browser (mobile)", "Safari", "iOS (iPad)", "Tablet")),
     ]
     df = spark.createDataFrame([(a,) for a, _ in agents] + [(None,)], "ua string")
-    got = [tuple(r[0]) for r in df.select(classify_user_agent(F.col("ua"))).collect()]
+    got = [tuple(r[0]) for r in df.select(classify_user_agent("ua")).collect()]
     assert got[:-1] == [want for _, want in agents]
     assert got[-1] == ("unknown", "Unknown", "Unknown", "Unknown")

@@ -35,7 +35,7 @@ def reasons(spark, values):
 
 def test_compact_time_parses_to_expected_instant(spark):
     df = spark.createDataFrame([("20130611232904865",)], "t string")
-    ms = df.select(F.unix_millis(event_time(F.col("t")))).first()[0]
+    ms = df.select(F.unix_millis(event_time("t"))).first()[0]
     assert ms == 1370993344865
 
 
@@ -43,7 +43,7 @@ def test_time_forms(spark):
     texts = ["20130611232904865", "1370993344865", "20130230232904865", "2013-06-05 10:11:12",
              "99999999999999999999", "", "201306112329048650", "-1000", "1 370", "2024010100000000"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = {r["t"]: r["ts"] for r in df.select("t", event_time(F.col("t")).alias("ts")).collect()}
+    got = {r["t"]: r["ts"] for r in df.select("t", event_time("t").alias("ts")).collect()}
     assert got["1370993344865"] == dt.datetime(2013, 6, 11, 23, 29, 4, 865000)
     assert got["20130230232904865"] is None          # 30 February
     assert got["2013-06-05 10:11:12"] is None
