@@ -1,6 +1,6 @@
 """Streaming jobs run over a stored bid log replayed as a stream.
 
-Each job lays the stored log out as a landing folder (one file per two
+Each job lays the stored log out as a landing folder (one file per three
 arrival days, committed in arrival order), runs the live ingest over it with
 Structured Streaming, then runs its own streaming consumer of the ingest's
 validated events.  All state lives in checkpoint folders under one run
@@ -35,7 +35,7 @@ class StreamRun:
     """Landing folder, ingest and consumers of one replayed stream."""
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
-                 slice_seconds: int = 2 * 86400):
+                 slice_seconds: int = 3 * 86400):
         ensure_conf(spark)
         self.spark = spark
         self.data_dir = data_dir
