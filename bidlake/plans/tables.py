@@ -74,16 +74,32 @@ def sink_daily_documents(spark: SparkSession, data_dir: str, root: str | None =
     return read_documents(table)
 
 
+SESSION_RECORDS = ["ext_state", "ext_city", "ext_log_type", "ext_ad_exchange", "ext_user_tags", "ext_user_agent"]
+
+
+def assigned_events(log: BidLog) -> DataFrame:
+    """Valid enriched events with the start of their session."""
+    e = log.enriched(only=SESSION_RECORDS).select("ipinyou_id", "ts", "bid_id", *SESSION_RECORDS)
+    return S.assign_sessions(e)
+
+
 def session_rows(log: BidLog) -> DataFrame:
-    e = log.enriched().select("ipinyou_id", "ts", "bid_id", "ext_state", "ext_city", "ext_log_type",
-                              "ext_ad_exchange", "ext_user_tags", "ext_user_agent")
-    return S.session_records(S.assign_sessions(e))
+    return S.session_records(assigned_events(log))
 
 
 def write_sessions(log: BidLog, root: str) -> KeyedTable:
-    """Rewrite the keyed session table with every session of the log."""
+    """Rewrite the keyed session table with every session of the log.
+
+    The three session aggregates (bounds and first event, keyword counters,
+    log-type counters) read the session-assigned events, which are kept in
+    executor memory for the duration of the write.
+    """
     table = KeyedTable(log.spark, root, SESSION_KEY, ["ts_end"], cluster_by=SESSION_KEY)
-    table.write_batch(session_rows(log), 0)
+    assigned = assigned_events(log).persist()
+    try:
+        table.write_batch(S.session_records(assigned), 0)
+    finally:
+        assigned.unpersist()
     return table
 
 

@@ -113,6 +113,9 @@ class DailyTable:
             staged = self.spark.read.parquet(staging)
         prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # range partitioning samples its input before the write; keep the
+        # merged rows in memory so the chain above runs once
+        staged = staged.persist()
         try:
             n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
             # range partitioning splits a busy day over several tasks and files
@@ -120,6 +123,7 @@ class DailyTable:
              .sortWithinPartitions("event_date", *self.keys)
              .write.mode("overwrite").partitionBy("event_date").parquet(self.root))
         finally:
+            staged.unpersist()
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
     def read(self) -> DataFrame:
