@@ -45,7 +45,11 @@ def price_stats_by_log_type(docs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def geo_grid_counts(docs: DataFrame, precision: int = 2) -> DataFrame:
-    """Documents per geohash cell of their city's location."""
+    """Documents per geohash cell of their city's location.
+
+    A known city stored without coordinates gives no cell; its documents
+    are counted under a NULL cell, so the counts still sum to all documents.
+    """
     cell = geohash(F.col("location.lat"), F.col("location.lon"), precision)
     return docs.groupBy(cell.alias("geohash")).agg(F.count("*").alias("doc_count"))
 

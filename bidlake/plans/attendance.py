@@ -93,7 +93,7 @@ def keyword_attendance_batch(spark: SparkSession, data_dir: str, output_dir: str
 
 
 # Reference SQL (DuckDB) for the keyword and response-flattening steps.
-CITY_DATE_KEYWORDS_SQL = with_stages("""
+CITY_DATE_KEYWORDS_SELECT = """
 SELECT city_id, event_date,
        coalesce(list_sort(list_distinct(list(keyword) FILTER (WHERE keyword = '*' OR (length(keyword) > 2
                  AND NOT regexp_matches(keyword, '[0-9]'))))), []::VARCHAR[]) AS keywords
@@ -104,7 +104,45 @@ FROM (
   FROM (SELECT city AS city_id, CAST(ts AS DATE) AS event_date, user_tags FROM valid_events) d
   LEFT JOIN latest_tags t ON d.user_tags = t.id
 ) GROUP BY 1, 2
-""")
+"""
+CITY_DATE_KEYWORDS_SQL = with_stages(CITY_DATE_KEYWORDS_SELECT)
+
+# Every (city, keyword, place) within the radius, by brute force over all places.
+KEYWORD_PLACES_SELECT = r"""
+SELECT city_id, keyword, place_id, distance_m, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id, keyword ORDER BY distance_m, place_id) AS rank FROM (
+    SELECT p.city_id, p.keyword, pl.place_id,
+           2 * 6371000.0 * asin(least(1.0, sqrt(
+             pow(sin((radians(pl.latitude) - radians(p.c_lat)) / 2), 2)
+             + cos(radians(p.c_lat)) * cos(radians(pl.latitude))
+               * pow(sin((radians(pl.longitude) - radians(p.c_lon)) / 2), 2)))) AS distance_m,
+           p.radius_m
+    FROM (
+      SELECT DISTINCT k.city_id, k.keyword, CAST(c.latitude AS DOUBLE) AS c_lat, CAST(c.longitude AS DOUBLE) AS c_lon,
+             CAST(floor(sqrt(CAST(c.area AS DOUBLE))) * 1000 AS INTEGER) AS radius_m
+      FROM (SELECT city_id, unnest(keywords) AS keyword FROM city_date_keywords) k
+      JOIN latest_cities c ON k.city_id = c.id
+      WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL AND c.area IS NOT NULL
+    ) p
+    JOIN places pl ON pl.latitude IS NOT NULL AND pl.longitude IS NOT NULL
+      AND (p.keyword = '*' OR list_contains(string_split_regex(lower(pl.name), '\s+'), lower(trim(p.keyword))))
+  ) WHERE distance_m <= radius_m
+) WHERE rank <= 50
+"""
+KEYWORD_PLACES_SQL = with_stages("SELECT * FROM keyword_places",
+                                 [("city_date_keywords", CITY_DATE_KEYWORDS_SELECT),
+                                  ("keyword_places", KEYWORD_PLACES_SELECT)])
+KEYWORD_ATTENDANCE_SQL = with_stages("""
+SELECT k.city_id, k.keyword, count(*) AS places, CAST(coalesce(sum(a.attendance), 0) AS BIGINT) AS attendance
+FROM keyword_places k LEFT JOIN (
+  SELECT place_id, sum(coalesce(e.attending_count, 0)) AS attendance FROM (
+    SELECT place_id, unnest(from_json(body, '{"events": {"data": [{"attending_count": "INTEGER"}]}}').events.data) AS e
+    FROM place_event_pages
+    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY fetched_at DESC, body DESC) = 1
+  ) GROUP BY 1
+) a USING (place_id)
+GROUP BY 1, 2
+""", [("city_date_keywords", CITY_DATE_KEYWORDS_SELECT), ("keyword_places", KEYWORD_PLACES_SELECT)])
 FLATTEN_PLACE_EVENTS_SQL = """
 WITH latest AS (
   SELECT place_id, timezone('UTC', fetched_at) AS fetched_at, body FROM place_event_pages

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import activity, attendance, ingest, reports, sessions
+from . import activity, attendance, ingest, reports, sessions, streams, tables
 
 
 def oracle_queries() -> dict[str, str]:
@@ -48,4 +48,12 @@ def oracle_queries() -> dict[str, str]:
         "live_session_count": sessions.LIVE_SESSION_COUNT_SQL,
         "city_date_keywords": attendance.CITY_DATE_KEYWORDS_SQL,
         "flatten_place_events": attendance.FLATTEN_PLACE_EVENTS_SQL,
+        "keyword_places": attendance.KEYWORD_PLACES_SQL,
+        "keyword_attendance": attendance.KEYWORD_ATTENDANCE_SQL,
+        "geo_grid_counts": reports.GEO_GRID_COUNTS_SQL,
+        "user_timeline": tables.USER_TIMELINE_SQL,
+        "source_raw_stream": streams.SOURCE_RAW_STREAM_SQL,
+        "windowed_price_stream": streams.WINDOWED_PRICE_STREAM_SQL,
+        "sliding_log_type_counts": streams.SLIDING_LOG_TYPE_COUNTS_SQL,
+        "session_lifecycle": streams.SESSION_LIFECYCLE_SQL,
     }

@@ -201,3 +201,17 @@ JOIN ranked_cities c USING (city_name) WHERE k.keyword_rank <= 10
     SELECT DISTINCT d.event_date, d.bid_id, d.city_name, unnest(d.keywords) AS keyword
     FROM daily_documents d JOIN ranked_cities USING (city_name))
   WHERE keyword <> '' GROUP BY 1, 2""")])
+GEO_GRID_COUNTS_SQL = with_stages("""
+SELECT CASE WHEN NOT missing THEN substr('0123456789bcdefghjkmnpqrstuvwxyz', c1 + 1, 1)
+                                || substr('0123456789bcdefghjkmnpqrstuvwxyz', c2 + 1, 1) END AS geohash,
+       count(*) AS doc_count
+FROM (
+  SELECT missing, ((x >> 4) & 1) * 16 + ((y >> 4) & 1) * 8 + ((x >> 3) & 1) * 4 + ((y >> 3) & 1) * 2 + ((x >> 2) & 1) AS c1,
+         ((y >> 2) & 1) * 16 + ((x >> 1) & 1) * 8 + ((y >> 1) & 1) * 4 + (x & 1) * 2 + (y & 1) AS c2
+  FROM (
+    SELECT lat IS NULL OR lon IS NULL AS missing,
+           CAST(least(greatest(floor((lon + 180.0) / 360.0 * 32.0), 0), 31) AS BIGINT) AS x,
+           CAST(least(greatest(floor((lat + 90.0) / 180.0 * 32.0), 0), 31) AS BIGINT) AS y
+    FROM daily_documents)
+) GROUP BY 1
+""")  # a document whose city has no coordinates counts under a NULL cell

@@ -28,6 +28,7 @@ from ..streaming import sessions as SS
 from ..streaming import windows as W
 from ..streaming.ingest import IngestJob
 from ..streaming.runner import run_available
+from .pipeline import with_stages
 from .tables import SESSION_KEY
 
 
@@ -143,5 +144,41 @@ def bid_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     return job.event_table()
 
 
+# Reference SQL (DuckDB) for the final results of the streams: valid events
+# minus those more than 48 hours behind the latest time seen before them.
+ACCEPTED_EVENTS_SELECT = """
+SELECT * FROM (
+  SELECT *, max(ts) OVER (ORDER BY arrival_ts, "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ts
+  FROM enriched_flat
+) WHERE max_seen_ts IS NULL OR NOT (ts < max_seen_ts - INTERVAL 48 HOUR)
+"""
+SOURCE_RAW_STREAM_SQL = """
+SELECT "partition", "offset", timezone('UTC', arrival_ts) AS arrival_ts, value FROM bid_log_raw
+"""
+WINDOWED_PRICE_STREAM_SQL = with_stages("""
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS window_end, count(*) AS events,
+       CAST(sum(paying_price) AS DECIMAL(38, 4)) AS sum_paying, CAST(sum(bidding_price) AS DECIMAL(38, 4)) AS sum_bidding
+FROM accepted GROUP BY 1, 2
+""", [("accepted", ACCEPTED_EVENTS_SELECT)])
+SLIDING_LOG_TYPE_COUNTS_SQL = with_stages("""
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, log_type_id, count(*) AS events
+FROM (SELECT time_bucket(INTERVAL 15 MINUTE, ts) - k * INTERVAL 15 MINUTE AS window_start, log_type_id
+      FROM accepted, (SELECT unnest([0, 1, 2, 3]) AS k))
+GROUP BY 1, 3
+""", [("accepted", ACCEPTED_EVENTS_SELECT)])
+SESSION_LIFECYCLE_SQL = with_stages("""
+SELECT ipinyou_id, ts_start, max(ts) AS ts_end, count(*) AS event_count, CAST(3 AS TINYINT) AS status
+FROM (
+  SELECT *, max(CASE WHEN new_session THEN ts END) OVER (PARTITION BY ipinyou_id ORDER BY ts, bid_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts_start
+  FROM (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ipinyou_id ORDER BY ts, bid_id))
+                           > 1800000000, true) AS new_session
+        FROM accepted)
+) GROUP BY 1, 2
+""", [("accepted", ACCEPTED_EVENTS_SELECT)])
+
+
 __all__ = ["StreamRun", "source_raw_stream", "session_lifecycle", "windowed_price_stream",
            "sliding_log_type_counts", "bid_stream_ingest"]

@@ -15,7 +15,7 @@ from ..operators.documents import event_date
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
 from ..sources.tables import POSITION_ORDER, DailyTable, KeyedTable
-from .pipeline import ARRIVAL, EVENT_KEY, BidLog
+from .pipeline import ARRIVAL, EVENT_KEY, BidLog, with_stages
 
 SESSION_KEY = ["ipinyou_id", "ts_start"]
 DOCUMENT_KEY = ["event_date", "bid_id"]
@@ -172,3 +172,16 @@ def bid_log_backfill(spark: SparkSession, data_dir: str, root: str | None = None
     docs = write_documents(log, f"{base}/documents")
     write_sessions(log, f"{base}/sessions")
     return read_documents(docs)
+
+
+# Reference SQL (DuckDB): one user's latest stored events on one day.
+USER_TIMELINE_SQL = with_stages("""
+SELECT ts, bid_id, stream_id, paying_price, CAST(row_number() OVER (ORDER BY ts, bid_id) AS INTEGER) AS seq
+FROM (
+  SELECT * FROM valid_events
+  WHERE ipinyou_id = (SELECT ipinyou_id FROM valid_events GROUP BY 1 ORDER BY count(*) DESC, ipinyou_id LIMIT 1)
+    AND ts BETWEEN TIMESTAMP '2013-06-10 00:00:00' AND TIMESTAMP '2013-06-10 23:59:59.999'
+  QUALIFY row_number() OVER (PARTITION BY ipinyou_id, ts, bid_id
+                             ORDER BY arrival_ts DESC, "partition" DESC, "offset" DESC) = 1
+)
+""")

@@ -4,11 +4,13 @@ import os
 
 import pytest
 
-from bidlake.plans import activity, attendance, ingest, reports, sessions
+from bidlake.plans import activity, attendance, ingest, reports, sessions, streams, tables
 from bidlake.plans.oracles import oracle_queries
 from tests.compare import assert_same, duckdb_for
 
-MODULES = [ingest, reports, activity, sessions, attendance]
+MODULES = [ingest, reports, activity, sessions, attendance, tables, streams]
+# replayed streams take a while; they are checked on the smallest folder
+STREAMS = {"source_raw_stream", "windowed_price_stream", "sliding_log_type_counts", "session_lifecycle"}
 
 
 def job(name):
@@ -25,5 +27,7 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_job_matches_reference_sql(spark, folder, name):
+    if name in STREAMS and folder.endswith("odd"):
+        pytest.skip("streams are compared on the smallest folder")
     con = duckdb_for(folder)
     assert_same(job(name)(spark, folder), con, oracle_queries()[name])
