@@ -17,7 +17,7 @@ from ..functions.user_agent import classify_user_agent
 from ..sources.dictionaries import DICTIONARY_TABLES, Dictionaries
 
 # Largest dictionary (rows) that is shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 CITY_TYPE = ("struct<id:int,name:string,state_id:int,population:int,area:float,"
              "density:float,latitude:float,longitude:float>")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GAP_SECONDS = 30 * 60
-BUCKET_SECONDS = 60 * 60
+BUCKET_SECONDS = 10 * 60
 USER = "ipinyou_id"
 
 

@@ -49,3 +49,23 @@ def last_k_by_name(groups: DataFrame, key: str, k: int, rank_col: str) -> DataFr
     """The ``k`` keys that sort last by name, ranked from the greatest name."""
     best = groups.select(key).distinct().orderBy(F.col(key).desc()).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(F.col(key).desc())))
+
+
+def number_rows(df: DataFrame, order: Sequence[str], ts_col: str, bucket_seconds: int = 60,
+                col: str = "seq") -> DataFrame:
+    """Number rows 1..n in ``order`` (which starts with ``ts_col``).
+
+    A single ordered window would sort every row in one task.  Rows are
+    instead numbered within time buckets of ``bucket_seconds``, and each
+    bucket's offset - the count of all rows in earlier buckets - comes from a
+    one-row-per-bucket table ordered over the time span.
+    """
+    order = list(order)
+    b = df.withColumn("_bucket", F.floor(F.unix_micros(ts_col) / F.lit(bucket_seconds * 1_000_000)))
+    counts = b.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (b.withColumn("_within", within).join(offsets, "_bucket")
+            .withColumn(col, (F.col("_offset") + F.col("_within")).cast("int"))
+            .drop("_bucket", "_within", "_offset"))

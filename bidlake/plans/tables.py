@@ -7,11 +7,12 @@ reader of that table sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sessions as S
 from ..operators.documents import event_date
+from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
 from ..sources.tables import POSITION_ORDER, DailyTable, KeyedTable
@@ -158,7 +159,7 @@ def user_timeline(spark: SparkSession, data_dir: str, user: str | None = None,
     lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
     rows = (log.event_table().where((F.col("ipinyou_id") == u) & F.col("ts").between(lo, hi))
             .select("ts", "bid_id", "stream_id", "paying_price"))
-    return rows.withColumn("seq", F.row_number().over(Window.orderBy("ts", "bid_id")))
+    return number_rows(rows, ["ts", "bid_id"], "ts").select("ts", "bid_id", "stream_id", "paying_price", "seq")
 
 
 def bid_log_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
