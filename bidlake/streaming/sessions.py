@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -49,6 +50,17 @@ def merge_sessions(sessions: list[tuple[int, int, int]], gap_ms: int = GAP_MS) -
     return [tuple(s) for s in out]
 
 
+def runs_of(ts_ms: np.ndarray, gap_ms: int = GAP_MS) -> list[tuple[int, int, int]]:
+    """Sessions ``(start, end, events)`` formed by a set of event times alone."""
+    if ts_ms.size == 0:
+        return []
+    t = np.sort(ts_ms)
+    cuts = np.flatnonzero(np.diff(t) > gap_ms) + 1
+    starts = np.concatenate(([0], cuts))
+    ends = np.concatenate((cuts, [t.size])) - 1
+    return [(int(t[a]), int(t[b]), int(b - a + 1)) for a, b in zip(starts, ends)]
+
+
 def _emit(user, closed):
     return pd.DataFrame({
         "ipinyou_id": [user] * len(closed),
@@ -67,9 +79,10 @@ def make_update(gap_ms: int = GAP_MS):
             starts, ends, counts = state.get
             sessions = list(zip(starts, ends, counts))
         if not state.hasTimedOut:
+            # fold each Arrow batch into runs first, so memory follows the
+            # number of sessions, not the number of a busy user's events
             for pdf in batches:
-                ms = pdf["ts_ms"].astype("int64").tolist()
-                sessions.extend((t, t, 1) for t in ms)
+                sessions = merge_sessions(sessions + runs_of(pdf["ts_ms"].to_numpy("int64"), gap_ms), gap_ms)
         sessions = merge_sessions(sessions, gap_ms)
         wm = state.getCurrentWatermarkMs()
         closed = [s for s in sessions if s[1] + gap_ms < wm]

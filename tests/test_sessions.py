@@ -77,3 +77,12 @@ def test_state_merge_bridges_sessions():
     merged = merge_sessions([(0, 0, 1), (2 * g, 2 * g, 1), (g, g, 1)], g)
     assert merged == [(0, 2 * g, 3)]
     assert merge_sessions([(0, 0, 1), (g + 1, g + 1, 1)], g) == [(0, 0, 1), (g + 1, g + 1, 1)]
+
+
+def test_runs_of_event_times():
+    import numpy as np
+    from bidlake.streaming.sessions import runs_of
+    g = 30 * 60 * 1000
+    t = np.array([5 * g, 0, g, 3 * g, 3 * g + 1], dtype="int64")
+    assert runs_of(t, g) == [(0, g, 2), (3 * g, 3 * g + 1, 2), (5 * g, 5 * g, 1)]
+    assert runs_of(np.array([], dtype="int64"), g) == []
