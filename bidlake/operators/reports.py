@@ -144,6 +144,18 @@ def keyword_trend_by_day(docs: DataFrame) -> DataFrame:
             .groupBy("keyword", "event_date").agg(F.count("*").alias("documents")))
 
 
+def keyword_spend_by_day(docs: DataFrame) -> DataFrame:
+    """Documents and price sums per keyword and UTC day.
+
+    A document counts once for each distinct keyword of its user tags, so
+    the spend attributed to keywords can exceed the day's total spend.
+    """
+    kw = doc_keywords(docs.select("event_date", "ext_user_tags", "paying_price", "bidding_price"))
+    return (kw.groupBy("keyword", "event_date")
+            .agg(F.count("*").alias("documents"), F.sum("paying_price").alias("sum_paying"),
+                 F.sum("bidding_price").alias("sum_bidding")))
+
+
 def advertiser_daily_spend(docs: DataFrame) -> DataFrame:
     """Paying and bidding price sums per advertiser and UTC day."""
     return (docs.groupBy("advertiser_id", "event_date")

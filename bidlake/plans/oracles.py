@@ -31,6 +31,7 @@ def oracle_queries() -> dict[str, str]:
         "exchange_bid_margin": reports.EXCHANGE_BID_MARGIN_SQL,
         "ad_slot_size_mix": reports.AD_SLOT_SIZE_MIX_SQL,
         "keyword_trend_by_day": reports.KEYWORD_TREND_BY_DAY_SQL,
+        "keyword_spend_by_day": reports.KEYWORD_SPEND_BY_DAY_SQL,
         "top_keywords_by_city": reports.TOP_KEYWORDS_BY_CITY_SQL,
         "heavy_users": activity.HEAVY_USERS_SQL,
         "user_daily_activity": activity.USER_DAILY_ACTIVITY_SQL,

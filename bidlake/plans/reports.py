@@ -75,6 +75,11 @@ def keyword_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.keyword_trend_by_day(_docs(spark, data_dir, ["ext_user_tags"]))
 
 
+def keyword_spend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and paying/bidding sums per keyword and UTC day."""
+    return R.keyword_spend_by_day(_docs(spark, data_dir, ["ext_user_tags", *PRICES]))
+
+
 def advertiser_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price sums per advertiser and UTC day."""
     return R.advertiser_daily_spend(_docs(spark, data_dir, ["advertiser_id", *PRICES]))
@@ -166,6 +171,13 @@ SELECT bucket_start, log_type, CAST(rank AS INTEGER) AS rank, doc_count FROM (
     FROM daily_documents GROUP BY 1, 2)
 ) WHERE rank <= 5
 """)
+KEYWORD_SPEND_BY_DAY_SQL = with_stages("""
+SELECT keyword, event_date, count(*) AS documents, sum(paying_price) AS sum_paying,
+       sum(bidding_price) AS sum_bidding
+FROM (
+  SELECT DISTINCT event_date, bid_id, paying_price, bidding_price, unnest(keywords) AS keyword FROM daily_documents
+) WHERE keyword <> '' GROUP BY 1, 2
+""")
 ADVERTISER_DAILY_SPEND_SQL = with_stages("""
 SELECT advertiser_id, event_date, count(*) AS documents, sum(paying_price) AS sum_paying,
        sum(bidding_price) AS sum_bidding
