@@ -44,13 +44,20 @@ class KeyedTable:
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         return rows.repartition(n, *self.cluster_by).sortWithinPartitions(*self.cluster_by)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, shuffle: bool = True) -> None:
         """Replace batch ``batch_id`` with ``rows`` (already one row per key or not).
 
         With ``partition_by`` (say ``event_date``) the batch is split into
-        sub-folders, so readers filtering on it skip the others.
+        sub-folders, so readers filtering on it skip the others.  A small
+        micro-batch can skip the clustering shuffle (``shuffle=False``): each
+        task then writes its rows sorted by the clustering columns, and
+        compaction clusters the table as a whole later.
         """
-        w = self._clustered(rows).write.mode("overwrite")
+        if shuffle:
+            rows = self._clustered(rows)
+        else:
+            rows = rows.sortWithinPartitions(*self.cluster_by)
+        w = rows.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.batch_path(batch_id))

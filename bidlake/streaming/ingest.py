@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.activity import is_late, with_max_seen
 from ..operators.documents import event_date, search_documents
-from ..operators.enrich import Enricher
+from ..operators.enrich import ENRICHED_STRUCTS, Enricher
 from ..operators.parse import EVENT_COLUMNS, is_valid_event, parse_lines, rejected_lines
 from ..sources.dictionaries import Dictionaries
 from ..sources.stream import read_bid_stream
@@ -70,29 +70,38 @@ class IngestJob:
         earlier = [t for b, t in self._progress.items() if b < batch_id and t is not None]
         return max(earlier) if earlier else None
 
+    def enriched_lines(self, raw: DataFrame) -> DataFrame:
+        """Parsed lines (with their reject reason) and their enrichment.
+
+        Stateless, so it is declared once on the stream and Catalyst plans it
+        into every micro-batch; the dictionaries are stream-static joins.
+        Rejected and filtered lines are looked up too (their lookups simply
+        miss) so that one pass feeds both the rejects and the valid events.
+        """
+        return self.enricher.enrich(parse_lines(raw, keep=tuple(ARRIVAL)))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cores = self.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            # a micro-batch read from few files arrives in few partitions;
-            # spread it before the CPU-heavy parse
-            batch = batch.repartition(cores)
-        lines = parse_lines(batch, keep=tuple(ARRIVAL)).persist()
+        """Handle one micro-batch of raw records."""
+        self.process_lines(self.enriched_lines(batch), batch_id)
+
+    def process_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of enriched lines (see :meth:`enriched_lines`)."""
+        lines = lines.persist()
         try:
             rejected_lines(lines).write.mode("overwrite").parquet(f"{self.path('rejects')}/batch_id={batch_id}")
             valid = (lines.where(F.col("reject_reason").isNull()).where(is_valid_event())
-                     .select(*ARRIVAL, *EVENT_COLUMNS))
+                     .select(*ARRIVAL, *EVENT_COLUMNS, *ENRICHED_STRUCTS))
             before = self._earlier_max(batch_id)
             flagged = with_max_seen(valid)
             if before is not None:
                 flagged = flagged.withColumn(
                     "max_seen_ts", F.greatest(F.col("max_seen_ts"), F.lit(before).cast("timestamp")))
             flagged = flagged.withColumn("late", F.coalesce(is_late(self.allowed_lateness_ms), F.lit(False)))
-            enriched = self.enricher.enrich(flagged.select(*ARRIVAL, *EVENT_COLUMNS, "max_seen_ts", "late"))
-            enriched = enriched.persist()
+            enriched = flagged.select(*ARRIVAL, *EVENT_COLUMNS, *ENRICHED_STRUCTS, "max_seen_ts", "late").persist()
             ev = enriched.drop("max_seen_ts", "late")
-            self.events.write_batch(ev, batch_id)
+            self.events.write_batch(ev, batch_id, shuffle=False)
             docs = search_documents(ev).withColumn("event_date", event_date())
-            self.documents.write_batch(docs, batch_id)
+            self.documents.write_batch(docs, batch_id, shuffle=False)
             # one file per batch keeps downstream streams aligned with these batches;
             # the batch's latest event time is observed by the same write
             seen = Observation(f"ingest_batch_{batch_id}")
@@ -110,7 +119,10 @@ class IngestJob:
     def run(self, landing: str, checkpoint: str | None = None, timeout_s: int = 3600) -> None:
         """Consume everything available in ``landing`` (resuming from the checkpoint)."""
         stream = read_bid_stream(self.spark, landing)
-        writer = stream.writeStream.foreachBatch(self.process)
+        # a micro-batch read from one landing file arrives in one partition;
+        # spread it before the CPU-heavy parse
+        stream = stream.repartition(self.spark.sparkContext.defaultParallelism)
+        writer = self.enriched_lines(stream).writeStream.foreachBatch(self.process_lines)
         run_available(writer, checkpoint or self.path("_checkpoint/ingest"), timeout_s)
 
     def event_table(self) -> DataFrame:
