@@ -29,7 +29,10 @@ from ..streaming import windows as W
 from ..streaming.ingest import IngestJob
 from ..streaming.runner import run_available
 from .pipeline import with_stages
-from .tables import SESSION_KEY
+from .tables import SESSION_KEY, sessions_table
+
+# Batch of the session table written by the stream (whole-log rewrites own -1).
+STREAM_SESSIONS_BATCH = 0
 
 
 class StreamRun:
@@ -140,7 +143,7 @@ def bid_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
                                             "ext_log_type", "ext_ad_exchange", "ext_user_tags",
                                             "ext_user_agent")
     records = S.session_records(S.assign_sessions(accepted)).join(closed, SESSION_KEY, "left_semi")
-    records.write.mode("overwrite").parquet(run.path("sessions"))
+    sessions_table(spark, run.path("sessions")).write_batch(records, STREAM_SESSIONS_BATCH)
     return job.event_table()
 
 

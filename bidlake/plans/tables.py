@@ -15,12 +15,14 @@ from ..operators.documents import event_date
 from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
-from ..sources.tables import POSITION_ORDER, DailyTable, KeyedTable
+from ..sources.tables import POSITION_ORDER, KeyedTable
 from .pipeline import ARRIVAL, EVENT_KEY, BidLog, with_stages
 
 SESSION_KEY = ["ipinyou_id", "ts_start"]
 DOCUMENT_KEY = ["event_date", "bid_id"]
 DEFAULT_RANGE = ("2013-06-05 00:00:00", "2013-06-06 11:59:59.999")
+# Batch id owned by whole-log rewrites; stream micro-batches use 0, 1, 2, ...
+WHOLE_LOG_BATCH = -1
 
 
 def event_columns(df: DataFrame) -> list[str]:
@@ -38,7 +40,7 @@ def events_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, EVENT_KEY, POSITION_ORDER, cluster_by=["ipinyou_id", "ts"])
 
 
-def write_events(log: BidLog, root: str, batch_id: int = 0) -> KeyedTable:
+def write_events(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
     """Upsert every enriched valid event of ``log`` as batch ``batch_id``."""
     table = events_table(log.spark, root)
     table.write_batch(log.enriched(extra=ARRIVAL), batch_id)
@@ -56,15 +58,20 @@ def sink_events(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return read_events(table)
 
 
-def write_documents(log: BidLog, root: str) -> DailyTable:
-    """Merge the search documents of ``log`` into the date-partitioned table."""
-    table = DailyTable(log.spark, root, DOCUMENT_KEY, POSITION_ORDER)
+def documents_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, DOCUMENT_KEY, POSITION_ORDER, cluster_by=DOCUMENT_KEY,
+                      partition_by=["event_date"])
+
+
+def write_documents(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
+    """Write the search documents of ``log`` as batch ``batch_id``, by UTC date."""
+    table = documents_table(log.spark, root)
     docs = log.documents(extra=ARRIVAL).withColumn("event_date", event_date())
-    table.upsert(docs)
+    table.write_batch(docs, batch_id)
     return table
 
 
-def read_documents(table: DailyTable) -> DataFrame:
+def read_documents(table: KeyedTable) -> DataFrame:
     rows = table.read()
     return rows.select(*document_columns(rows))
 
@@ -88,24 +95,28 @@ def session_rows(log: BidLog) -> DataFrame:
     return S.session_records(assigned_events(log))
 
 
-def write_sessions(log: BidLog, root: str) -> KeyedTable:
+def sessions_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, SESSION_KEY, ["ts_end"], cluster_by=SESSION_KEY)
+
+
+def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
     """Rewrite the keyed session table with every session of the log.
 
     The three session aggregates (bounds and first event, keyword counters,
     log-type counters) read the session-assigned events, which are kept in
     executor memory for the duration of the write.
     """
-    table = KeyedTable(log.spark, root, SESSION_KEY, ["ts_end"], cluster_by=SESSION_KEY)
+    table = sessions_table(log.spark, root)
     assigned = assigned_events(log).persist()
     try:
-        table.write_batch(S.session_records(assigned), 0)
+        table.write_batch(S.session_records(assigned), batch_id)
     finally:
         assigned.unpersist()
     return table
 
 
 def read_sessions(table: KeyedTable) -> DataFrame:
-    rows = table.stored()
+    rows = table.read()
     return rows.drop("batch_id")
 
 
@@ -169,7 +180,7 @@ def bid_log_backfill(spark: SparkSession, data_dir: str, root: str | None = None
     base = (root or shared_dir(spark, "backfill")).rstrip("/")
     log = BidLog(spark, data_dir)
     log.rejects().write.mode("overwrite").parquet(f"{base}/rejects")
-    write_events(log, f"{base}/events", batch_id=0)
+    write_events(log, f"{base}/events")
     docs = write_documents(log, f"{base}/documents")
     write_sessions(log, f"{base}/sessions")
     return read_documents(docs)

@@ -4,9 +4,11 @@ A keyed table is a folder of Parquet batch directories (``batch_id=N``).
 Writing a batch overwrites only its own directory, so replaying a batch is
 idempotent.  Readers keep, per key, the row with the greatest ordering
 tuple (by default the source record's arrival time and stream position),
-and compaction writes that same result to a new folder.  A date-partitioned
-table (daily documents) merges new rows into the dates they touch and
-rewrites only those date partitions.
+and compaction writes that same result to a new folder.  The live stream
+writes one batch per micro-batch; a whole-log rewrite (backfill) owns its
+own batch id, so the two can share a table.  Daily documents are further
+partitioned by ``event_date`` inside each batch, so a time-range read
+opens only the dates it spans.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keyed import latest_per_key
-from ..session import shared_dir
 
 POSITION_ORDER = ["arrival_ts", "partition", "offset"]
 
@@ -53,14 +54,28 @@ class KeyedTable:
         task then writes its rows sorted by the clustering columns, and
         compaction clusters the table as a whole later.
         """
-        if shuffle:
+        cached = None
+        if shuffle and self.partition_by:
+            # range partitioning on (partition column, keys) gives each task a
+            # contiguous slice, so a day is written by a few tasks (a busy day
+            # by several) instead of every task writing a file into every day;
+            # the rows are kept in memory because the range bounds are sampled
+            cached = rows.persist()
+            n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            cols = list(dict.fromkeys([*self.partition_by, *self.cluster_by]))
+            rows = cached.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+        elif shuffle:
             rows = self._clustered(rows)
         else:
             rows = rows.sortWithinPartitions(*self.cluster_by)
         w = rows.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(self.batch_path(batch_id))
+        try:
+            w.parquet(self.batch_path(batch_id))
+        finally:
+            if cached is not None:
+                cached.unpersist()
 
     def write_batches(self, rows: DataFrame, batch_col: str) -> None:
         """Write many batches in one pass, one directory per ``batch_col`` value."""
@@ -85,59 +100,11 @@ class KeyedTable:
         out.write_batch(self.read(order).drop("batch_id"), 0)
         return out
 
-
-class DailyTable:
-    """A table partitioned by ``event_date`` holding one row per key."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[str] = tuple(POSITION_ORDER)):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order)
-
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.root).schema
-            return True
-        except Exception:
-            return False
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the dates they touch; other dates are not read
-        or rewritten.  Merging the same rows again changes nothing."""
-        merged = rows
-        existing = self.exists()
-        if existing:
-            dates = rows.select("event_date").distinct()
-            current = self.spark.read.parquet(self.root).join(F.broadcast(dates), "event_date", "left_semi")
-            merged = current.unionByName(rows.select(*current.columns))
-        staged = latest_per_key(merged, self.keys, self.order, drop_order=False)
-        if existing:
-            # the merge reads the table it replaces, so stage it first
-            staging = shared_dir(self.spark, "daily-staging")
-            staged.write.mode("overwrite").parquet(staging)
-            staged = self.spark.read.parquet(staging)
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # range partitioning samples its input before the write; keep the
-        # merged rows in memory so the chain above runs once
-        staged = staged.persist()
-        try:
-            n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-            # range partitioning splits a busy day over several tasks and files
-            (staged.repartitionByRange(n, "event_date", *self.keys)
-             .sortWithinPartitions("event_date", *self.keys)
-             .write.mode("overwrite").partitionBy("event_date").parquet(self.root))
-        finally:
-            staged.unpersist()
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
-
     def scan(self, t_from, t_to, ts_col: str = "ts") -> DataFrame:
-        """Rows with ``t_from <= ts <= t_to``; the date predicate prunes partitions."""
+        """Current rows with ``t_from <= ts <= t_to`` of a table partitioned by
+        ``event_date``; the date predicate prunes partitions before any file
+        is opened, and the time predicate is pushed into the scan."""
         lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
-        return (self.read().where(F.col("event_date").between(F.to_date(lo), F.to_date(hi)))
+        rows = (self.stored().where(F.col("event_date").between(F.to_date(lo), F.to_date(hi)))
                 .where(F.col(ts_col).between(lo, hi)))
+        return latest_per_key(rows, self.keys, self.order, drop_order=False)

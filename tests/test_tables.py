@@ -6,9 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from bidlake.operators.keyed import latest_per_key
-from bidlake.plans import ingest, tables
+from bidlake.plans import ingest, streams, tables
 from bidlake.plans.pipeline import BidLog
-from bidlake.sources.tables import DailyTable, KeyedTable
+from bidlake.sources.tables import KeyedTable
 
 
 def test_enrichment_never_changes_row_count(spark, sf_small):
@@ -60,17 +60,18 @@ def test_keyed_table_replay_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in c.read().select("k", "v").collect()) == first
 
 
-def test_daily_table_merges_and_prunes(spark, tmp_path):
-    t = DailyTable(spark, str(tmp_path / "d"), ["event_date", "bid_id"], ["pos"])
+def test_date_partitioned_table_merges_batches_and_prunes(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "d"), ["event_date", "bid_id"], ["pos"],
+                   cluster_by=["event_date", "bid_id"], partition_by=["event_date"])
     d1, d2 = dt.date(2013, 6, 5), dt.date(2013, 6, 6)
     rows = spark.createDataFrame([(d1, "b1", dt.datetime(2013, 6, 5, 23, 59), 1),
                                   (d2, "b1", dt.datetime(2013, 6, 6, 0, 1), 1)],
                                  "event_date date, bid_id string, ts timestamp, pos int")
-    t.upsert(rows)
-    t.upsert(rows)
+    t.write_batch(rows, -1)
+    t.write_batch(rows, -1)        # a re-run of the whole-log batch
     late = spark.createDataFrame([(d2, "b1", dt.datetime(2013, 6, 6, 0, 2), 2)],
                                  "event_date date, bid_id string, ts timestamp, pos int")
-    t.upsert(late)
+    t.write_batch(late, 0)
     got = sorted((r["event_date"], r["ts"]) for r in t.read().collect())
     assert got == [(d1, dt.datetime(2013, 6, 5, 23, 59)), (d2, dt.datetime(2013, 6, 6, 0, 2))]
     scan = t.scan("2013-06-06 00:00:00", "2013-06-06 23:59:59.999")
@@ -79,6 +80,19 @@ def test_daily_table_merges_and_prunes(spark, tmp_path):
     assert scan.count() == 1
 
 
+def test_backfill_after_stream_shares_tables(spark, sf_small, tmp_path):
+    root = str(tmp_path / "shared")
+    stream_docs = rows_of(streams.bid_stream_ingest(spark, sf_small, root), drop=("ext_user_agent",))
+    back = tables.bid_log_backfill(spark, sf_small, root)
+    events = tables.read_events(tables.events_table(spark, f"{root}/events")).drop("ext_user_agent")
+    assert sorted(map(str, events.collect())) == stream_docs
+    assert back.select("event_date", "bid_id").distinct().count() == back.count()
+
+
+def rows_of(df, drop=()):
+    return sorted(map(str, df.drop(*drop).collect()))
+
+
 def test_sink_events_collapses_repeats_and_keeps_both_times(spark, sf_small, tmp_path):
     events = tables.sink_events(spark, sf_small, str(tmp_path / "ev")).drop("ext_user_agent")
     assert events.count() == events.select("ipinyou_id", "ts", "bid_id").distinct().count()
