@@ -57,18 +57,30 @@ class IngestJob:
         return f"{self.root}/{name}"
 
     def _load_progress(self) -> dict[int, object]:
-        """Latest event time seen up to each committed batch (one row per batch)."""
+        """The last committed batches and the latest event time seen up to them.
+
+        Each progress row is cumulative (the maximum over all batches so far),
+        so only the newest rows are read back after a restart: two of them,
+        since the newest batch may be re-run if its commit did not complete.
+        """
         try:
             prog = self.spark.read.parquet(self.path("progress"))
         except Exception:
             return {}
-        return {int(r["batch_id"]): r["max_ts"] for r in prog.collect()}
+        last = prog.orderBy(F.col("batch_id").desc()).limit(2).collect()
+        return {int(r["batch_id"]): r["max_ts"] for r in last}
 
     def _earlier_max(self, batch_id: int):
+        """Latest event time over all batches before ``batch_id``."""
         if self._progress is None:
             self._progress = self._load_progress()
-        earlier = [t for b, t in self._progress.items() if b < batch_id and t is not None]
-        return max(earlier) if earlier else None
+        earlier = [b for b in self._progress if b < batch_id]
+        return self._progress[max(earlier)] if earlier else None
+
+    def _record_progress(self, batch_id: int, top) -> None:
+        self._progress[batch_id] = top
+        for b in [b for b in self._progress if b < batch_id - 1]:
+            del self._progress[b]
 
     def enriched_lines(self, raw: DataFrame) -> DataFrame:
         """Parsed lines (with their reject reason) and their enrichment.
@@ -109,7 +121,7 @@ class IngestJob:
              .parquet(f"{self.path('validated')}/batch_id={batch_id}"))
             batch_max = seen.get.get("max_ts")
             top = max([t for t in (before, batch_max) if t is not None], default=None)
-            self._progress[batch_id] = top
+            self._record_progress(batch_id, top)
             (self.spark.createDataFrame([(top,)], "max_ts timestamp")
              .write.mode("overwrite").parquet(f"{self.path('progress')}/batch_id={batch_id}"))
             enriched.unpersist()
