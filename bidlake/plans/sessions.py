@@ -62,10 +62,10 @@ def closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions live at each UTC hour of the data's span, zero hours included."""
     valid = _valid(spark, data_dir)
-    bounds_first = valid.select(F.min("ts")).scalar()
-    bounds_last = valid.select(F.max("ts")).scalar()
+    # both bounds from one scalar subquery (one pass over the valid events)
+    bounds = valid.select(F.struct(F.min("ts").alias("lo"), F.max("ts").alias("hi"))).scalar()
     sessions = S.sessionize(S.assign_sessions(valid))
-    return S.live_per_hour(sessions, bounds_first, bounds_last)
+    return S.live_per_hour(sessions, bounds.getField("lo"), bounds.getField("hi"))
 
 
 def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
