@@ -1,9 +1,10 @@
 """Parse raw bid-log lines into typed events and keep the valid ones.
 
 A line is 22 tab-separated fields with no header or quoting; fields after
-the 22nd are ignored.  Every field is parsed with strict column expressions
-in one projection, and the first failing check becomes the line's reject
-reason, so the accepted events and the rejects come from the same scan.
+the 22nd are ignored.  The line is split once, every field is parsed once
+with strict SQL expressions, and the first failing check becomes the line's
+reject reason, so the accepted events and the rejects come from the same
+scan.
 """
 
 from __future__ import annotations
