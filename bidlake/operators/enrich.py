@@ -46,8 +46,8 @@ DEFAULT_USER_TAGS_SQL = "named_struct('id', 0, 'keywords', array(), 'status', ''
                         "'pricing_type', '', 'match_type', '', 'destination_url', '')"
 
 
-# Row counts of last-wins dictionaries already measured, by data folder.
-_SIZES: dict[str, dict[str, int]] = {}
+# Row counts of last-wins dictionaries already measured, by (Spark application, folder).
+_SIZES: dict[tuple[str, str], dict[str, int]] = {}
 
 
 class Enricher:
@@ -63,7 +63,7 @@ class Enricher:
         Dictionaries are loaded once per session (see ``Dictionaries``), so
         the counts are measured once per folder and reused.
         """
-        key = self.dicts.data_dir
+        key = self._key()
         if key not in _SIZES:
             parts = [self.dicts.latest(n).select(F.lit(n).alias("d")) for n in DICTIONARY_TABLES]
             u = parts[0]
@@ -72,9 +72,12 @@ class Enricher:
             _SIZES[key] = {r["d"]: r["n"] for r in u.groupBy("d").agg(F.count("*").alias("n")).collect()}
         return _SIZES[key]
 
+    def _key(self) -> tuple[str, str]:
+        return (self.dicts.spark.sparkContext.applicationId, self.dicts.data_dir)
+
     def forget_sizes(self) -> None:
         """Measure the dictionaries again on next use (after a refresh)."""
-        _SIZES.pop(self.dicts.data_dir, None)
+        _SIZES.pop(self._key(), None)
 
     def dimension(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` with a broadcast hint when dictionary ``name`` is within the row bound."""

@@ -86,8 +86,8 @@ def last_wins(d: DataFrame, key: str = "id") -> DataFrame:
             .select(key, *[F.col("_row")[c].alias(c) for c in others]))
 
 
-# Last-wins dictionaries already loaded in this process, by (session, folder, name).
-_LOADED: dict[tuple[int, str, str], DataFrame] = {}
+# Last-wins dictionaries already loaded, by (Spark application, folder, name).
+_LOADED: dict[tuple[str, str, str], DataFrame] = {}
 
 
 class Dictionaries:
@@ -108,14 +108,14 @@ class Dictionaries:
         that reads the same dictionary, so it is resolved only once.  Call
         :meth:`refresh` after replacing a dictionary file.
         """
-        key = (id(self.spark), self.data_dir, name)
+        key = (self.spark.sparkContext.applicationId, self.data_dir, name)
         if key not in _LOADED:
             _LOADED[key] = last_wins(self.raw(name)).persist()
         return _LOADED[key]
 
     def refresh(self) -> None:
         for name in DICTIONARY_TABLES:
-            cached = _LOADED.pop((id(self.spark), self.data_dir, name), None)
+            cached = _LOADED.pop((self.spark.sparkContext.applicationId, self.data_dir, name), None)
             if cached is not None:
                 cached.unpersist()
 
