@@ -7,14 +7,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for all date and hour arithmetic, ANSI
-# semantics (the parsers use try_* functions explicitly) and adaptive
-# execution so partition counts and skewed joins are re-planned at run time.
+# Settings every job relies on: UTC for all date and hour arithmetic and
+# adaptive execution, so partition counts and skewed joins are re-planned at
+# run time.  Joins are broadcast only on proof of size: a planner estimate
+# is not proof, so the static size-based broadcast is off; explicit hints
+# follow a row count (dictionaries) or a fixed bound (top-k lists), and
+# adaptive execution may still broadcast a side whose measured shuffle
+# output is under 10 MB.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
 }
 
 
