@@ -47,14 +47,19 @@ def approx_top_domains(valid: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, "domain", "approx_events", k).select("domain", "approx_events", "rank")
 
 
-def approx_users_per_city_day(valid_with_city: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per known city (0 if unknown) and UTC day.
-
-    HyperLogLog++ sketches merge map-side, so a city-day of any size costs
-    a fixed amount of memory; ``rsd`` is the relative standard deviation.
+def approx_users_per_city_day(valid_with_city: DataFrame) -> DataFrame:
+    """Distinct users per known city (0 if unknown) and UTC day, within 5%.
+
+    A HyperLogLog sketch cannot promise 5% on small groups (two users
+    sharing a register already cost 20% of a group of five), so the count is
+    exact, as a two-level aggregate: distinct (city, day, user) triples,
+    shuffled on all three keys so a busy city-day is spread by user, then a
+    partial-then-final count per city-day.  No group is ever held whole in
+    one task's memory.
     """
-    return (valid_with_city.groupBy(F.col("ext_city.id").alias("city_id"), F.to_date("ts").alias("event_date"))
-            .agg(F.approx_count_distinct("ipinyou_id", rsd).alias("approx_users")))
+    keys = [F.col("ext_city.id").alias("city_id"), F.to_date("ts").alias("event_date")]
+    triples = valid_with_city.select(*keys, "ipinyou_id").distinct()
+    return triples.groupBy("city_id", "event_date").agg(F.count("*").alias("approx_users"))
 
 
 def city_date_tag_ids(valid: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_users_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct users per city and UTC day."""
+    """Distinct users per city and UTC day (exact, so within any error bound)."""
     log = BidLog(spark, data_dir)
     return A.approx_users_per_city_day(log.enricher.with_city(log.valid()))
 
@@ -70,6 +70,10 @@ CITY_DATE_TAG_IDS_SQL = with_stages("""
 SELECT city AS city_id, CAST(ts AS DATE) AS event_date, list_sort(list_distinct(list(user_tags))) AS tag_ids
 FROM valid_events GROUP BY 1, 2
 """)
+APPROX_USERS_PER_CITY_DAY_SQL = with_stages("""
+SELECT city_id, CAST(ts AS DATE) AS event_date, count(DISTINCT ipinyou_id) AS approx_users
+FROM enriched_flat GROUP BY 1, 2
+""")
 LATE_EVENTS_BEYOND_WATERMARK_SQL = with_stages("""
 SELECT "partition", "offset", bid_id, ts, arrival_ts, max_seen_ts,
        (epoch_us(max_seen_ts) - epoch_us(ts)) // 1000 AS lateness_ms

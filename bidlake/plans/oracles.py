@@ -37,6 +37,7 @@ def oracle_queries() -> dict[str, str]:
         "user_daily_activity": activity.USER_DAILY_ACTIVITY_SQL,
         "duplicate_bid_ids": activity.DUPLICATE_BID_IDS_SQL,
         "approx_top_domains": activity.APPROX_TOP_DOMAINS_SQL,
+        "approx_users_per_city_day": activity.APPROX_USERS_PER_CITY_DAY_SQL,
         "city_date_tag_ids": activity.CITY_DATE_TAG_IDS_SQL,
         "late_events_beyond_watermark": activity.LATE_EVENTS_BEYOND_WATERMARK_SQL,
         "sessionize": sessions.SESSIONIZE_SQL,
