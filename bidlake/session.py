@@ -54,15 +54,18 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 
     It lives under ``spark.checkpoint.dir``, the shared folder a cluster
     names for lineage cuts, so every executor can read what another wrote.
-    Where the setting is unset (a local run or a test) a folder under the
-    system temp area is chosen and recorded in the session.
+    Where the setting is unset, a local run (or a test) gets a folder under
+    the system temp area, recorded as the context's checkpoint folder; a
+    cluster run stops with an error instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            # a machine-local folder is invisible to the other executors
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
-        root = tempfile.mkdtemp(prefix="bidlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bidlake-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
 
