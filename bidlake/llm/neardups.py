@@ -22,7 +22,8 @@ from bidlake.session import table_path
 
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
-HUBS = 4
+HUBS = 1
+QUIET_TURNS = 2
 EMPTY = U(1 << 32)
 #: Where an empty bin looks for a value, try after try; the same for all documents.
 PROBES = np.random.default_rng(11).integers(0, BINS, size=(16 * BINS, BINS), dtype=np.int16)
@@ -123,30 +124,34 @@ def confirm_pairs(pairs: DataFrame, width: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(confirm, "a long, b long")
 
 
-def star_pairs(members: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Candidate pairs (a, b), a < b: a star in every bucket of (bucket, doc).
+def star_pairs(members: DataFrame, roots: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """Candidate pairs (a, b), a < b: a star in every bucket of (bucket, doc, size).
 
     In the first turn the least document of a bucket is the hub.  Later turns
     look only at buckets that still hold several components, take HUBS
     documents from outside the least component, and pair each with all documents
-    of other components.
+    of other components.  Sets whose sizes alone rule out enough overlap are not
+    paired.
     """
     if roots is None:
-        hubs = members.groupBy("bucket").agg(F.min("doc").alias("hub"))
-        pairs = members.join(hubs, "bucket").filter("doc != hub")
+        hubs = members.groupBy("bucket").agg(F.min(F.struct("doc", "size")).alias("_hub"))
+        apart = F.col("doc") != F.col("_hub.doc")
     else:
         members = (members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
                    .withColumn("root", F.coalesce("root", "doc")))
         least = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"),
                                               F.count("*").alias("n")).filter("least != most and n > 2")
         members = members.join(least, "bucket")
-        picks = [F.min(F.struct(F.xxhash64("doc", "bucket", F.lit(turn), F.lit(k)).alias("draw"), "doc", "root"))
+        picks = [F.min(F.struct(F.xxhash64("doc", "bucket", F.lit(turn), F.lit(k)).alias("draw"), "doc", "size", "root"))
                  for k in range(HUBS)]
         hubs = (members.filter("root != least").groupBy("bucket").agg(F.array(*picks).alias("_hubs"))
                 .select("bucket", F.explode("_hubs").alias("_hub"))
-                .select("bucket", F.col("_hub.doc").alias("hub"), F.col("_hub.root").alias("hub_root")).distinct())
-        pairs = members.join(hubs, "bucket").filter("root != hub_root")
-    return pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
+                .select("bucket", F.struct("_hub.doc", "_hub.size", "_hub.root").alias("_hub")).distinct())
+        apart = F.col("root") != F.col("_hub.root")
+    hubs = hubs.withColumnRenamed("bucket", "_bucket")
+    fits = 100 * F.least("size", "_hub.size") >= percent * F.greatest("size", "_hub.size")
+    return (members.join(hubs, (F.col("bucket") == F.col("_bucket")) & apart & fits)
+            .select(F.least("doc", "_hub.doc").alias("a"), F.greatest("doc", "_hub.doc").alias("b")).distinct())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -157,18 +162,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     kept (doc_id is component_id), one row per row of `docs`.
 
     Equal sets form one class first, so copies cost one row each.  The classes
-    meet in band buckets; turns of star pairs go on until one links nothing
+    meet in band buckets; turns of star pairs go on until they link nothing
     new.  Documents without words are linked with nothing.  Rows that share a
     doc_id share its component; a null doc_id has a null component and is kept.
     Columns other than doc_id and text are ignored; no rows give no rows.
     """
     sketches = written(spark, sketch_documents(docs, width), "sketches")
-    classes = (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key", "bands")
+    classes = (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key", "bands", F.col("n_shingles").alias("size"))
                .agg(F.min("doc_id").alias("doc")))
     classes = written(spark, classes, "classes")
-    buckets = classes.select("doc", F.explode("bands").alias("bucket"))
+    buckets = classes.select("doc", "size", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc").alias("_least"), F.max("doc").alias("_most"))
-    members = written(spark, buckets.join(shared.filter("_least != _most"), "bucket").select("bucket", "doc"),
+    members = written(spark, buckets.join(shared.filter("_least != _most"), "bucket").select("bucket", "doc", "size"),
                       "members")
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = written(spark, docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["doc_id"]),
@@ -176,18 +181,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
-    roots, links, tested, turn = None, None, None, 0
+    roots, links, tested, turn, quiet = None, None, None, 0, 0
     while True:
-        pairs = star_pairs(members, roots, turn)
+        pairs = star_pairs(members, roots, turn, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = written(spark, pairs, "pairs")
         new = written(spark, confirm_pairs(pairs.join(left, "a").join(right, "b"), width, percent), "confirmed")
-        if turn and new.isEmpty():
-            break
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
-        roots, turn = connected_components(spark, links), turn + 1
+        turn, tested = turn + 1, pairs if tested is None else tested.unionByName(pairs)
+        if links is not None and new.isEmpty():
+            quiet += 1
+            if quiet == QUIET_TURNS or pairs.isEmpty():
+                break
+            continue
+        links, quiet = new if links is None else links.unionByName(new), 0
+        roots = connected_components(spark, links)
 
     classes = (classes.select("set_key", "doc").join(roots.withColumnRenamed("node", "doc"), "doc", "left")
                .select("set_key", F.coalesce("root", "doc").alias("component_id")))
