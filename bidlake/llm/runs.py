@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bidlake.llm.storage import written
 from bidlake.llm.textarrays import U
 
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 KEYED = "bucket int, run long, keys binary, notes binary"
 

@@ -225,7 +225,7 @@ class Suffixes:
             # places are distinct, so are these starts
             step[start] += 1
             step[start + self.length] -= 1
-        return np.cumsum(step[:-1]) > 0
+        return np.cumsum(step[:-1], dtype=np.int32) > 0
 
 
 def merge_bucket(table: pa.Table, length: int, seed: int) -> list[bytes]:
