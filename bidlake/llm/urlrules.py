@@ -103,4 +103,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL of `pages` under the site policy: page_id, host, path, rule, verdict."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
-    return judge_urls(pages, spark.createDataFrame(SITE_RULES, "verdict string, host string, path string"))
+    rules = F.array(*(F.struct(F.lit(verdict).alias("verdict"), F.lit(host).alias("host"), F.lit(path).alias("path"))
+                      for verdict, host, path in SITE_RULES))
+    return judge_urls(pages, spark.range(1).select(F.inline(rules)))
