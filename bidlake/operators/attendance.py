@@ -70,14 +70,18 @@ def search_areas(pairs: DataFrame, cities: DataFrame, radius: DataFrame) -> Data
             .withColumn("cell_lon", F.pmod(F.col("_lon_i"), F.lit(LON_CELLS))).drop("_lon_i"))
 
 
-def place_tokens(places: DataFrame) -> DataFrame:
-    """Places with coordinates, one row per distinct lower-cased name token."""
+def located_places(places: DataFrame) -> DataFrame:
+    """Places with coordinates and the grid cell they lie in."""
     cell_lat, cell_lon = _cell(F.col("latitude"), F.col("longitude"))
     located = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return located.select("place_id", "name", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
+                          cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon"))
+
+
+def place_tokens(places: DataFrame) -> DataFrame:
+    """Places with coordinates, one row per distinct lower-cased name token."""
     tokens = F.array_distinct(F.filter(F.split(F.lower("name"), WS), lambda t: t != ""))
-    return located.select("place_id", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
-                          cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon"),
-                          F.explode(tokens).alias("token"))
+    return located_places(places).withColumn("token", F.explode(tokens)).drop("name")
 
 
 def keyword_places(pairs: DataFrame, cities: DataFrame, radius: DataFrame, places: DataFrame,
@@ -90,7 +94,7 @@ def keyword_places(pairs: DataFrame, cities: DataFrame, radius: DataFrame, place
     areas = search_areas(pairs, cities, radius)
     areas = areas.withColumn("token", F.lower(F.regexp_replace("keyword", r"(?U)^\s+|\s+$", "")))
     toks = place_tokens(places)
-    located = toks.select("place_id", "p_lat", "p_lon", "cell_lat", "cell_lon").distinct()
+    located = located_places(places).drop("name")
     by_token = (areas.where(F.col("keyword") != ANY_PLACE)
                 .join(toks, ["token", "cell_lat", "cell_lon"]))
     any_place = (areas.where(F.col("keyword") == ANY_PLACE).drop("token")

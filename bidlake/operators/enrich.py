@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.user_agent import classify_user_agent
-from ..sources.dictionaries import DICTIONARY_TABLES, Dictionaries
+from ..sources.dictionaries import DICTIONARY_TABLES, SIZES, Dictionaries
 
 # Largest dictionary (rows) that is shipped to every task as a broadcast.
 BROADCAST_MAX_ROWS = 500_000
@@ -46,10 +46,6 @@ DEFAULT_USER_TAGS_SQL = "named_struct('id', 0, 'keywords', array(), 'status', ''
                         "'pricing_type', '', 'match_type', '', 'destination_url', '')"
 
 
-# Row counts of last-wins dictionaries already measured, by (Spark application, folder).
-_SIZES: dict[tuple[str, str], dict[str, int]] = {}
-
-
 class Enricher:
     """Lookups against one folder's dictionaries, with checked broadcasts."""
 
@@ -64,21 +60,17 @@ class Enricher:
         the counts are measured once per folder and reused.
         """
         key = self._key()
-        if key not in _SIZES:
+        if key not in SIZES:
             parts = [self.dicts.latest(n).select(F.lit(n).alias("d")) for n in DICTIONARY_TABLES]
             u = parts[0]
             for p in parts[1:]:
                 u = u.unionByName(p)
-            _SIZES[key] = {r["d"]: r["n"] for r in u.groupBy("d").agg(F.count("*").alias("n")).collect()}
-        return _SIZES[key]
+            SIZES[key] = {r["d"]: r["n"] for r in u.groupBy("d").agg(F.count("*").alias("n")).collect()}
+        return SIZES[key]
 
     def _key(self) -> tuple[str, str]:
         return (self.dicts.spark.sparkContext.applicationId, self.dicts.data_dir)
 
-    def forget_sizes(self) -> None:
-        """Measure the dictionaries again on next use (after a refresh)."""
-        _SIZES.pop(self._key(), None)
-
     def dimension(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` with a broadcast hint when dictionary ``name`` is within the row bound."""
         if self.sizes().get(name, 0) <= self.broadcast_max_rows:

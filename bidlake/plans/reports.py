@@ -135,12 +135,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, t_from: str | None = N
                       t_to: str | None = None, root: str | None = None) -> DataFrame:
     """Recompute all dashboard panels over the daily documents of a time range.
 
-    The documents table is written partitioned by date; the range read
-    prunes to the dates it spans.  Without a range every date is read.
+    A documents table in ``root`` is only read; without one it is written
+    first.  The range read prunes to the dates it spans.  Without a range every
+    date is read.
     """
-    from .tables import read_documents, write_documents
-    from ..session import shared_dir
-    table = write_documents(BidLog(spark, data_dir), root or shared_dir(spark, "documents"))
+    from .tables import read_documents, stored_documents
+    table = stored_documents(spark, data_dir, root)
     if t_from is None or t_to is None:
         docs = read_documents(table)
     else:

@@ -23,6 +23,7 @@ from ..operators import sessions as S
 from ..session import ensure_conf, shared_dir
 from ..sources.bid_log import read_bid_log
 from ..sources.stream import read_bid_stream, replay_to_landing
+from ..sources.tables import read_if_stored
 from ..streaming import sessions as SS
 from ..streaming import windows as W
 from ..streaming.ingest import IngestJob
@@ -49,17 +50,17 @@ class StreamRun:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _has_files(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
-
     def stage(self) -> None:
-        """Replay the stored log into the landing folder (once per run folder)."""
-        if not self._has_files("landing"):
-            replay_to_landing(read_bid_log(self.spark, self.data_dir), self.path("landing"), self.slice_seconds)
+        """Replay the records of the stored log that the landing folder lacks.
+
+        A replay that was interrupted, or a log that has grown, goes on with
+        what is missing; staged records are never written again.
+        """
+        log = read_bid_log(self.spark, self.data_dir)
+        staged = read_if_stored(self.spark, self.path("landing"))
+        if staged is not None:
+            log = log.join(staged.select("partition", "offset").distinct(), ["partition", "offset"], "left_anti")
+        replay_to_landing(log, self.path("landing"), self.slice_seconds)
 
     def ingest(self) -> IngestJob:
         self.stage()

@@ -15,7 +15,7 @@ from ..operators.documents import event_date
 from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
-from ..sources.tables import POSITION_ORDER, KeyedTable
+from ..sources.tables import POSITION_ORDER, KeyedTable, read_if_stored
 from .pipeline import ARRIVAL, EVENT_KEY, BidLog, with_stages
 
 SESSION_KEY = ["ipinyou_id", "ts_start"]
@@ -71,6 +71,13 @@ def write_documents(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) ->
     return table
 
 
+def stored_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> KeyedTable:
+    """The daily documents stored in ``root``; only if there are none is the table written first."""
+    if root and read_if_stored(spark, root) is not None:
+        return documents_table(spark, root)
+    return write_documents(BidLog(spark, data_dir), root or shared_dir(spark, "documents"))
+
+
 def read_documents(table: KeyedTable) -> DataFrame:
     rows = table.read()
     return rows.select(*document_columns(rows))
@@ -128,9 +135,11 @@ def sink_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def scan_time_range(spark: SparkSession, data_dir: str, t_from: str = DEFAULT_RANGE[0],
                     t_to: str = DEFAULT_RANGE[1], root: str | None = None) -> DataFrame:
-    """Daily documents with ``t_from <= ts <= t_to``, reading only the dates spanned."""
-    table = write_documents(BidLog(spark, data_dir), root or shared_dir(spark, "documents"))
-    rows = table.scan(t_from, t_to)
+    """Daily documents with ``t_from <= ts <= t_to``, reading only the dates spanned.
+
+    A documents table in ``root`` is only read.
+    """
+    rows = stored_documents(spark, data_dir, root).scan(t_from, t_to)
     return rows.select(*document_columns(rows))
 
 
@@ -138,15 +147,16 @@ def event_table_compaction(spark: SparkSession, data_dir: str, source: str | Non
                            target: str | None = None) -> DataFrame:
     """Compact an hourly-batched event table into one copy, latest row per key.
 
-    The stored table is first written as one batch per UTC hour of arrival;
-    compaction keeps, per key, the row of the latest batch and within it the
-    latest arrival, and writes it to ``target``.  The batches stay as they are.
+    Compaction keeps, per key, the row of the latest batch and within it the
+    latest arrival, and writes it to ``target``.  ``source`` is an event table
+    and is only read.  Without one, the raw log is first stored as a table of
+    one batch per UTC hour of arrival, in a fresh folder.
     """
-    log = BidLog(spark, data_dir)
     src = events_table(spark, source or shared_dir(spark, "events-hourly"))
-    rows = log.enriched(extra=ARRIVAL).withColumn(
-        "_hour", F.floor(F.unix_seconds("arrival_ts") / F.lit(3600)).cast("bigint"))
-    src.write_batches(rows, "_hour")
+    if source is None:
+        rows = BidLog(spark, data_dir).enriched(extra=ARRIVAL).withColumn(
+            "_hour", F.floor(F.unix_seconds("arrival_ts") / F.lit(3600)).cast("bigint"))
+        src.write_batches(rows, "_hour")
     compacted = src.compact(target or shared_dir(spark, "events-compacted"),
                             order=["batch_id", *POSITION_ORDER])
     return read_events(compacted)

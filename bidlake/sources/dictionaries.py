@@ -88,6 +88,8 @@ def last_wins(d: DataFrame, key: str = "id") -> DataFrame:
 
 # Last-wins dictionaries already loaded, by (Spark application, folder, name).
 _LOADED: dict[tuple[str, str, str], DataFrame] = {}
+# Row counts of loaded dictionaries, by (application, data folder).
+SIZES: dict[tuple[str, str], dict[str, int]] = {}
 
 
 class Dictionaries:
@@ -114,6 +116,8 @@ class Dictionaries:
         return _LOADED[key]
 
     def refresh(self) -> None:
+        """Load and measure the dictionaries again on next use."""
+        SIZES.pop((self.spark.sparkContext.applicationId, self.data_dir), None)
         for name in DICTIONARY_TABLES:
             cached = _LOADED.pop((self.spark.sparkContext.applicationId, self.data_dir, name), None)
             if cached is not None:

@@ -15,12 +15,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keyed import latest_per_key
 
 POSITION_ORDER = ["arrival_ts", "partition", "offset"]
+SLICES_PER_PARTITION = 8
+NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other failure to read it is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in NOTHING_STORED:
+            raise
+        return None
 
 
 class KeyedTable:
@@ -54,16 +70,13 @@ class KeyedTable:
         task then writes its rows sorted by the clustering columns, and
         compaction clusters the table as a whole later.
         """
-        cached = None
         if shuffle and self.partition_by:
-            # range partitioning on (partition column, keys) gives each task a
-            # contiguous slice, so a day is written by a few tasks (a busy day
-            # by several) instead of every task writing a file into every day;
-            # the rows are kept in memory because the range bounds are sampled
-            cached = rows.persist()
+            # a few hash slices per partition value: a busy day is written by
+            # several tasks, and no task writes a file into every day
             n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
             cols = list(dict.fromkeys([*self.partition_by, *self.cluster_by]))
-            rows = cached.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+            part = F.pmod(F.xxhash64(*self.cluster_by), F.lit(SLICES_PER_PARTITION))
+            rows = rows.repartition(n, *self.partition_by, part).sortWithinPartitions(*cols)
         elif shuffle:
             rows = self._clustered(rows)
         else:
@@ -71,11 +84,7 @@ class KeyedTable:
         w = rows.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        try:
-            w.parquet(self.batch_path(batch_id))
-        finally:
-            if cached is not None:
-                cached.unpersist()
+        w.parquet(self.batch_path(batch_id))
 
     def write_batches(self, rows: DataFrame, batch_col: str) -> None:
         """Write many batches in one pass, one directory per ``batch_col`` value."""
@@ -102,9 +111,12 @@ class KeyedTable:
 
     def scan(self, t_from, t_to, ts_col: str = "ts") -> DataFrame:
         """Current rows with ``t_from <= ts <= t_to`` of a table partitioned by
-        ``event_date``; the date predicate prunes partitions before any file
-        is opened, and the time predicate is pushed into the scan."""
+        ``event_date``.
+
+        The date predicate prunes partitions before any file is opened.  The
+        time predicate applies to the current row of each key, so a row that a
+        later one replaced never shows, wherever the range ends.
+        """
         lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
-        rows = (self.stored().where(F.col("event_date").between(F.to_date(lo), F.to_date(hi)))
-                .where(F.col(ts_col).between(lo, hi)))
-        return latest_per_key(rows, self.keys, self.order, drop_order=False)
+        rows = self.stored().where(F.col("event_date").between(F.to_date(lo), F.to_date(hi)))
+        return latest_per_key(rows, self.keys, self.order, drop_order=False).where(F.col(ts_col).between(lo, hi))

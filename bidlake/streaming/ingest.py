@@ -27,7 +27,7 @@ from ..operators.enrich import ENRICHED_STRUCTS, Enricher
 from ..operators.parse import EVENT_COLUMNS, is_valid_event, parse_lines, rejected_lines
 from ..sources.dictionaries import Dictionaries
 from ..sources.stream import read_bid_stream
-from ..sources.tables import POSITION_ORDER, KeyedTable
+from ..sources.tables import POSITION_ORDER, KeyedTable, read_if_stored
 from .runner import run_available
 
 ARRIVAL = ["partition", "offset", "arrival_ts"]
@@ -63,9 +63,8 @@ class IngestJob:
         so only the newest rows are read back after a restart: two of them,
         since the newest batch may be re-run if its commit did not complete.
         """
-        try:
-            prog = self.spark.read.parquet(self.path("progress"))
-        except Exception:
+        prog = read_if_stored(self.spark, self.path("progress"))
+        if prog is None:
             return {}
         last = prog.orderBy(F.col("batch_id").desc()).limit(2).collect()
         return {int(r["batch_id"]): r["max_ts"] for r in last}
@@ -128,7 +127,7 @@ class IngestJob:
         finally:
             lines.unpersist()
 
-    def run(self, landing: str, checkpoint: str | None = None, timeout_s: int = 3600) -> None:
+    def run(self, landing: str, checkpoint: str | None = None, timeout_s: int | None = None) -> None:
         """Consume everything available in ``landing`` (resuming from the checkpoint)."""
         stream = read_bid_stream(self.spark, landing)
         # a micro-batch read from one landing file arrives in one partition;

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait for it.
 
     The checkpoint folder holds source offsets and operator state, so a
-    later call with the same folder resumes where this one stopped.
+    later call with the same folder resumes where this one stopped.  There is
+    no time limit unless ``timeout_s`` sets one; then input left at its end
+    raises, and the next call goes on from there.
     """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        q.awaitTermination(timeout_s)
+        done = q.awaitTermination() if timeout_s is None else q.awaitTermination(timeout_s)
+        if done is False:
+            raise TimeoutError(f"the stream had input left after {timeout_s} s; run it again to resume")
     finally:
         if q.isActive:
             q.stop()

@@ -30,9 +30,9 @@ def test_user_agent_labels(spark):
         ("Mozilla/5.0 (Windows NT 6.1) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/41.0.2228.0 Safari/537.36",
          ("Browser", "Chrome", "Windows 7", "Computer")),
         ("", ("unknown", "Unknown", "Unknown", "Unknown")),
-        ("Mozilla/5.0 (compatible; MSIE 9.0; Windows NT 6.1; Trident/5.0)",
+        ("Mozilla/5.0 (compatible; MSIE 10.0; Windows NT 6.1; WOW64; Trident/6.0)",
          ("Browser", "Internet Explorer", "Windows 7", "Computer")),
-        ("Mozilla/5.0 (Windows NT 5.1) AppleWebKit/537.1 (KHTML, like Gecko) Chrome/21.0.1180.89 Safari/537.1",
+        ("Mozilla/5.0 (Windows NT 5.1) AppleWebKit/537.1 (KHTML, like Gecko) Chrome/27.0.1453.94 Safari/537.1",
          ("Browser", "Chrome", "Windows XP", "Computer")),
         ("Mozilla/5.0 (compatible; Googlebot/2.1; +http://www.google.com/bot.html)",
          ("Robot", "Robot/Spider", "Unknown", "Unknown")),

@@ -9,10 +9,10 @@ from bidlake.functions.parsing import event_time
 from bidlake.operators.parse import filter_valid_events, parse_lines, parsed_events, rejected_lines
 
 # Field values of one well-formed line (made-up ids for the test).
-BASE = ["11baa543d120063f0f161b54232c7202", "20130611232904865", "Vh27Z5sxDva4Jg2",
-        "Mozilla/5.0 (compatible; MSIE 9.0; Windows NT 6.1; Trident/5.0)", "118.254.16.*", "201", "209", "3",
-        "3KFal19xGq1m1YdI5SqfNX", "1df08a1077dbcc6b147b6b2a0889f999", "null", "Digital_F_Width1", "1000", "90",
-        "0", "0", "31", "c46090c887c257b61ab1fa11baee91d8", "241", "3427", "282825712806", "1"]
+BASE = ["%032x" % 0xB1D, "20130611232904865", "user-one",
+        "Opera/9.80 (X11; Linux x86_64) Presto/2.12.388 Version/12.16", "10.20.30.*", "7", "12", "2",
+        "news.example", "http://news.example/a", "null", "slot-a", "300", "250",
+        "1", "0", "55", "creative-a", "120", "42", "1001", "1"]
 
 
 def line(**changes):
@@ -70,7 +70,7 @@ def test_fields_are_typed_and_text_kept(spark):
     ev = parsed_events(parse_lines(raw(spark, values))).orderBy("offset").collect()
     assert ev[0]["ipinyou_id"] == 'a"b'
     assert ev[0]["anonymous_url"] == "null"
-    assert ev[0]["ad_exchange"] == 3 and ev[0]["user_tags"] == 282825712806
+    assert ev[0]["ad_exchange"] == 2 and ev[0]["user_tags"] == 1001
     assert str(ev[1]["paying_price"]) == "12.3457"
 
 

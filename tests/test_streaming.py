@@ -18,10 +18,9 @@ def test_ingest_resumes_and_equals_batch(spark, sf_small, tmp_path):
     cut = F.lit("2013-06-09 00:00:00").cast("timestamp")
     # first half of the log, then the job stops
     replay_to_landing(raw.where(F.col("arrival_ts") < cut), run.path("landing"), run.slice_seconds)
-    run.ingest()
+    run.ingest_job.run(run.path("landing"), run.path("_checkpoint/ingest"))
     part = run.ingest_job.event_table().count()
-    # the rest arrives; the job restarts from its checkpoint
-    replay_to_landing(raw.where(F.col("arrival_ts") >= cut), run.path("landing"), run.slice_seconds)
+    # the job starts again: it stages the rest and goes on from its checkpoint
     job = run.ingest()
     events = job.event_table()
     batch = tables.sink_events(spark, sf_small, str(tmp_path / "batch_events"))
