@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bidlake.llm.storage import written
 from bidlake.session import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -99,7 +100,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     text and source are ignored; no rows give no rows.  The draw depends only
     on seed, doc_id and the sizes, so reruns agree.
     """
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    # the draw reads the sizes several times, the texts only once
+    sized = written(docs.sparkSession, docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     cycle = F.array(*(F.lit(float(w)) for w in weights))
     everything = Window.partitionBy()
