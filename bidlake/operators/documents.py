@@ -33,19 +33,14 @@ def event_date(ts_col: str = "ts"):
     return F.to_date(F.col(ts_col))
 
 
-def daily_documents(documents: DataFrame, columns=None) -> DataFrame:
-    """One document per ``(event_date, bid_id)``, the latest arrival winning.
-
-    ``documents`` must carry ``arrival_ts``, ``partition`` and ``offset``;
-    they decide the winner and are dropped from the result.  ``columns``
-    limits the payload carried through the de-duplicating shuffle to what a
-    report needs (the aggregate packs the payload, so Catalyst cannot prune
-    it on its own).
+def latest_by_day(events: DataFrame, columns=None) -> DataFrame:
+    """One event per ``(event_date, bid_id)``, the latest arrival winning.
+
+    ``events`` must carry ``arrival_ts``, ``partition`` and ``offset``; they
+    decide the winner and are dropped from the result.  ``columns`` limits the
+    payload carried through the de-duplicating shuffle to what a report needs
+    (the aggregate packs the payload, so Catalyst cannot prune it on its own).
     """
-    with_date = documents.withColumn("event_date", event_date())
-    if columns is not None:
-        keep = ["event_date", "bid_id", "arrival_ts", "partition", "offset"]
-        with_date = with_date.select(*keep, *[c for c in columns if c not in keep])
-    latest = latest_per_key(with_date, ["event_date", "bid_id"], ["arrival_ts", "partition", "offset"])
-    rest = [c for c in latest.columns if c not in ("event_date", "bid_id")]
-    return latest.select("event_date", "bid_id", *rest)
+    key, order = ["event_date", "bid_id"], ["arrival_ts", "partition", "offset"]
+    payload = [c for c in (events.columns if columns is None else dict.fromkeys(columns)) if c not in key + order]
+    return latest_per_key(events.select(event_date().alias("event_date"), "bid_id", *order, *payload), key, order)

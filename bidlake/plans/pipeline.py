@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.documents import daily_documents, search_documents
+from ..operators.documents import latest_by_day, search_documents
 from ..operators.enrich import Enricher
 from ..operators.keyed import latest_per_key
 from ..operators.parse import EVENT_COLUMNS, parse_lines, parsed_events, rejected_lines, valid_events
+from ..operators.sessions import assign_sessions
 from ..session import ensure_conf
 from ..sources.bid_log import read_bid_log
 from ..sources.dictionaries import Dictionaries
@@ -26,6 +27,9 @@ ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
 
 # Document columns derived from an enrichment record.
 DERIVED_FROM = {"location": "ext_city", "keywords": "ext_user_tags"}
+# Event column that each enrichment record is looked up by.
+LOOKUP_COLUMN = {"ext_state": "city", "ext_city": "city", "ext_log_type": "stream_id",
+                 "ext_ad_exchange": "ad_exchange", "ext_user_tags": "user_tags", "ext_user_agent": "user_agent"}
 
 
 def needed_records(columns) -> list[str]:
@@ -69,13 +73,28 @@ class BidLog:
 
     def daily_documents(self, columns=None) -> DataFrame:
         """One search document per (UTC date, bid id); ``columns`` prunes the
-        payload and skips the dictionary lookups no listed column needs."""
-        only = None if columns is None else needed_records(columns)
-        return daily_documents(self.documents(extra=ARRIVAL, only=only), columns=columns)
+        payload and skips the dictionary lookups no listed column needs.
+
+        The latest event is picked before the lookups, so the shuffle carries
+        dictionary ids, not records."""
+        events = self.valid(extra=ARRIVAL)
+        if columns is None:
+            return search_documents(self.enricher.enrich(latest_by_day(events)))
+        records = needed_records(columns)
+        narrow = [*(c for c in columns if c in EVENT_COLUMNS), *(LOOKUP_COLUMN[r] for r in records if r in LOOKUP_COLUMN)]
+        docs = search_documents(self.enricher.enrich(latest_by_day(events, narrow), only=records))
+        return docs.select(*dict.fromkeys(["event_date", "bid_id", *columns]))
+
+    def session_events(self, records) -> DataFrame:
+        """Valid events with the start of their session and the ``ext_*`` records
+        listed, which are looked up after the session windows."""
+        ids = list(dict.fromkeys(LOOKUP_COLUMN[r] for r in records))
+        events = assign_sessions(self.valid().select(*EVENT_KEY, *ids))
+        return self.enricher.enrich(events, only=records).select(*EVENT_KEY, "ts_start", *records)
 
     def event_table(self) -> DataFrame:
         """Rows of the keyed event table: latest arrival per (user, ts, bid id)."""
-        latest = latest_per_key(self.enriched(extra=ARRIVAL), EVENT_KEY, ARRIVAL_ORDER)
+        latest = self.enricher.enrich(latest_per_key(self.valid(extra=ARRIVAL), EVENT_KEY, ARRIVAL_ORDER))
         rest = [c for c in EVENT_COLUMNS if c not in EVENT_KEY]
         structs = [c for c in latest.columns if c.startswith("ext_")]
         return latest.select(*EVENT_KEY, *rest, *structs)

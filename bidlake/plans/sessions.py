@@ -16,8 +16,7 @@ def _valid(spark, data_dir) -> DataFrame:
 
 
 def _assigned_enriched(spark, data_dir, structs) -> DataFrame:
-    e = BidLog(spark, data_dir).enriched(only=structs).select(*SESSION_INPUT, *structs)
-    return S.assign_sessions(e)
+    return BidLog(spark, data_dir).session_events(structs)
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +52,16 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions already idle for more than 30 minutes at the last valid event time."""
-    valid = _valid(spark, data_dir)
-    as_of = valid.select(F.max("ts")).scalar()
-    sessions = S.sessionize(S.assign_sessions(valid))
+    sessions = sessionize(spark, data_dir)
+    as_of = sessions.select(F.max("ts_end")).scalar()
     return S.closed_before(sessions, as_of).select("ipinyou_id", "ts_start", "ts_end", "event_count")
 
 
 def live_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions live at each UTC hour of the data's span, zero hours included."""
-    valid = _valid(spark, data_dir)
-    # both bounds from one scalar subquery (one pass over the valid events)
-    bounds = valid.select(F.struct(F.min("ts").alias("lo"), F.max("ts").alias("hi"))).scalar()
-    sessions = S.sessionize(S.assign_sessions(valid))
+    sessions = sessionize(spark, data_dir)
+    # the first start and the last end are the bounds of all events
+    bounds = sessions.select(F.struct(F.min("ts_start").alias("lo"), F.max("ts_end").alias("hi"))).scalar()
     return S.live_per_hour(sessions, bounds.getField("lo"), bounds.getField("hi"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sessions as S
-from ..operators.documents import event_date
+from ..operators.documents import event_date, search_documents
 from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
@@ -41,9 +41,12 @@ def events_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def write_events(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
-    """Upsert every enriched valid event of ``log`` as batch ``batch_id``."""
+    """Upsert every enriched valid event of ``log`` as batch ``batch_id``.
+
+    Events are spread over the writing tasks before they are enriched.
+    """
     table = events_table(log.spark, root)
-    table.write_batch(log.enriched(extra=ARRIVAL), batch_id)
+    table.write_batch(log.enricher.enrich(table.spread(log.valid(extra=ARRIVAL))), batch_id, shuffle=False)
     return table
 
 
@@ -66,8 +69,8 @@ def documents_table(spark: SparkSession, root: str) -> KeyedTable:
 def write_documents(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
     """Write the search documents of ``log`` as batch ``batch_id``, by UTC date."""
     table = documents_table(log.spark, root)
-    docs = log.documents(extra=ARRIVAL).withColumn("event_date", event_date())
-    table.write_batch(docs, batch_id)
+    events = table.spread(log.valid(extra=ARRIVAL).withColumn("event_date", event_date()))
+    table.write_batch(search_documents(log.enricher.enrich(events)), batch_id, shuffle=False)
     return table
 
 
@@ -92,16 +95,6 @@ def sink_daily_documents(spark: SparkSession, data_dir: str, root: str | None =
 SESSION_RECORDS = ["ext_state", "ext_city", "ext_log_type", "ext_ad_exchange", "ext_user_tags", "ext_user_agent"]
 
 
-def assigned_events(log: BidLog) -> DataFrame:
-    """Valid enriched events with the start of their session."""
-    e = log.enriched(only=SESSION_RECORDS).select("ipinyou_id", "ts", "bid_id", *SESSION_RECORDS)
-    return S.assign_sessions(e)
-
-
-def session_rows(log: BidLog) -> DataFrame:
-    return S.session_records(assigned_events(log))
-
-
 def sessions_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, SESSION_KEY, ["ts_end"], cluster_by=SESSION_KEY)
 
@@ -114,7 +107,7 @@ def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> K
     executor memory for the duration of the write.
     """
     table = sessions_table(log.spark, root)
-    assigned = assigned_events(log).persist()
+    assigned = log.session_events(SESSION_RECORDS).persist()
     try:
         table.write_batch(S.session_records(assigned), batch_id)
     finally:

@@ -55,33 +55,32 @@ class KeyedTable:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={int(batch_id)}"
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        # hashing on all clustering columns (user and time, say) spreads one
-        # busy user's rows over every task; each file is then sorted by them
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows over tasks the way they are stored.
+
+        Hashing on all clustering columns (user and time, say) spreads one busy
+        user's rows over every task.  With ``partition_by`` each value gets a
+        few hash slices: a busy day is written by several tasks, and no task
+        writes a file into every day.
+        """
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartition(n, *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        if self.partition_by:
+            return rows.repartition(n, *self.partition_by,
+                                    F.pmod(F.xxhash64(*self.cluster_by), F.lit(SLICES_PER_PARTITION)))
+        return rows.repartition(n, *self.cluster_by)
 
     def write_batch(self, rows: DataFrame, batch_id: int, shuffle: bool = True) -> None:
         """Replace batch ``batch_id`` with ``rows`` (already one row per key or not).
 
         With ``partition_by`` (say ``event_date``) the batch is split into
-        sub-folders, so readers filtering on it skip the others.  A small
-        micro-batch can skip the clustering shuffle (``shuffle=False``): each
-        task then writes its rows sorted by the clustering columns, and
-        compaction clusters the table as a whole later.
+        sub-folders, so readers filtering on it skip the others.  Rows that
+        were spread before, or a small micro-batch, can skip the clustering
+        shuffle (``shuffle=False``); each task writes its rows sorted by the
+        clustering columns.
         """
-        if shuffle and self.partition_by:
-            # a few hash slices per partition value: a busy day is written by
-            # several tasks, and no task writes a file into every day
-            n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-            cols = list(dict.fromkeys([*self.partition_by, *self.cluster_by]))
-            part = F.pmod(F.xxhash64(*self.cluster_by), F.lit(SLICES_PER_PARTITION))
-            rows = rows.repartition(n, *self.partition_by, part).sortWithinPartitions(*cols)
-        elif shuffle:
-            rows = self._clustered(rows)
-        else:
-            rows = rows.sortWithinPartitions(*self.cluster_by)
-        w = rows.write.mode("overwrite")
+        if shuffle:
+            rows = self.spread(rows)
+        w = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.cluster_by])).write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.batch_path(batch_id))

@@ -17,7 +17,7 @@ BASE = ["%032x" % 0xB1D, "20130611232904865", "user-one",
 
 def line(**changes):
     f = list(BASE)
-    names = {"ts": 1, "user": 2, "exchange": 7, "width": 12, "paying": 16, "tags": 20, "stream": 21}
+    names = {"bid": 0, "ts": 1, "user": 2, "city": 6, "exchange": 7, "width": 12, "paying": 16, "tags": 20, "stream": 21}
     for k, v in changes.items():
         f[names[k]] = v
     return "\t".join(f)

@@ -1,6 +1,7 @@
 """Physical plan checks: broadcasts, pruning, pushdown and no Python in batch jobs."""
 
 from bidlake.plans import activity, ingest, reports, sessions
+from bidlake.plans.pipeline import BidLog
 
 
 def plan_of(df):
@@ -25,3 +26,11 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = ingest.distinct_event_dates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "bid_log_raw" in line]
     assert scans and all("key" not in line.split("ReadSchema:")[1] for line in scans)
+
+
+def test_dictionary_records_join_after_the_shuffle(spark, sf_small):
+    log = BidLog(spark, sf_small)
+    for table, key in ((log.event_table(), "ipinyou_id"), (log.daily_documents(), "event_date"),
+                       (log.session_events(["ext_city", "ext_user_tags"]), "ipinyou_id")):
+        above, below = plan_of(table).split("== Initial Plan ==")[0].split(f"hashpartitioning({key}", 1)
+        assert "BroadcastHashJoin" in above and "BroadcastHashJoin" not in below
