@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,18 +12,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    drop_order: bool = True) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is greatest.
 
-    Written as ``max_by`` in a grouped aggregate rather than a ranking
-    window: the aggregate runs a partial step before the shuffle, so
-    repeated records collapse map-side and a key holding many rows never
-    lands whole in one sort buffer.
+    Rows are shuffled once and sorted once, and the first row of each key is
+    kept.  Columns that the caller does not use are pruned before the shuffle,
+    and filters on the keys are applied before it.
     """
-    keys = list(keys)
-    order = list(order)
-    payload = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in payload])
-    rank = F.struct(*[F.col(c) for c in order])
-    out = (df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"))
-           .select(*keys, *[F.col("_row")[c].alias(c) for c in payload]))
-    if drop_order:
-        out = out.drop(*[c for c in order if c not in keys])
-    return out
+    keys, order = list(keys), list(order)
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    # asking for the row before, not for a rank, keeps Spark from sorting ahead of the shuffle as well
+    out = df.withColumn("_newer", F.lag(F.lit(True)).over(newest_first)).where(F.col("_newer").isNull())
+    payload = [c for c in df.columns if c not in keys and not (drop_order and c in order)]
+    return out.select(*keys, *payload)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import activity, attendance, ingest, reports, sessions, streams, tables
+from . import activity, attendance, campaigns, ingest, reports, sessions, streams, tables, upkeep
 
 
 def oracle_queries() -> dict[str, str]:
@@ -54,6 +54,9 @@ def oracle_queries() -> dict[str, str]:
         "keyword_attendance": attendance.KEYWORD_ATTENDANCE_SQL,
         "geo_grid_counts": reports.GEO_GRID_COUNTS_SQL,
         "user_timeline": tables.USER_TIMELINE_SQL,
+        "campaign_performance": campaigns.CAMPAIGN_PERFORMANCE_SQL,
+        "conversion_attribution": campaigns.CONVERSION_ATTRIBUTION_SQL,
+        "erase_users": upkeep.ERASE_USERS_SQL,
         "source_raw_stream": streams.SOURCE_RAW_STREAM_SQL,
         "windowed_price_stream": streams.WINDOWED_PRICE_STREAM_SQL,
         "sliding_log_type_counts": streams.SLIDING_LOG_TYPE_COUNTS_SQL,

@@ -88,8 +88,14 @@ class BidLog:
     def session_events(self, records) -> DataFrame:
         """Valid events with the start of their session and the ``ext_*`` records
         listed, which are looked up after the session windows."""
+        return self.with_records(self.session_ids(records), records)
+
+    def session_ids(self, records) -> DataFrame:
+        """Valid events with the start of their session and what ``records`` are looked up by."""
         ids = list(dict.fromkeys(LOOKUP_COLUMN[r] for r in records))
-        events = assign_sessions(self.valid().select(*EVENT_KEY, *ids))
+        return assign_sessions(self.valid().select(*EVENT_KEY, *ids))
+
+    def with_records(self, events: DataFrame, records) -> DataFrame:
         return self.enricher.enrich(events, only=records).select(*EVENT_KEY, "ts_start", *records)
 
     def event_table(self) -> DataFrame:

@@ -15,7 +15,7 @@ from ..operators.documents import event_date, search_documents
 from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
-from ..sources.tables import POSITION_ORDER, KeyedTable, read_if_stored
+from ..sources.tables import POSITION_ORDER, KeyedTable, read_if_stored, staged
 from .pipeline import ARRIVAL, EVENT_KEY, BidLog, with_stages
 
 SESSION_KEY = ["ipinyou_id", "ts_start"]
@@ -103,15 +103,12 @@ def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> K
     """Rewrite the keyed session table with every session of the log.
 
     The three session aggregates (bounds and first event, keyword counters,
-    log-type counters) read the session-assigned events, which are kept in
-    executor memory for the duration of the write.
+    log-type counters) read the session-assigned events, which are stored once
+    as narrow rows of ids.
     """
     table = sessions_table(log.spark, root)
-    assigned = log.session_events(SESSION_RECORDS).persist()
-    try:
-        table.write_batch(S.session_records(assigned), batch_id)
-    finally:
-        assigned.unpersist()
+    events = staged(log.spark, log.session_ids(SESSION_RECORDS), "session-events")
+    table.write_batch(S.session_records(log.with_records(events, SESSION_RECORDS)), batch_id)
     return table
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keyed import latest_per_key
+from ..session import shared_dir
 
 POSITION_ORDER = ["arrival_ts", "partition", "offset"]
 SLICES_PER_PARTITION = 8
@@ -39,6 +40,17 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    For rows that several steps read: the work before them runs once, needs no
+    executor memory and is not repeated when an executor is lost.
+    """
+    path = shared_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class KeyedTable:
     """A table of batch directories resolved to the latest row per key."""
 
@@ -51,6 +63,7 @@ class KeyedTable:
         self.order = list(order)
         self.cluster_by = list(cluster_by) if cluster_by else list(keys)
         self.partition_by = list(partition_by or [])
+        self.schema = None
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={int(batch_id)}"
@@ -95,7 +108,22 @@ class KeyedTable:
 
     def stored(self) -> DataFrame:
         """Every stored row of every batch, with its ``batch_id``."""
-        return self.spark.read.parquet(self.root)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(self.root)
+
+    def rewritten(self, target: str, rows: DataFrame) -> "KeyedTable":
+        """A new version of this table in the new folder ``target``, holding ``rows``.
+
+        ``rows`` are stored rows that were filtered or changed; each stays in its
+        batch, so later batches go on replacing earlier ones.  This table is only
+        read.  There may be no rows left.
+        """
+        out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by)
+        folders = ["batch_id", *self.partition_by]
+        (rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.cluster_by]))
+         .write.partitionBy(*folders).parquet(out.root))
+        out.schema = rows.schema
+        return out
 
     def read(self, order: Sequence[str] | None = None) -> DataFrame:
         """The table's current content: one row per key, ordering columns kept."""
