@@ -142,3 +142,42 @@ def city_date_attendance(day_keywords: DataFrame, kw_attendance: DataFrame) -> D
             .select("city_id", "event_date",
                     F.coalesce(F.col("total_attendance"), F.lit(0)).cast("bigint").alias("total_attendance"),
                     F.coalesce(F.col("keyword_attendance"), empty).alias("keyword_attendance")))
+
+
+EVENT_RANK = ["_quiet", "start_time", "place_id", "event_id"]
+
+
+def upcoming_events(events: DataFrame, as_of) -> DataFrame:
+    """Events that start after ``as_of``, once per place and event id, with ``_quiet`` to rank them by.
+
+    ``_quiet`` is the negated attendance, so that the best attended sorts first.
+    """
+    quiet = -F.coalesce(F.col("attending_count"), F.lit(0)).cast("bigint")
+    best = F.min(F.struct(quiet.alias("_quiet"), "start_time", "event_name", "attending_count"))
+    return (events.where(F.col("start_time") > as_of).groupBy("place_id", "event_id").agg(best.alias("_e"))
+            .select("place_id", "event_id", "_e.*"))
+
+
+def best_events(candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The ``k`` best attended distinct events per ``keys``, with their ``rank``."""
+    columns = ["place_id", "event_id", "_quiet", "start_time", "event_name", "attending_count"]
+    w = Window.partitionBy(*keys).orderBy(*EVENT_RANK)
+    return (candidates.select(*keys, *columns).distinct()
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+
+
+def recommend_events(user_tags: DataFrame, keywords: DataFrame, found: DataFrame, upcoming: DataFrame,
+                     k: int = 5) -> DataFrame:
+    """Up to ``k`` events per user, found through the keywords of the user's tags near the user's city.
+
+    ``user_tags``: ``(ipinyou_id, city_id, tag_id)``; ``keywords``: ``(tag_id,
+    keyword)``; ``found``: places per ``(city_id, keyword)``.  A user's best events
+    are among the best of each keyword, so the lists are cut to ``k`` per city and
+    keyword, then per city and tag, before they meet the users.
+    """
+    of_keyword = best_events(found.join(upcoming, "place_id"), ["city_id", "keyword"], k).drop("rank")
+    wanted = user_tags.select("city_id", "tag_id").distinct()
+    of_tag = best_events(wanted.join(keywords, "tag_id").join(of_keyword, ["city_id", "keyword"]),
+                         ["city_id", "tag_id"], k).drop("rank")
+    return (best_events(user_tags.join(of_tag, ["city_id", "tag_id"]), ["ipinyou_id"], k)
+            .select("ipinyou_id", "place_id", "event_id", "rank", "event_name", "start_time", "attending_count"))

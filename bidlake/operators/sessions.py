@@ -163,15 +163,16 @@ def live_per_hour(sessions: DataFrame, first_ts: Column, last_ts: Column,
                                                        F.col("live").cast("bigint").alias("live_sessions"))
 
 
-def session_records(assigned: DataFrame) -> DataFrame:
+def session_records(assigned: DataFrame, first_id: bool = False) -> DataFrame:
     """Stored form of each session: bounds, counters and first-event records.
 
     ``keyword_counters`` maps keyword -> occurrences (empty map if none);
     ``bid_counters`` maps ``(log type id, name)`` -> events.  Counter maps
     are built from per-session aggregates, so a map holds at most one entry
-    per dictionary keyword or log type, however long the session.
+    per dictionary keyword or log type, however long the session.  ``first_id``
+    adds ``first_bid_id``, the bid id of the first event.
     """
-    first = F.min_by(F.struct(F.col("ext_state").alias("state"), F.col("ext_city").alias("city"),
+    first = F.min_by(F.struct("bid_id", F.col("ext_state").alias("state"), F.col("ext_city").alias("city"),
                               F.col("ext_log_type").alias("log_type"),
                               F.col("ext_ad_exchange").alias("ad_exchange"),
                               F.col("ext_user_agent").alias("user_agent")),
@@ -189,4 +190,5 @@ def session_records(assigned: DataFrame) -> DataFrame:
                       F.coalesce(F.col("keyword_counters"), empty_kw).alias("keyword_counters"),
                       "bid_counters", F.col("_f.state").alias("state"), F.col("_f.city").alias("city"),
                       F.col("_f.log_type").alias("log_type"), F.col("_f.ad_exchange").alias("ad_exchange"),
-                      F.col("_f.user_agent").alias("user_agent"))
+                      F.col("_f.user_agent").alias("user_agent"),
+                      *([F.col("_f.bid_id").alias("first_bid_id")] if first_id else []))

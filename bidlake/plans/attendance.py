@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import activity as A
 from ..operators import attendance as T
+from ..functions.keywords import usable_keyword
 from ..session import shared_dir
 from ..sources.places import flatten_events, latest_pages, read_event_pages, read_places
+from ..sources.tables import staged
 from .ingest import radius_m
 from .pipeline import BidLog, with_stages
 
@@ -92,6 +94,29 @@ def keyword_attendance_batch(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(target)
 
 
+def recommend_local_events(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The best attended upcoming events near each user's city that match the keywords of the user's tags.
+
+    A user's city is that of the latest event; events count as upcoming after the
+    latest event time of the log.  The log is parsed once, into one row per user
+    and tag.
+    """
+    job = Attendance(spark, data_dir)
+    last = F.max(F.struct("ts", "bid_id", "city")).alias("last")
+    seen = staged(spark, job.log.valid().groupBy("ipinyou_id", F.col("user_tags").alias("tag_id")).agg(last), "user-tags")
+    city = seen.groupBy("ipinyou_id").agg(F.max("last")["city"].alias("city_id"))
+    user_tags = seen.select("ipinyou_id", "tag_id").join(city, "ipinyou_id")
+
+    tags = job.log.dicts.user_tags
+    keywords = (tags.select(F.col("id").alias("tag_id"), F.explode("keywords").alias("keyword"))
+                .where(usable_keyword(F.col("keyword"))).distinct())
+    pairs = (user_tags.select("city_id", "tag_id").distinct()
+             .join(job.log.enricher.dimension("dict_user_tags", keywords), "tag_id").select("city_id", "keyword").distinct())
+    found = T.keyword_places(pairs, job.log.dicts.cities, job.radius(), read_places(spark, data_dir))
+    as_of = seen.select(F.max("last.ts")).scalar()
+    return T.recommend_events(user_tags, keywords, found, T.upcoming_events(flatten_place_events(spark, data_dir), as_of), k)
+
+
 # Reference SQL (DuckDB) for the keyword and response-flattening steps.
 CITY_DATE_KEYWORDS_SELECT = """
 SELECT city_id, event_date,
@@ -158,3 +183,22 @@ SELECT place_id, fetched_at, e.id AS event_id, e.name AS event_name,
        e.attending_count AS attending_count
 FROM ev
 """
+
+# Every user's keywords and every event that they lead to, by brute force.
+USER_KEYWORDS_SELECT = """
+SELECT DISTINCT u.ipinyou_id, u.city_id, t.keyword FROM (
+  SELECT *, first_value(city) OVER (PARTITION BY ipinyou_id ORDER BY ts DESC, bid_id DESC) AS city_id FROM valid_events
+) u JOIN (SELECT id, unnest(keywords) AS keyword FROM latest_tags) t ON u.user_tags = t.id
+WHERE t.keyword = '*' OR (length(t.keyword) > 2 AND NOT regexp_matches(t.keyword, '[0-9]'))
+"""
+RECOMMEND_LOCAL_EVENTS_SQL = with_stages("""
+SELECT ipinyou_id, place_id, event_id, CAST(rank AS INTEGER) AS rank, event_name, start_time, attending_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY ipinyou_id ORDER BY coalesce(attending_count, 0) DESC, start_time, place_id,
+                               event_id) AS rank
+  FROM (SELECT DISTINCT u.ipinyou_id, e.place_id, e.event_id, e.event_name, e.start_time, e.attending_count
+        FROM user_keywords u JOIN keyword_places p USING (city_id, keyword) JOIN place_events e USING (place_id)
+        WHERE e.start_time > (SELECT max(ts) FROM valid_events))
+) WHERE rank <= 5
+""", [("user_keywords", USER_KEYWORDS_SELECT),
+      ("city_date_keywords", "SELECT city_id, list(DISTINCT keyword) AS keywords FROM user_keywords GROUP BY 1"),
+      ("keyword_places", KEYWORD_PLACES_SELECT), ("place_events", FLATTEN_PLACE_EVENTS_SQL)])

@@ -52,12 +52,14 @@ def oracle_queries() -> dict[str, str]:
         "flatten_place_events": attendance.FLATTEN_PLACE_EVENTS_SQL,
         "keyword_places": attendance.KEYWORD_PLACES_SQL,
         "keyword_attendance": attendance.KEYWORD_ATTENDANCE_SQL,
+        "recommend_local_events": attendance.RECOMMEND_LOCAL_EVENTS_SQL,
         "geo_grid_counts": reports.GEO_GRID_COUNTS_SQL,
         "user_timeline": tables.USER_TIMELINE_SQL,
         "campaign_performance": campaigns.CAMPAIGN_PERFORMANCE_SQL,
         "conversion_attribution": campaigns.CONVERSION_ATTRIBUTION_SQL,
         "erase_users": upkeep.ERASE_USERS_SQL,
         "source_raw_stream": streams.SOURCE_RAW_STREAM_SQL,
+        "budget_alerts": streams.BUDGET_ALERTS_SQL,
         "windowed_price_stream": streams.WINDOWED_PRICE_STREAM_SQL,
         "sliding_log_type_counts": streams.SLIDING_LOG_TYPE_COUNTS_SQL,
         "session_lifecycle": streams.SESSION_LIFECYCLE_SQL,

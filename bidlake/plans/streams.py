@@ -26,10 +26,12 @@ from ..sources.stream import read_bid_stream, replay_to_landing
 from ..sources.tables import read_if_stored
 from ..streaming import sessions as SS
 from ..streaming import windows as W
+from ..streaming.budgets import BudgetAlerts
 from ..streaming.ingest import IngestJob
+from ..streaming.live_sessions import LiveSessions
 from ..streaming.runner import run_available
-from .pipeline import with_stages
-from .tables import SESSION_KEY, sessions_table
+from .pipeline import BidLog, with_stages
+from .tables import SESSION_KEY, SESSION_RECORDS, read_sessions, sessions_table, write_sessions
 
 # Batch of the session table written by the stream (whole-log rewrites own -1).
 STREAM_SESSIONS_BATCH = 0
@@ -78,6 +80,12 @@ class StreamRun:
         run_available(writer, self.path(f"_checkpoint/{name}"))
         return self.spark.read.parquet(self.path(name))
 
+    def each_batch(self, name: str, process) -> None:
+        """Hand every micro-batch of staged raw records to ``process(rows, batch_id)``."""
+        self.stage()
+        stream = read_bid_stream(self.spark, self.path("landing")).repartition(self.spark.sparkContext.defaultParallelism)
+        run_available(stream.writeStream.foreachBatch(process), self.path(f"_checkpoint/{name}"))
+
     def accepted_events(self) -> DataFrame:
         return self.ingest_job.validated().where(~F.col("late"))
 
@@ -147,6 +155,30 @@ def bid_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     return job.event_table()
 
 
+def session_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store each session with its counters as it closes, then replay the whole log into the same table.
+
+    Returns the rows that the table holds afterwards.
+    """
+    run = StreamRun(spark, data_dir, root)
+    table = sessions_table(spark, run.path("sessions"))
+    live = LiveSessions(table, run.path("session_state"))
+
+    def process(raw: DataFrame, batch_id: int) -> None:
+        live.process(BidLog(spark, data_dir, raw=raw).session_events(SESSION_RECORDS), batch_id)
+
+    run.each_batch("sessions", process)
+    return read_sessions(write_sessions(BidLog(spark, data_dir), table.root))
+
+
+def budget_alerts(spark: SparkSession, data_dir: str, budget: int = 500, root: str | None = None) -> DataFrame:
+    """One alert per advertiser and UTC day whose spend passes the daily budget."""
+    run = StreamRun(spark, data_dir, root)
+    job = BudgetAlerts(spark, run.path("budgets"), budget)
+    run.each_batch("budgets", job.process)
+    return job.alerts()
+
+
 # Reference SQL (DuckDB) for the final results of the streams: valid events
 # minus those more than 48 hours behind the latest time seen before them.
 ACCEPTED_EVENTS_SELECT = """
@@ -159,6 +191,16 @@ SELECT * FROM (
 SOURCE_RAW_STREAM_SQL = """
 SELECT "partition", "offset", timezone('UTC', arrival_ts) AS arrival_ts, value FROM bid_log_raw
 """
+BUDGET_ALERTS_SQL = with_stages("""
+SELECT advertiser_id, event_date, arrival_ts AS alert_ts, ipinyou_id, ts, bid_id, spend FROM (
+  SELECT *, CAST(ts AS DATE) AS event_date,
+         CAST(sum(paying_price) OVER (PARTITION BY advertiser_id, CAST(ts AS DATE) ORDER BY arrival_ts, "partition", "offset"
+                                      ROWS UNBOUNDED PRECEDING) AS DECIMAL(28, 4)) AS spend
+  FROM (SELECT * FROM valid_events
+        QUALIFY row_number() OVER (PARTITION BY ipinyou_id, ts, bid_id ORDER BY arrival_ts, "partition", "offset") = 1)
+) WHERE spend > 500
+QUALIFY row_number() OVER (PARTITION BY advertiser_id, event_date ORDER BY arrival_ts, "partition", "offset") = 1
+""")
 WINDOWED_PRICE_STREAM_SQL = with_stages("""
 SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS window_end, count(*) AS events,
@@ -184,4 +226,4 @@ FROM (
 
 
 __all__ = ["StreamRun", "source_raw_stream", "session_lifecycle", "windowed_price_stream",
-           "sliding_log_type_counts", "bid_stream_ingest"]
+           "sliding_log_type_counts", "bid_stream_ingest", "session_table", "budget_alerts"]

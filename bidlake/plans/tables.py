@@ -95,11 +95,31 @@ def sink_daily_documents(spark: SparkSession, data_dir: str, root: str | None =
 SESSION_RECORDS = ["ext_state", "ext_city", "ext_log_type", "ext_ad_exchange", "ext_user_tags", "ext_user_agent"]
 
 
-def sessions_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, SESSION_KEY, ["ts_end"], cluster_by=SESSION_KEY)
+class SessionTable(KeyedTable):
+    """Stored sessions, of which a whole-log rewrite replaces all earlier batches.
+
+    Late events can move a session's start, so its new row need not have the old
+    row's key.  Each rewrite notes the last live batch stored before it, and
+    readers skip the batches up to there.
+    """
+
+    def stored(self) -> DataFrame:
+        rows = super().stored()
+        note = read_if_stored(self.spark, f"{self.root}/_rewrites/last")
+        if note is None:
+            return rows
+        return rows.where((F.col("batch_id") == WHOLE_LOG_BATCH) | (F.col("batch_id") > note.select("batch_id").scalar()))
+
+    def note_rewrite(self) -> None:
+        (super().stored().agg(F.max(F.col("batch_id").cast("int")).alias("batch_id")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/_rewrites/last"))
+
+
+def sessions_table(spark: SparkSession, root: str) -> SessionTable:
+    return SessionTable(spark, root, SESSION_KEY, ["ts_end"], cluster_by=SESSION_KEY)
 
 
-def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
+def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> SessionTable:
     """Rewrite the keyed session table with every session of the log.
 
     The three session aggregates (bounds and first event, keyword counters,
@@ -109,6 +129,8 @@ def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> K
     table = sessions_table(log.spark, root)
     events = staged(log.spark, log.session_ids(SESSION_RECORDS), "session-events")
     table.write_batch(S.session_records(log.with_records(events, SESSION_RECORDS)), batch_id)
+    if batch_id == WHOLE_LOG_BATCH:
+        table.note_rewrite()
     return table
 
 

@@ -10,7 +10,7 @@ from tests.compare import assert_same, duckdb_for
 
 MODULES = [ingest, reports, activity, sessions, attendance, tables, streams, campaigns, upkeep]
 # replayed streams take a while; they are checked on the smallest folder
-STREAMS = {"source_raw_stream", "windowed_price_stream", "sliding_log_type_counts", "session_lifecycle"}
+STREAMS = {"source_raw_stream", "windowed_price_stream", "sliding_log_type_counts", "session_lifecycle", "budget_alerts"}
 
 
 def job(name):
