@@ -45,7 +45,7 @@ class Attendance:
         return T.keyword_attendance(found, T.place_attendance(read_event_pages(self.spark, self.data_dir)))
 
     def city_date_attendance(self) -> DataFrame:
-        dk = self.day_keywords()
+        dk = staged(self.spark, self.day_keywords(), "day-keywords")
         return T.city_date_attendance(dk, self.keyword_attendance(dk))
 
 

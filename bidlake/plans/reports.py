@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports as R
+from ..sources.tables import staged
 from .pipeline import BidLog, with_stages
 
 PRICES = ["paying_price", "bidding_price"]
@@ -119,13 +120,13 @@ DASHBOARD_PANELS = {
 def refresh_panels(docs: DataFrame) -> DataFrame:
     """Every dashboard panel over ``docs``, as ``(panel, row)`` with the row as JSON.
 
-    ``docs`` is read once into executor memory (it is the selected time
-    range, not the whole table) and shared by the ten panel aggregates.
+    ``docs``, the documents of the selected time range, are computed and stored
+    once, and the ten panels read the columns they need.
     """
-    cached = docs.persist()
+    selected = staged(docs.sparkSession, docs, "dashboard-documents")
     out = None
     for name, panel in DASHBOARD_PANELS.items():
-        rows = panel(cached)
+        rows = panel(selected)
         part = rows.select(F.lit(name).alias("panel"), F.to_json(F.struct(*rows.columns)).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out

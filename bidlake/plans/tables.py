@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import sessions as S
 from ..operators.documents import event_date, search_documents
+from ..operators.keyed import latest_per_key
 from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
@@ -182,16 +183,17 @@ def user_timeline(spark: SparkSession, data_dir: str, user: str | None = None,
     and time predicates are on the table key, so they are applied before
     the latest-row selection and reach the scan.
     """
-    log = BidLog(spark, data_dir)
+    events = (BidLog(spark, data_dir).valid(extra=ARRIVAL)
+              .select(*EVENT_KEY, *POSITION_ORDER, "stream_id", "paying_price"))
     if user is None:
-        busiest = (log.valid().groupBy("ipinyou_id").agg(F.count("*").alias("n"))
+        events = staged(spark, events, "timeline-events")      # read twice, parsed once
+        busiest = (events.groupBy("ipinyou_id").agg(F.count("*").alias("n"))
                    .orderBy(F.col("n").desc(), F.col("ipinyou_id")).limit(1).select("ipinyou_id"))
         u = busiest.scalar()
     else:
         u = F.lit(user)
     lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
-    rows = (log.event_table().where((F.col("ipinyou_id") == u) & F.col("ts").between(lo, hi))
-            .select("ts", "bid_id", "stream_id", "paying_price"))
+    rows = latest_per_key(events.where((F.col("ipinyou_id") == u) & F.col("ts").between(lo, hi)), EVENT_KEY, POSITION_ORDER)
     return number_rows(rows, ["ts", "bid_id"], "ts").select("ts", "bid_id", "stream_id", "paying_price", "seq")
 
 

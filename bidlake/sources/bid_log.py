@@ -16,16 +16,19 @@ RAW_COLUMNS = ["partition", "offset", "arrival_ts", "key", "value"]
 RAW_SCHEMA = "offset bigint, partition int, arrival_ts timestamp, key string, value string"
 
 
+SMALL_SCAN_SPLITS = 64
+
+
 def read_bid_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw bid log of a data folder, every stored row.
 
-    Parsing is CPU-heavy (a split and a dozen pattern checks per line), so a
-    scan that yields fewer splits than the cluster has cores (a single large
-    row group, say) is spread round-robin first.  A many-file table at scale
-    already has enough splits and is read as is.
+    Parsing is CPU-heavy (a split and a dozen pattern checks per line), so the
+    few splits of a small log are dealt over more tasks first.  A log of
+    ``SMALL_SCAN_SPLITS`` splits or more is never shuffled, however many cores
+    the cluster has; store it in smaller row groups to use them all.
     """
     raw = spark.read.parquet(table_path(data_dir, "bid_log_raw")).select(*RAW_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
+    cores = min(spark.sparkContext.defaultParallelism, SMALL_SCAN_SPLITS)
     if raw.rdd.getNumPartitions() < cores:
         raw = raw.repartition(cores)
     return raw
