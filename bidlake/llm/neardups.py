@@ -1,9 +1,9 @@
 """Near-duplicate documents by one-permutation MinHash.
 
 One hash of every shingle fills all bins of a signature; empty bins borrow from
-others by optimal densification.  Bands of bins name buckets.  A bucket gives a
-star of candidate pairs, not all pairs, and candidates are confirmed on whole
-shingle sets.
+others by optimal densification.  Bands of bins name buckets.  A bucket gives
+stars of candidate pairs first; what they leave apart is compared by an exact join
+on rare shingles.  Candidates are confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from bidlake.session import table_path
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 HUBS = 1
-QUIET_TURNS = 2
+#: Turns of stars before the exact join; more turns leave it fewer pairs but change no result.
+STAR_TURNS = 2
+#: Counters of shingles for the order by rareness; shingles that share one only look more frequent.
+COUNTERS = 1 << 22
 EMPTY = U(1 << 32)
 #: Where an empty bin looks for a value, try after try; the same for all documents.
 PROBES = np.random.default_rng(11).integers(0, BINS, size=(16 * BINS, BINS), dtype=np.int16)
@@ -124,6 +127,73 @@ def confirm_pairs(pairs: DataFrame, width: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(confirm, "a long, b long")
 
 
+def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """In how many texts of (doc, text) the shingles of each counter are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, part in slices(texts_of(batch["text"])):
+                total += np.bincount((shingle_sets(part, width)[0] % U(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        for at in range(0, len(used), 1 << 16):
+            some = used[at:at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
+
+    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int32)
+    counts[found["counter"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
+    return counts
+
+
+def rare_shingle_pairs(spark: SparkSession, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs (a, b), a < b, of (doc, root, text) with different roots that can be similar enough.
+
+    With the shingles of all sets in one order, rare ones first, two similar sets
+    share a shingle among the first few of both.  The first one they share also
+    bounds how much they can share in all.
+    """
+    counts = shingle_counts(texts, width)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, part in slices(texts_of(batch["text"])):
+                hashes, first = shingle_sets(part, width)
+                size = np.diff(first)
+                owner = np.repeat(np.arange(len(part)), size)
+                count = counts[(hashes % U(COUNTERS)).astype(np.int64)]
+                order = np.lexsort((hashes, count, owner))
+                place = np.arange(len(hashes)) - first[owner]
+                # no other set has a shingle that was counted once
+                keep = (place <= (size + (-percent * size) // 100)[owner]) & (count[order] > 1)
+                owner = owner[keep]
+                rows = pa.array(at + owner)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(hashes[order][keep].view(np.int64)), pa.array(place[keep], pa.int64()),
+                    pa.array(size[owner], pa.int64()), batch["doc"].take(rows), batch["root"].take(rows),
+                ], ["shingle", "place", "size", "doc", "root"])
+
+    rare = written(spark, texts.select("doc", "root", "text").mapInArrow(
+        rarest, "shingle long, place long, size long, doc long, root long"), "rare")
+    most = F.least(F.col("one.size") - F.col("one.place"), F.col("two.size") - F.col("two.place"))
+    return (rare.alias("one").join(rare.alias("two"), (F.col("one.shingle") == F.col("two.shingle"))
+                                   & (F.col("one.doc") < F.col("two.doc")) & (F.col("one.root") != F.col("two.root"))
+                                   & (100 * most >= percent * (F.col("one.size") + F.col("two.size") - most)))
+            .select(F.col("one.doc").alias("a"), F.col("two.doc").alias("b")).distinct())
+
+
+def open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with root, of the buckets that hold several components; `least` is the bucket's least root.
+
+    The first star has already compared the members of a bucket of two.
+    """
+    members = (members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+               .withColumn("root", F.coalesce("root", "doc")))
+    several = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"),
+                                            F.count("*").alias("n")).filter("least != most and n > 2")
+    return members.join(several, "bucket")
+
+
 def star_pairs(members: DataFrame, roots: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """Candidate pairs (a, b), a < b: a star in every bucket of (bucket, doc, size).
 
@@ -137,11 +207,7 @@ def star_pairs(members: DataFrame, roots: DataFrame | None, turn: int, percent:
         hubs = members.groupBy("bucket").agg(F.min(F.struct("doc", "size")).alias("_hub"))
         apart = F.col("doc") != F.col("_hub.doc")
     else:
-        members = (members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-                   .withColumn("root", F.coalesce("root", "doc")))
-        least = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"),
-                                              F.count("*").alias("n")).filter("least != most and n > 2")
-        members = members.join(least, "bucket")
+        members = open_members(members, roots)
         picks = [F.min(F.struct(F.xxhash64("doc", "bucket", F.lit(turn), F.lit(k)).alias("draw"), "doc", "size", "root"))
                  for k in range(HUBS)]
         hubs = (members.filter("root != least").groupBy("bucket").agg(F.array(*picks).alias("_hubs"))
@@ -162,8 +228,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     kept (doc_id is component_id), one row per row of `docs`.
 
     Equal sets form one class first, so copies cost one row each.  The classes
-    meet in band buckets; turns of star pairs go on until they link nothing
-    new.  Documents without words are linked with nothing.  Rows that share a
+    meet in band buckets, where a few turns of star pairs link most of them.
+    Buckets that then still hold several components are settled by
+    comparing all their classes that can be similar.  Documents without words are linked with nothing.  Rows that share a
     doc_id share its component; a null doc_id has a null component and is kept.
     Columns other than doc_id and text are ignored; no rows give no rows.
     """
@@ -181,21 +248,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
-    roots, links, tested, turn, quiet = None, None, None, 0, 0
-    while True:
-        pairs = star_pairs(members, roots, turn, percent)
+    roots, links, tested = None, None, None
+    for turn in range(STAR_TURNS + 1):
+        if turn < STAR_TURNS:
+            pairs = star_pairs(members, roots, turn, percent)
+        else:
+            apart = open_members(members, roots).select("doc", "root").distinct()
+            apart = written(spark, texts.withColumnRenamed("doc_id", "doc").join(apart, "doc"), "apart")
+            pairs = rare_shingle_pairs(spark, apart, width, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = written(spark, pairs, "pairs")
         new = written(spark, confirm_pairs(pairs.join(left, "a").join(right, "b"), width, percent), "confirmed")
-        turn, tested = turn + 1, pairs if tested is None else tested.unionByName(pairs)
-        if links is not None and new.isEmpty():
-            quiet += 1
-            if quiet == QUIET_TURNS or pairs.isEmpty():
-                break
-            continue
-        links, quiet = new if links is None else links.unionByName(new), 0
-        roots = connected_components(spark, links)
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        if links is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            roots = connected_components(spark, links)
 
     classes = (classes.select("set_key", "doc").join(roots.withColumnRenamed("node", "doc"), "doc", "left")
                .select("set_key", F.coalesce("root", "doc").alias("component_id")))

@@ -1,8 +1,10 @@
 """Deduplication jobs against brute force."""
 
 import hashlib
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,48 @@ def test_near_duplicates_equal_all_pairs(spark, documents, texts, width):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (root[i] == i) for i, r in found.items())
 
 
+@pytest.fixture(scope="module")
+def family():
+    """Made-up copies of one text, each with other words changed, so that many pairs are just similar enough."""
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    out = []
+    for i in range(1500):
+        words = list(base)
+        for k in draw.sample(range(200), draw.randint(3, 7)):
+            words[k] = f"edit{i}"
+        out.append(" ".join(words))
+    return out
+
+
+def all_similar_pairs(texts):
+    sets = [shingles(t, 5) for t in texts]
+    number = {s: i for i, s in enumerate(set().union(*sets))}
+    has = np.zeros((len(sets), len(number)), np.float32)
+    for row, one in zip(has, sets):
+        row[[number[s] for s in one]] = 1
+    has = has[:, has.sum(axis=0) > 1]
+    shared, size = has @ has.T, np.array([len(s) for s in sets])
+    alike = (100 * shared >= 80 * (size[:, None] + size - shared)) & (shared > 0)
+    return {(int(a), int(b)) for a, b in np.argwhere(alike) if a < b}
+
+
+def test_no_link_is_lost_in_a_large_family(spark, family):
+    root = list(range(len(family)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, b in all_similar_pairs(family):
+        a, b = sorted((top(a), top(b)))
+        root[b] = a
+    docs = spark.createDataFrame(list(enumerate(family)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark, docs).collect()}
+    assert found == {i: top(i) for i in range(len(family))}
+
+
 def test_repeated_passages_equal_brute_force(spark, documents, texts):
     words = [re.findall(WORD, t or "") for t in texts]
     gone = covered(words, 13)
