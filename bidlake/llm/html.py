@@ -136,20 +136,30 @@ def parse_page(html: str) -> Page:
 
 
 def best_container(page: Page) -> tuple[str, float]:
-    """Path and score of the container with most running text close to it.
+    """Path of the article around the most running text, and that text's score.
 
     A block counts fully for the container it stands in, half for the next one
-    outside and so on; linked text does not count.
+    outside and so on; linked text does not count.  The headline and lead often
+    stand outside the container that wins, so the path is that of the nearest
+    article or main around it, or else of the outermost container around it that
+    has running text of its own.
     """
     scores = [0.0] * len(page.paths)
+    own = [0] * len(page.paths)
     for around, text, linked in page.blocks:
         worth = max(len(text) - 2 * linked, 0)
         for step, number in enumerate(reversed(around)):
             scores[number] += worth / 2 ** step
+        if around:
+            own[around[-1]] += worth
     if not scores:
         return "", 0.0
     best = max(range(len(scores)), key=scores.__getitem__)
-    return page.paths[best], scores[best]
+    outwards = next((around[around.index(best)::-1] for around, _, _ in page.blocks if best in around), (best,))
+    whole = next((n for n in outwards if re.match(r"(article|main)\b", page.paths[n].rpartition(">")[2])), None)
+    if whole is None:
+        whole = next((n for n in reversed(outwards) if own[n]), best)
+    return page.paths[whole], scores[best]
 
 
 def text_at(page: Page, path: str) -> str:
@@ -173,7 +183,7 @@ def page_paths(pages: DataFrame) -> DataFrame:
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Main text of pages of (page_id, url, html): page_id, url, text, n_chars.
 
-    Each page names the container that holds most of its running text.  The
+    Each page names the article around most of its running text.  The
     pages of a host vote on the container's path of tags and classes, and the
     winner (more votes, then more text) is used on all of them.  A page that has
     no such container, or no text in it, uses its own best one.

@@ -139,6 +139,15 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
     assert found == {1: wanted, 2: wanted, 3: "", 4: "plain"}
 
 
+def test_headline_and_lead_outside_the_inner_container_are_kept(spark):
+    inner = "<h1>Headline</h1><p>The lead.</p><div class='body'><p>" + "Long text. " * 20 + "</p></div>"
+    pages = [f"<body><p>Slogan</p><article>{inner}</article></body>", f"<div class='page'><div class='post'>{inner}</div></div>",
+             f"<main><section>{inner}</section></main>"]
+    rows = [(i, f"http://h{i}/", page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {"Headline\nThe lead.\n" + ("Long text. " * 20).strip()} and len(found) == 3
+
+
 def test_pipeline_stages(spark, documents, tmp_path):
     items = spark.createDataFrame([(1, "nothing that any of the documents would ever hold in its text")], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
