@@ -88,6 +88,23 @@ def test_changed_benchmark_passages_are_found(spark, no_documents):
     assert find_leaks(no_documents, items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    items, docs, wanted = [], [], set()
+    for n in range(1, 14):
+        item = [f"n{n}w{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for before in range(2):
+            for k in range(-1, n):  # -1: an exact copy, else one word changed
+                part = [w if i != k else "other" for i, w in enumerate(item)]
+                if k < 0 or n >= 8:
+                    wanted.add((len(docs), n, n - (k >= 0)))
+                docs.append((len(docs), "before " * before + " ".join(part) + " after"))
+    docs += [(len(docs), ""), (len(docs) + 1, None)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([*items, (20, ""), (21, None)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.matched) for r in found.collect()} == wanted
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "example.com", "/en/a/b"), ("block", "net", "/es/"), ("allow", "net", "")]
