@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.llm.neardups import confirm_pairs, shingle_sets
+from bidlake.llm.neardups import confirm_pairs, rare_shingle_pairs, shingle_sets
+from bidlake.llm.storage import written
 from bidlake.llm.textarrays import U, Texts, slices, texts_of
 from bidlake.session import table_path
 
@@ -68,21 +69,32 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def similar_pairs(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Pairs (a, b), a < b, of documents whose five-word shingle sets overlap by `percent`.
+    """All pairs (a, b), a < b, of documents whose five-word shingle sets overlap by `percent`.
 
-    Fingerprints are cut into bands and joined on them; each band value links its
-    documents to the least of them, and whole sets confirm a link.  Groups of
-    copies so give a star of pairs, not all pairs.  Documents without words or
-    without an id are in no pair.
+    Fingerprints are cut into bands; documents that share a band with another one
+    are compared by their rare shingles, and whole sets confirm a pair.  Equal
+    texts are compared once, but each of their documents is in the pairs, so n
+    copies give n * (n - 1) / 2 pairs.  Documents without words or without an id
+    are in no pair.
     """
+    spark = docs.sparkSession
     bands = F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_BYTES - 1)),
                         lambda b: F.xxhash64(b, F.substring("fingerprint", b * 2 * BAND_BYTES + 1, F.lit(2 * BAND_BYTES))))
     members = (fingerprint_documents(docs).filter("fingerprint != '' and doc_id is not null")
                .select("doc_id", F.explode(bands).alias("band")))
-    pairs = (members.join(members.groupBy("band").agg(F.min("doc_id").alias("a")), "band")
-             .filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct())
-    texts = docs.select("doc_id", "text")
-    return confirm_pairs(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), WIDTH, percent)
+    members = written(spark, members, "bands")
+    shared = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least != most")
+    involved = members.join(shared, "band").select("doc_id").distinct()
+    texts = written(spark, docs.select("doc_id", "text").join(involved, "doc_id").groupBy("text")
+                    .agg(F.min("doc_id").alias("doc"), F.collect_set("doc_id").alias("copies")), "texts")
+    pairs = rare_shingle_pairs(spark, texts.select("doc", F.col("doc").alias("root"), "text"), WIDTH, percent)
+    left, right = (texts.select(F.col("doc").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    alike = confirm_pairs(pairs.join(left, "a").join(right, "b"), WIDTH, percent)
+    one, two = (texts.select(F.col("doc").alias(k), F.explode("copies").alias(f"copy_{k}")) for k in "ab")
+    between = alike.join(one, "a").join(two, "b").select("copy_a", "copy_b")
+    within = texts.select("copies", F.explode("copies").alias("copy_a")).select("copy_a", F.explode("copies").alias("copy_b"))
+    return (between.unionByName(within).filter("copy_a != copy_b")
+            .select(F.least("copy_a", "copy_b").alias("a"), F.greatest("copy_a", "copy_b").alias("b")).distinct())
 
 
 def with_followers(docs: DataFrame) -> DataFrame:

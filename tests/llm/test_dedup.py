@@ -144,6 +144,12 @@ def test_edited_fingerprints(documents, texts):
         assert abs(r.near_edited - true) < 0.2
 
 
+def test_similar_pairs_equal_all_pairs(spark, family):
+    texts = [*family, family[5], family[5]]
+    found = similar_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.a, r.b) for r in found) == sorted(all_similar_pairs(texts))
+
+
 def test_similar_pairs_are_confirmed(documents, texts):
     pairs = {(r.a, r.b) for r in similar_pairs(documents).collect()}
     assert {(3, 60), (3, 61)} <= pairs
