@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from bidlake.llm.storage import written
 
-PATH = "array<struct<before:string,after:string>>"
-
-
 def digest(text: Column) -> Column:
     """Lower-case hex SHA-256 of a string's UTF-8 bytes."""
     return F.sha2(text.cast("binary"), 256)
@@ -35,8 +32,9 @@ def record_digest(*fields: str | Column) -> Column:
 
 
 def folded(leaf: Column, path: Column) -> Column:
-    """The root that follows from a leaf and the siblings on its path."""
-    return F.aggregate(path, leaf, lambda below, step: digest(F.concat(step.before, below, step.after)))
+    """The root that follows from a leaf and its path (see `with_proofs`)."""
+    steps = F.filter(F.split(path, ","), lambda step: step != "")
+    return F.aggregate(steps, leaf, lambda below, step: digest(F.replace(step, F.lit("*"), below)))
 
 
 def placed(spark: SparkSession, leaves: DataFrame, order: list[str]) -> DataFrame:
@@ -61,7 +59,7 @@ def placed(spark: SparkSession, leaves: DataFrame, order: list[str]) -> DataFram
 def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     """Nodes with the digests `before` and `after` them in their run of `arity` slots."""
     place = F.col("_slot") % arity
-    others = nodes.select(F.col("_tree").alias("_t"), F.col("_slot").alias("_s"), F.col("digest").alias("_d"))
+    others = nodes.select(F.col("_tree").alias("_t"), F.col("_slot").alias("_s"), F.col("_digest").alias("_d"))
     found = []
     for step in range(1, arity):
         sibling = F.col("_slot").bitwiseXOR(F.lit(1)) if arity == 2 else F.col("_slot") - place + (place + step) % arity
@@ -70,42 +68,52 @@ def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
                  .drop("_t", "_s"))
         found.append(name)
     # the sibling `step` slots on stands after the node unless the count went round to the first slot
-    after = F.concat(*(F.when(place + step < arity, F.coalesce(name, F.lit(""))).otherwise("")
-                       for step, name in enumerate(found, 1)))
-    before = F.concat(*(F.when(place + step >= arity, F.coalesce(name, F.lit(""))).otherwise("")
-                        for step, name in enumerate(found, 1)))
-    return nodes.withColumn("before", before).withColumn("after", after).drop(*found)
+    wraps = [place + step >= arity for step in range(1, arity)]
+    before = [F.when(w, F.coalesce(name, F.lit(""))).otherwise("") for w, name in zip(wraps, found)]
+    after = [F.when(~w, F.coalesce(name, F.lit(""))).otherwise("") for w, name in zip(wraps, found)]
+    return nodes.withColumn("_step", F.concat(*before, F.lit("*"), *after)).drop(*found)
 
 
-def grown(spark: SparkSession, leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
-    """The top digest of each tree, and for each leaf the siblings on its way there.
+def grown(spark: SparkSession, leaves: DataFrame, arity: int) -> list[DataFrame]:
+    """The levels of all trees from the leaves up, each node with `_step`: its siblings, and `*` for itself.
 
-    `leaves` has _tree, _slot, _nodes and digest.  Returns (_tree, digest) and
-    (_tree, _slot, path).
+    `leaves` has _tree, _slot, _nodes and _digest; its other columns stay in the first level.
     """
     nodes, levels = leaves, []
-    largest = leaves.agg(F.max("_nodes")).first()[0] or 0
-    while largest > 0:
-        level = written(spark, with_siblings(nodes, arity), "tree-level")
-        levels.append(level)
-        nodes = (level.filter((F.col("_nodes") > 1) & (F.col("_slot") % arity == 0))
+    largest = leaves.agg(F.max("_nodes")).first()[0] or 1
+    while largest:
+        levels.append(written(spark, with_siblings(nodes, arity), "tree-level"))
+        nodes = (levels[-1].filter((F.col("_nodes") > 1) & (F.col("_slot") % arity == 0))
                  .select("_tree", F.floor(F.col("_slot") / arity).alias("_slot"), F.ceil(F.col("_nodes") / arity).alias("_nodes"),
-                         digest(F.concat("digest", "after")).alias("digest")))
+                         digest(F.replace("_step", F.lit("*"), "_digest")).alias("_digest")))
         largest = -(-largest // arity) if largest > 1 else 0
-    none = F.array().cast(PATH)
-    if not levels:
-        return leaves.select("_tree", "digest"), leaves.select("_tree", "_slot", none.alias("path"))
-    tops = reduce(DataFrame.unionByName, [level.filter("_nodes = 1").select("_tree", "digest") for level in levels])
-    paths = None
-    for level in reversed(levels):
-        here = level.filter("_nodes = 1").select("_tree", "_slot", none.alias("path"))
-        if paths is not None:
-            above = paths.select("_tree", F.col("_slot").alias("_parent"), F.col("path").alias("_rest"))
+    return levels
+
+
+def tops(levels: list[DataFrame]) -> DataFrame:
+    """The last node of each tree: _tree, _digest."""
+    return reduce(DataFrame.unionByName, [level.filter("_nodes = 1").select("_tree", "_digest") for level in levels])
+
+
+def with_paths(levels: list[DataFrame], ends: DataFrame, arity: int) -> DataFrame:
+    """The first level with `path`, and with what `ends` (_tree, path, ...) says of each tree.
+
+    Every node hands its own path down to the nodes below it, so each leaf is joined
+    once, with its parent.
+    """
+    given = [c for c in ends.columns if c != "_tree"]
+    nodes = None
+    for i, level in enumerate(reversed(levels)):
+        kept = level.columns if i == len(levels) - 1 else ["_tree", "_slot"]
+        here = level.filter("_nodes = 1").join(ends, "_tree").select(*kept, *given)
+        if nodes is not None:
+            above = nodes.withColumnsRenamed({"_slot": "_parent", "path": "_rest"})
             below = level.filter("_nodes > 1").withColumn("_parent", F.floor(F.col("_slot") / arity))
-            here = here.unionByName(below.join(above, ["_tree", "_parent"]).select(
-                "_tree", "_slot", F.concat(F.array(F.struct("before", "after")), "_rest").alias("path")))
-        paths = here
-    return tops, paths
+            here = here.unionByName(below.join(above, ["_tree", "_parent"])
+                                    .withColumn("path", F.concat_ws(",", "_step", F.when(F.col("_rest") != "", F.col("_rest"))))
+                                    .select(*kept, *given))
+        nodes = here
+    return nodes
 
 
 def with_proofs(spark: SparkSession, leaves: DataFrame, group: str, order: str, arity: int = 2) -> DataFrame:
@@ -116,25 +124,22 @@ def with_proofs(spark: SparkSession, leaves: DataFrame, group: str, order: str,
     ones by `leaf`.  Every `arity` nodes in a row become the digest of their digests
     joined together, a last run of fewer too, until one node is left: the group's
     subroot.  Subroots in the order of their groups, null first, give the root in the
-    same way.  Adds `subroot`, `root` and `path`, the digests before and after the
-    leaf's own branch at every level up to the root: `folded(leaf, path)` is the root.
+    same way.  Adds `subroot`, `root` and `path`, which has for every level up to the root
+    the digests of one run, with `*` for the leaf's own branch: `folded(leaf, path)` is the root.
     Null keys are values like others, repeated rows are leaves of their own, and no
     leaves give no rows.  Columns of the three added names are replaced.
     """
     leaves = leaves.drop("subroot", "root", "path")
     tree = F.coalesce(F.concat(F.lit("g"), F.col(group).cast("string")), F.lit(""))
-    rows = written(spark, placed(spark, leaves.withColumn("_tree", tree), [order, "leaf"]), "placed-leaves")
-    tops, paths = grown(spark, rows.select("_tree", "_slot", "_nodes", F.col("leaf").alias("digest")), arity)
-    tops = written(spark, tops, "subroots")
-    groups = placed(spark, tops.select(F.lit("").alias("_tree"), F.col("_tree").alias("_group"), "digest"), ["_group"])
-    groups = written(spark, groups, "placed-subroots")
-    root, upper = grown(spark, groups.drop("_group"), arity)
-    tops = (groups.join(upper, ["_tree", "_slot"]).join(root.select("_tree", F.col("digest").alias("root")), "_tree")
-            .select(F.col("_group").alias("_tree"), F.col("digest").alias("subroot"), "root", F.col("path").alias("_upper")))
-    return (rows.join(paths, ["_tree", "_slot"]).join(tops, "_tree")
-            .withColumn("path", F.concat("path", "_upper")).drop("_tree", "_slot", "_nodes", "_upper", "_rows"))
+    rows = placed(spark, leaves.withColumn("_tree", tree), [order, "leaf"]).withColumn("_digest", F.col("leaf"))
+    levels = grown(spark, written(spark, rows, "placed-leaves"), arity)
+    groups = placed(spark, tops(levels).select(F.lit("").alias("_tree"), F.col("_tree").alias("_group"), "_digest"), ["_group"])
+    above = grown(spark, written(spark, groups, "placed-subroots"), arity)
+    root = tops(above).select(F.col("_digest").alias("root"), "_tree", F.lit("").alias("path"))
+    ends = with_paths(above, root, arity).select(F.col("_group").alias("_tree"), F.col("_digest").alias("subroot"), "root", "path")
+    return with_paths(levels, written(spark, ends, "subroots"), arity).select(*leaves.columns, "subroot", "root", "path")
 
 
 def proof_digest(path: Column) -> Column:
     """Digest of all siblings on a path, from the leaf's level to the root."""
-    return digest(F.array_join(F.transform(path, lambda step: F.concat(step.before, step.after)), ""))
+    return digest(F.translate(path, "*,", ""))

@@ -57,5 +57,5 @@ def test_trees_equal_those_built_step_by_step(spark, arity):
 def test_one_leaf_is_its_own_root_and_none_give_none(spark):
     one = spark.createDataFrame([(1, "en", H("x"))], "doc_id long, lang string, leaf string")
     row = with_proofs(spark, one, "lang", "doc_id").first()
-    assert (row.leaf, row.subroot, row.root, row.path) == (H("x"), H("x"), H("x"), [])
+    assert (row.leaf, row.subroot, row.root, row.path) == (H("x"), H("x"), H("x"), "")
     assert with_proofs(spark, one.limit(0), "lang", "doc_id").count() == 0
