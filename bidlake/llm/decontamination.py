@@ -107,9 +107,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched")))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold no passage of the benchmark; all columns stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = SPAN) -> DataFrame:
+    """Documents that hold no passage of the benchmark; all columns stay.
+
+    Items of fewer than `least_words` words remove nothing: a short answer such as
+    a name stands in many clean documents.  Rows that share a doc_id go together;
+    rows without one stay.
+    """
+    passages = benchmark.filter(F.size(text_words("text")) >= least_words)
+    return docs.join(find_leaks(docs, passages).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

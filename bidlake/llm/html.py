@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -17,7 +18,8 @@ from bidlake.session import table_path
 
 BROADCAST_HOSTS = 200_000
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+STOP = re.compile(r"[>\"']")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -32,77 +34,163 @@ BLOCKS = CONTAINERS | frozenset(
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}} | {t: {"p"} for t in BLOCKS - {
             "p", "li", "dt", "dd", "tr", "td", "th", "html", "body"}}
-#: Words in class, id or role that mark what is not the article.
+#: Words in class, id or role that hint at what is not the article.
 ASIDE = frozenset(
     "ad ads advert advertisement advertising adsense sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar side footer masthead topbar cookie cookies consent gdpr notice notices alert popup "
-    "modal overlay newsletter subscribe signup share sharing social related recommended comment comments disqus reply "
-    "replies respond widget login search pagination pager toolbar complementary contentinfo".split())
+    "modal overlay newsletter subscribe signup share sharing social related recommended widget login search pagination "
+    "pager toolbar complementary contentinfo".split())
+REMARKS = frozenset("comment comments disqus reply replies respond".split())
+#: A name that begins so tells how something looks or what it is about, as in with-sidebar.
+ABOUT = frozenset("with without has no is category tag topic format layout page".split())
 
 
 @dataclass
 class Element:
     tag: str
-    path: str
     skip: bool
-    number: int
+    container: int
+    hint: int
+
+
+@dataclass
+class Hint:
+    """An element that may not belong to the article, and what its inside says about that."""
+    kind: str
+    outer: int
+    container: int
+    worth: int = 0
+    headed: bool = False
+    menu: bool = False
+    article: bool = False
+    drop: bool = True
 
 
 @dataclass
 class Page:
-    """Text blocks in page order, each with the numbers of the containers around it."""
-    paths: list[str] = field(default_factory=list)
-    blocks: list[tuple[tuple[int, ...], str, int]] = field(default_factory=list)
+    """Containers, by the number of the one around them, and text blocks in page order."""
+    outer: list[int] = field(default_factory=list)
+    names: list[str] = field(default_factory=list)
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
+    def path(self, number: int) -> str:
+        names = []
+        while number >= 0:
+            names.append(self.names[number])
+            number = self.outer[number]
+        return ">".join(reversed(names))
 
-def is_aside(tag: str, attributes: str, inside: str) -> bool:
-    if tag in SKIPPED or tag == "header" and not re.search(r"article|main", inside):
-        return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(word in ASIDE for value in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
+
+def hint_kind(tag: str, attributes: str) -> str:
+    """What an element's names hint at: `aside`, `remarks` of readers, the `header` of a page or article, or nothing."""
+    if tag in ("html", "body", "article", "main"):
+        return ""
+    names = [re.split(r"[^a-z]+", name) for value in NAMED.findall(attributes) for name in value.strip("\"'").lower().split()]
+    words = {word for name in names if name[0] not in ABOUT for word in name}
+    return "remarks" if words & REMARKS else "aside" if words & ASIDE else "header" if tag == "header" else ""
 
 
 def general_name(tag: str, attributes: str) -> str:
     """Tag and classes without digits, so that numbered classes of one template agree."""
     found = CLASS.search(attributes) if attributes else None
     names = sorted({re.sub(r"\d+", "", c) for c in found[1].strip("\"'").split()} - {""}) if found else []
-    return ".".join([tag, *names])
+    # a path joins names by >
+    return ".".join([tag, *names]).replace(">", "")
+
+
+def tag_end(html: str, at: int) -> int:
+    """Where the tag that is open at `at` ends; a > in quotes does not end it.  -1 if nothing does."""
+    while stop := STOP.search(html, at):
+        if stop[0] == ">":
+            return stop.start()
+        at = html.find(stop[0], stop.end()) + 1
+        if not at:
+            break
+    return -1
+
+
+def judge_hints(hints: list[Hint], busy: set[int], articles: int) -> None:
+    """Decide which hints hold, from the inside out.
+
+    An element with most of the page's running text is the article whatever it is
+    called, unless another element is marked as the article.  What readers wrote
+    goes, however long.  A header stays if it has a headline of its own and stands
+    with neither menus nor footers.
+    """
+    total = sum(h.worth for h in hints if h.kind != "remarks")
+    for h in reversed(hints[1:]):
+        if h.kind == "header":
+            h.drop = not h.headed or h.menu or h.container in busy
+        elif h.kind == "aside":
+            h.drop = 2 * h.worth < total or not (h.article or articles == 0)
+        outer = hints[h.outer]
+        outer.menu |= h.menu
+        if not h.drop:
+            outer.worth += h.worth
+            outer.headed |= h.headed
+            outer.article |= h.article
 
 
 def parse_page(html: str) -> Page:
-    """Cut a page into text blocks; menus, adverts, forms, comments and the like are left out."""
+    """Cut a page into text blocks; menus, adverts, forms, comments and the like are left out.
+
+    Takes time in proportion to the page's length, however deep its elements are nested.
+    """
     page = Page()
-    stack = [Element("", "", False, -1)]
+    stack = [Element("", False, -1, 0)]
+    opened: Counter[str] = Counter()
+    hints = [Hint("", 0, -1, drop=False)]
+    blocks: list[tuple[int, str, int, int]] = []
+    busy = {-1}
     words: list[str] = []
-    linked = 0
+    linked = articles = 0
+    quotes = True
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(words)).split())
         if text:
-            page.blocks.append((tuple(e.number for e in stack if e.number >= 0), text, linked))
+            top = stack[-1]
+            worth = max(len(text) - 2 * linked, 0)
+            blocks.append((top.container, text, linked, top.hint))
+            hints[top.hint].worth += worth
+            hints[top.hint].headed |= worth > 0 and bool(opened["h1"] or opened["h2"] or opened["h3"])
         words.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     at, end = 0, len(html)
     while at < end:
         tag = TAG.search(html, at)
         stop = tag.start() if tag else end
         if stop > at and not stack[-1].skip:
             words.append(html[at:stop])
-            linked += (stop - at) * any(e.tag == "a" for e in stack)
+            linked += (stop - at) * (opened["a"] > 0)
         if not tag:
             break
-        at, name = tag.end(), (tag[2] or "").lower()
+        if tag[1]:
+            close = html.find("-->", tag.end())
+            at = close + 3 if close >= 0 else end
+            continue
+        close = tag_end(html, tag.end()) if quotes and tag[3] else html.find(">", tag.end())
+        if close < 0 and quotes:
+            # a quote that is never closed: from here on quotes mean nothing
+            quotes = False
+            close = html.find(">", tag.end())
+        if close < 0:
+            # the last tag is cut off
+            break
+        at, name, attributes = close + 1, (tag[3] or "").lower(), html[tag.end():close]
         if not name:
             continue
-        if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
+        if tag[2]:
             if name in BLOCKS and not stack[-1].skip:
                 close_block()
-            if depth:
-                del stack[depth:]
+            if opened[name]:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name))
             continue
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
@@ -111,27 +199,46 @@ def parse_page(html: str) -> Page:
         if name in BLOCKS:
             if not stack[-1].skip:
                 close_block()
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in ENDS.get(name, ()):
-                    del stack[i:]
-                    break
-                if stack[i].tag in CONTAINERS or stack[i].tag in ("table", "ul", "ol"):
-                    break
+            if any(opened[t] for t in ENDS.get(name, ())):
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].tag in ENDS[name]:
+                        leave(i)
+                        break
+                    if stack[i].tag in CONTAINERS or stack[i].tag in ("table", "ul", "ol"):
+                        break
         if name in VOID:
             if name == "br" and not stack[-1].skip:
                 words.append(" ")
             continue
         outer = stack[-1]
-        skip = outer.skip or is_aside(name, tag[3], outer.path)
-        element = Element(name, outer.path, skip, -1)
-        if name in CONTAINERS:
-            element.path = f"{outer.path}>{general_name(name, tag[3])}"
-            if not skip:
-                element.number = len(page.paths)
-                page.paths.append(element.path)
+        element = Element(name, outer.skip or name in SKIPPED, outer.container, outer.hint)
+        if name in ("nav", "footer", "form"):
+            busy.add(outer.container)
+            hints[outer.hint].menu = True
+        if not element.skip:
+            kind = hint_kind(name, attributes)
+            if kind == "header" and (opened["article"] or opened["main"]):
+                kind = ""
+            if kind:
+                element.hint = len(hints)
+                hints.append(Hint(kind, outer.hint, outer.container))
+            if name in ("article", "main"):
+                hints[outer.hint].article = True
+                articles += outer.hint == 0
+            if name in CONTAINERS:
+                element.container = len(page.names)
+                page.names.append(general_name(name, attributes))
+                page.outer.append(outer.container)
+                if name == "body":
+                    busy.add(element.container)
         stack.append(element)
+        opened[name] += 1
     if not stack[-1].skip:
         close_block()
+    judge_hints(hints, busy, articles)
+    for h in hints[1:]:
+        h.drop |= hints[h.outer].drop
+    page.blocks = [(container, text, linked) for container, text, linked, hint in blocks if not hints[hint].drop]
     return page
 
 
@@ -144,28 +251,38 @@ def best_container(page: Page) -> tuple[str, float]:
     article or main around it, or else of the outermost container around it that
     has running text of its own.
     """
-    scores = [0.0] * len(page.paths)
-    own = [0] * len(page.paths)
-    for around, text, linked in page.blocks:
-        worth = max(len(text) - 2 * linked, 0)
-        for step, number in enumerate(reversed(around)):
-            scores[number] += worth / 2 ** step
-        if around:
-            own[around[-1]] += worth
-    if not scores:
+    if not page.names:
         return "", 0.0
-    best = max(range(len(scores)), key=scores.__getitem__)
-    outwards = next((around[around.index(best)::-1] for around, _, _ in page.blocks if best in around), (best,))
-    whole = next((n for n in outwards if re.match(r"(article|main)\b", page.paths[n].rpartition(">")[2])), None)
-    if whole is None:
-        whole = next((n for n in reversed(outwards) if own[n]), best)
-    return page.paths[whole], scores[best]
+    own = [0] * len(page.names)
+    for container, text, linked in page.blocks:
+        if container >= 0:
+            own[container] += max(len(text) - 2 * linked, 0)
+    scores = [float(worth) for worth in own]
+    for number in reversed(range(len(scores))):
+        if page.outer[number] >= 0:
+            scores[page.outer[number]] += scores[number] / 2
+    best = whole = max(range(len(scores)), key=scores.__getitem__)
+    around = best
+    while around >= 0:
+        if page.names[around].partition(".")[0] in ("article", "main"):
+            whole = around
+            break
+        if own[around]:
+            whole = around
+        around = page.outer[around]
+    return page.path(whole), scores[best]
 
 
 def text_at(page: Page, path: str) -> str:
     """All blocks inside containers of a path, in page order, joined by line feeds."""
-    wanted = {n for n, p in enumerate(page.paths) if p == path}
-    return "\n".join(text for around, text, _ in page.blocks if not path or wanted.intersection(around))
+    names = path.split(">") if path else []
+    # how many names of the path lead to each container; all of them also inside it, -1 beside the path
+    led: list[int] = []
+    for number, name in enumerate(page.names):
+        before = led[page.outer[number]] if page.outer[number] >= 0 else 0
+        led.append(before if before in (-1, len(names)) else before + 1 if names[before] == name else -1)
+    return "\n".join(text for container, text, _ in page.blocks
+                     if not names or container >= 0 and led[container] == len(names))
 
 
 def page_paths(pages: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def draw_repetitions(docs: DataFrame, sources: DataFrame, seed: int = 0) -> Data
                .join(sources, "_source"))
     placed = docs.join(buckets, ["_source", "_bucket"])
     inside = (F.col("_from") < F.col("_extra")) & (F.col("_from") + F.col("_words") > F.col("_extra"))
-    running = (Window.partitionBy("_source", "_bucket").orderBy("_draw", "doc_id")
+    running = (Window.partitionBy("_source", "_bucket").orderBy("_draw", "doc_id", "size")
                .rowsBetween(Window.unboundedPreceding, -1))
     edge = (placed.filter(inside)
             .withColumn("_before", F.col("_from") + F.coalesce(F.sum("size").over(running), F.lit(0)))

@@ -3,13 +3,14 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bidlake.llm.decontamination import find_leaks, without_leaks
-from bidlake.llm.html import extract_main_text
+from bidlake.llm.html import best_container, extract_main_text, parse_page, text_at
 from bidlake.llm.language import document_languages, fit, identify_languages
 from bidlake.llm.mixing import mix_sources, water_fill
 from bidlake.llm.urlrules import judge_urls
@@ -165,6 +166,27 @@ def test_headline_and_lead_outside_the_inner_container_are_kept(spark):
     assert {r.text for r in found} == {"Headline\nThe lead.\n" + ("Long text. " * 20).strip()} and len(found) == 3
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content with-sidebar"><article>{0}</article><div class="sidebar">More</div></div>',
+    '<div class="post category-social">{0}<div class="social">Share</div></div>',
+    '<div class="social-post">{0}</div><div class="banner">Buy</div>',
+    '<div id="page"><nav><a href=x>Menu</a></nav><header><h1>Site</h1></header><div class="post">{0}</div><footer>Imprint</footer></div>',
+    '<header><h1>Site</h1></header><div class="related"><article><p>Other story</p></article></div><main>{0}</main>',
+    '<article>{0}</article><section id="comments"><article class="comment"><p>' + "A long remark. " * 90 + "</p></article></section>"])
+def test_names_of_containers_are_only_hints(page):
+    text = "<header><h1>Headline</h1></header><p>" + "Long text. " * 20 + "</p><p>The end.</p>"
+    parsed = parse_page(f"<html><body>{page.format(text)}</body></html>")
+    assert text_at(parsed, best_container(parsed)[0]) == "Headline\n" + ("Long text. " * 20).strip() + "\nThe end."
+
+
+@pytest.mark.parametrize("part", ["<div>", "<div>x", "<span>x", "<p>x<span>", "<a ", "<a title='", '<a title=">" ', "</b>", "<li><b>x", "<!--", "<"])
+def test_time_to_parse_grows_with_the_page(part):
+    page = "<article><p>Text</p></article>" + part * (400_000 // len(part))
+    before = time.process_time()
+    best_container(parse_page(page))
+    assert time.process_time() - before < 4
+
+
 def test_pipeline_stages(spark, documents, tmp_path):
     items = spark.createDataFrame([(1, "nothing that any of the documents would ever hold in its text")], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -175,3 +197,32 @@ def test_pipeline_stages(spark, documents, tmp_path):
     ids = {r.doc_id for r in docs.select("doc_id").collect()}
     assert {0, 1, 3, 7, 9} <= ids and not {60, 61, 67, 68, 69} & ids
     assert set(corpus_pipeline.mix_to_target_weights(spark, docs, "").columns) == {*documents.columns, "copies"}
+
+
+def test_pipeline_keeps_odd_documents_and_clashing_columns(spark, tmp_path):
+    """Short benchmark items, null and repeated ids, and columns named like the stages' own; all made up."""
+    items = spark.createDataFrame([(1, "Paris"), (2, "the capital of France"), (3, None)], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(400)]
+    text = lambda: "Paris the capital of France " + " ".join(draw.choices(words, k=40))
+    rows = [(None if i % 10 == 0 else 7 if i % 10 == 1 else i, text(), "en", f"s{i % 3}", 1, f"own{i}", -i, "x", i)
+            for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "lang_pred string, n_removed long, kept_sha256 string, copies long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        assert sorted((r.lang_pred, r.n_removed, r.copies) for r in out.collect()) == sorted((r[5], r[6], r[8]) for r in rows), name
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    found = mixed.collect()
+    assert len({r.lang_pred for r in found}) == len(found) and all(1 <= r.copies <= 2 for r in found)
+    assert sum(r.copies for r in found) >= 60 and any(r.doc_id is None for r in found)
+
+
+def test_pipeline_without_documents(spark, no_documents, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    no_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
