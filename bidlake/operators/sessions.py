@@ -16,6 +16,8 @@ number of events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,17 +78,25 @@ def sessionize(assigned: DataFrame) -> DataFrame:
                  F.max(order)["bid_id"].alias("last_bid_id")))
 
 
-def first_touch(assigned: DataFrame) -> DataFrame:
-    """Bounds of each session and the dictionary ids of its first event."""
-    first = F.min(F.struct("ts", "bid_id", F.col("ext_state.id").alias("state_id"),
-                           F.col("ext_city.id").alias("city_id"),
-                           F.col("ext_log_type.id").alias("log_type_id"),
-                           F.col("ext_ad_exchange.id").alias("ad_exchange_id")))
-    g = assigned.groupBy(*SESSION_KEY).agg(F.max("ts").alias("ts_end"), first.alias("_f"))
-    return g.select(*SESSION_KEY, "ts_end", F.col("_f.bid_id").alias("first_bid_id"),
-                    F.col("_f.state_id").alias("state_id"), F.col("_f.city_id").alias("city_id"),
-                    F.col("_f.log_type_id").alias("log_type_id"),
-                    F.col("_f.ad_exchange_id").alias("ad_exchange_id"))
+def session_bounds(events: DataFrame, first: Sequence[str] = (), gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Sessions of events as in :func:`sessionize`, from one pass over them.
+
+    Events of a user in one ten-minute slice always share a session, so slices are
+    summed up before the shuffle and only their summaries are put in order.  ``first``
+    names columns of the first event to keep, as ``first_<name>``.
+    """
+    slice_of = F.floor(_micros(F.col("ts")) / F.lit(BUCKET_SECONDS * 1_000_000))
+    order = F.struct("ts", "bid_id", *first)
+    slices = (events.groupBy(USER, slice_of.alias("_slice"))
+              .agg(F.count("*").alias("_n"), F.min(order).alias("_first"), F.max(F.struct("ts", "bid_id")).alias("_last")))
+    per_user = Window.partitionBy(USER).orderBy("_slice")
+    idle = _micros(F.col("_first.ts")) - _micros(F.lag("_last.ts").over(per_user))
+    starts = F.coalesce(idle > F.lit(gap_seconds * 1_000_000), F.lit(True))
+    slices = slices.withColumn("_start", F.when(starts, F.col("_first.ts")))
+    return (slices.withColumn("ts_start", F.last("_start", ignorenulls=True).over(per_user))
+            .groupBy(*SESSION_KEY).agg(F.max("_last").alias("_last"), F.sum("_n").alias("event_count"), F.min("_first").alias("_first"))
+            .select(*SESSION_KEY, F.col("_last.ts").alias("ts_end"), "event_count", F.col("_first.bid_id").alias("first_bid_id"),
+                    F.col("_last.bid_id").alias("last_bid_id"), *(F.col(f"_first.{c}").alias(f"first_{c}") for c in first)))
 
 
 def keyword_counts(assigned: DataFrame) -> DataFrame:
@@ -102,13 +112,10 @@ def log_type_counts(assigned: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("events")))
 
 
-def summary_by_city(assigned: DataFrame) -> DataFrame:
-    """Sessions per city of their first event: count, events, mean size and duration."""
-    first = F.min(F.struct("ts", "bid_id", F.col("ext_city.id").alias("city_id")))
-    s = (assigned.groupBy(*SESSION_KEY)
-         .agg(F.max("ts").alias("ts_end"), F.count("*").alias("event_count"), first.alias("_f")))
+def summary_by_city(sessions: DataFrame) -> DataFrame:
+    """Sessions per ``city_id`` of their first event: count, events, mean size and duration."""
     duration_s = (F.unix_millis("ts_end") - F.unix_millis("ts_start")) / F.lit(1000.0)
-    return (s.groupBy(F.col("_f.city_id").alias("city_id"))
+    return (sessions.groupBy("city_id")
             .agg(F.count("*").alias("sessions"), F.sum("event_count").alias("events"),
                  F.avg(duration_s).alias("avg_duration_s"))
             .select("city_id", "sessions", "events", (F.col("events") / F.col("sessions")).alias("avg_events"),

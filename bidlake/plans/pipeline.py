@@ -18,6 +18,7 @@ from ..operators.sessions import assign_sessions
 from ..session import ensure_conf
 from ..sources.bid_log import read_bid_log
 from ..sources.dictionaries import Dictionaries
+from ..sources.tables import staged
 
 POSITION = ("partition", "offset")
 ARRIVAL = ("partition", "offset", "arrival_ts")
@@ -93,7 +94,8 @@ class BidLog:
     def session_ids(self, records) -> DataFrame:
         """Valid events with the start of their session and what ``records`` are looked up by."""
         ids = list(dict.fromkeys(LOOKUP_COLUMN[r] for r in records))
-        return assign_sessions(self.valid().select(*EVENT_KEY, *ids))
+        # the session windows read the events twice; the log is parsed once
+        return assign_sessions(staged(self.spark, self.valid().select(*EVENT_KEY, *ids), "session-input"))
 
     def with_records(self, events: DataFrame, records) -> DataFrame:
         return self.enricher.enrich(events, only=records).select(*EVENT_KEY, "ts_start", *records)

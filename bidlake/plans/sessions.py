@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sessions as S
-from .pipeline import BidLog, with_stages
+from ..sources.tables import staged
+from .pipeline import LOOKUP_COLUMN, BidLog, with_stages
 
-SESSION_INPUT = ["ipinyou_id", "ts", "bid_id"]
 
 
-def _valid(spark, data_dir) -> DataFrame:
-    return BidLog(spark, data_dir).valid().select(*SESSION_INPUT)
+def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.session_bounds(BidLog(spark, data_dir).valid().select("ipinyou_id", "ts", "bid_id"))
+
+
+def _sessions_with_first_records(spark: SparkSession, data_dir: str, records: list[str]) -> DataFrame:
+    """Sessions with the ids of their first event's records, looked up once a session."""
+    log = BidLog(spark, data_dir)
+    columns = list(dict.fromkeys(LOOKUP_COLUMN[r] for r in records))
+    sessions = S.session_bounds(log.valid().select("ipinyou_id", "ts", "bid_id", *columns), first=columns)
+    sessions = log.enricher.enrich(sessions.withColumnsRenamed({f"first_{c}": c for c in columns}), only=records)
+    return sessions.withColumns({f"{r.removeprefix('ext_')}_id": F.col(f"{r}.id") for r in records})
 
 
 def _assigned_enriched(spark, data_dir, structs) -> DataFrame:
@@ -21,13 +30,13 @@ def _assigned_enriched(spark, data_dir, structs) -> DataFrame:
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of every user: bounds, event count, first and last bid id."""
-    return S.sessionize(S.assign_sessions(_valid(spark, data_dir)))
+    return _sessions(spark, data_dir)
 
 
 def session_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session bounds and the dictionary ids of each session's first event."""
-    return S.first_touch(_assigned_enriched(spark, data_dir, ["ext_state", "ext_city", "ext_log_type",
-                                                              "ext_ad_exchange"]))
+    found = _sessions_with_first_records(spark, data_dir, ["ext_state", "ext_city", "ext_log_type", "ext_ad_exchange"])
+    return found.select("ipinyou_id", "ts_start", "ts_end", "first_bid_id", "state_id", "city_id", "log_type_id", "ad_exchange_id")
 
 
 def session_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +51,7 @@ def session_log_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session counts, events, mean size and duration per first-event city."""
-    return S.summary_by_city(_assigned_enriched(spark, data_dir, ["ext_city"]))
+    return S.summary_by_city(_sessions_with_first_records(spark, data_dir, ["ext_city"]))
 
 
 def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +61,14 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions already idle for more than 30 minutes at the last valid event time."""
-    sessions = sessionize(spark, data_dir)
+    sessions = staged(spark, _sessions(spark, data_dir), "sessions")
     as_of = sessions.select(F.max("ts_end")).scalar()
     return S.closed_before(sessions, as_of).select("ipinyou_id", "ts_start", "ts_end", "event_count")
 
 
 def live_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions live at each UTC hour of the data's span, zero hours included."""
-    sessions = sessionize(spark, data_dir)
+    sessions = staged(spark, _sessions(spark, data_dir), "sessions")
     # the first start and the last end are the bounds of all events
     bounds = sessions.select(F.struct(F.min("ts_start").alias("lo"), F.max("ts_end").alias("hi"))).scalar()
     return S.live_per_hour(sessions, bounds.getField("lo"), bounds.getField("hi"))

@@ -1,158 +1,111 @@
 """Streaming jobs run over a stored bid log replayed as a stream.
 
-Each job lays the stored log out as a landing folder (one file per three
-arrival days, committed in arrival order), runs the live ingest over it with
-Structured Streaming, then runs its own streaming consumer of the ingest's
-validated events.  All state lives in checkpoint folders under one run
-folder, so calling a job again with the same ``root`` resumes where it
-stopped instead of starting over.
-
-A replay is bounded, so at its end some windows and sessions are still open
-(their expiry lies in the last allowance period).  ``finish`` closes them:
-it computes, from the stored validated events, exactly the rows the stream
-has not emitted, which is what the stream would emit once its watermark
-moved past them.
+A job lays the stored log out as a topic (one segment per arrival slice), runs on it
+as it would on a message broker, and returns what it has written.  All state lives in
+folders under ``root``, so calling a job again with the same ``root`` resumes where it
+stopped.  A replay has an end: then nothing more can come, and what still waits for
+late events is emitted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import sessions as S
 from ..session import ensure_conf, shared_dir
 from ..sources.bid_log import read_bid_log
-from ..sources.stream import read_bid_stream, replay_to_landing
+from ..sources.stream import read_replay
 from ..sources.tables import read_if_stored
+from ..sources.topic import append_log
 from ..streaming import sessions as SS
 from ..streaming import windows as W
+from ..streaming.admission import Admission
 from ..streaming.budgets import BudgetAlerts
 from ..streaming.ingest import IngestJob
 from ..streaming.live_sessions import LiveSessions
-from ..streaming.runner import run_available
+from ..streaming.runner import run_until_idle
 from .pipeline import BidLog, with_stages
-from .tables import SESSION_KEY, SESSION_RECORDS, read_sessions, sessions_table, write_sessions
+from .tables import SESSION_RECORDS, documents_table, events_table, read_events, read_sessions, sessions_table, write_sessions
 
-# Batch of the session table written by the stream (whole-log rewrites own -1).
-STREAM_SESSIONS_BATCH = 0
+SLICE_SECONDS = 3 * 86400
 
 
 class StreamRun:
-    """Landing folder, ingest and consumers of one replayed stream."""
+    """The folders of one replayed stream."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
-                 slice_seconds: int = 3 * 86400):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, slice_seconds: int = SLICE_SECONDS):
         ensure_conf(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.root = (root or shared_dir(spark, "stream")).rstrip("/")
         self.slice_seconds = slice_seconds
-        self.ingest_job = IngestJob(spark, data_dir, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def stage(self) -> None:
-        """Replay the records of the stored log that the landing folder lacks.
-
-        A replay that was interrupted, or a log that has grown, goes on with
-        what is missing; staged records are never written again.
-        """
-        log = read_bid_log(self.spark, self.data_dir)
-        staged = read_if_stored(self.spark, self.path("landing"))
-        if staged is not None:
-            log = log.join(staged.select("partition", "offset").distinct(), ["partition", "offset"], "left_anti")
-        replay_to_landing(log, self.path("landing"), self.slice_seconds)
-
-    def ingest(self) -> IngestJob:
-        self.stage()
-        self.ingest_job.run(self.path("landing"), self.path("_checkpoint/ingest"))
-        return self.ingest_job
-
-    def validated_stream(self) -> DataFrame:
-        schema = self.spark.read.parquet(self.path("validated")).schema
-        return (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-                .parquet(self.path("validated")))
-
-    def consume(self, name: str, frame: DataFrame) -> DataFrame:
-        """Run ``frame`` into a Parquet sink ``name`` (append mode) and read it."""
-        writer = frame.writeStream.format("parquet").option("path", self.path(name)).outputMode("append")
-        run_available(writer, self.path(f"_checkpoint/{name}"))
-        return self.spark.read.parquet(self.path(name))
+    def stage(self) -> str:
+        """The topic, with all records of the stored log; only those it lacks are written."""
+        topic = self.path("topic")
+        append_log(read_bid_log(self.spark, self.data_dir), topic, read_if_stored(self.spark, topic), self.slice_seconds)
+        return topic
 
     def each_batch(self, name: str, process) -> None:
-        """Hand every micro-batch of staged raw records to ``process(rows, batch_id)``."""
-        self.stage()
-        stream = read_bid_stream(self.spark, self.path("landing")).repartition(self.spark.sparkContext.defaultParallelism)
-        run_available(stream.writeStream.foreachBatch(process), self.path(f"_checkpoint/{name}"))
-
-    def accepted_events(self) -> DataFrame:
-        return self.ingest_job.validated().where(~F.col("late"))
+        """Hand every micro-batch of raw records to ``process(rows, batch_id)``."""
+        records = read_replay(self.spark, self.stage())
+        run_until_idle(records.writeStream.foreachBatch(process), self.path(f"_checkpoint/{name}"))
+
+    def appended(self, name: str, frame: DataFrame) -> DataFrame:
+        """Run ``frame`` into a Parquet sink ``name`` and read what the stream has emitted."""
+        sink = frame.writeStream.format("parquet").option("path", self.path(name)).outputMode("append")
+        run_until_idle(sink, self.path(f"_checkpoint/{name}"))
+        return self.spark.read.parquet(self.path(name))
 
-    def finish(self, emitted: DataFrame, complete: DataFrame, key: list[str]) -> DataFrame:
-        """``emitted`` plus the rows of ``complete`` the stream has not emitted yet."""
-        rest = complete.join(emitted.select(*key), key, "left_anti")
-        return emitted.unionByName(rest.select(*emitted.columns))
+    def admitted(self) -> Admission:
+        """The log's valid events, those more than 48 hours late set apart."""
+        job = Admission(self.spark, self.path("admission"))
+        self.each_batch("admission", job.process)
+        return job
 
 
 def source_raw_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The raw records read as a stream into a Parquet sink, exactly once."""
     run = StreamRun(spark, data_dir, root)
-    run.stage()
-    stream = read_bid_stream(spark, run.path("landing")).select("partition", "offset", "arrival_ts", "value")
-    return run.consume("raw_records", stream)
-
-
-def _sessions(run: StreamRun) -> DataFrame:
-    emitted = run.consume("closed_sessions", SS.session_lifecycle_stream(run.validated_stream()))
-    accepted = run.accepted_events().select("ipinyou_id", "ts", "bid_id")
-    complete = (S.sessionize(S.assign_sessions(accepted))
-                .select("ipinyou_id", "ts_start", "ts_end", "event_count",
-                        F.lit(SS.STATUS_CLOSED).cast("tinyint").alias("status")))
-    return run.finish(emitted, complete, SESSION_KEY)
+    return run.appended("raw_records", read_replay(spark, run.stage()).select("partition", "offset", "arrival_ts", "value"))
 
 
 def session_lifecycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Closed sessions from per-user streaming state (late events dropped and reported)."""
+    """Sessions as the stream closes them; events over 48 hours late are dropped and kept apart."""
     run = StreamRun(spark, data_dir, root)
-    run.ingest()
-    (run.ingest_job.validated().where(F.col("late"))
-     .agg(F.count("*").alias("late_events")).write.mode("overwrite").parquet(run.path("late_report")))
-    return _sessions(run)
+    return run.appended("closed_sessions", SS.closed_sessions(run.admitted().admitted_stream(complete=True)))
 
 
 def windowed_price_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ten-minute event-time windows with counts and exact price sums."""
     run = StreamRun(spark, data_dir, root)
-    run.ingest()
-    emitted = run.consume("price_windows", W.price_windows(W.accepted(run.validated_stream())))
-    complete = W.price_windows(run.accepted_events())
-    return run.finish(emitted, complete, ["window_start"])
+    return run.appended("price_windows", W.price_windows(run.admitted().admitted_stream(complete=True)))
 
 
 def sliding_log_type_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One-hour windows sliding every 15 minutes with events per log type."""
     run = StreamRun(spark, data_dir, root)
-    run.ingest()
-    emitted = run.consume("log_type_windows", W.log_type_windows(W.accepted(run.validated_stream())))
-    complete = W.log_type_windows(run.accepted_events())
-    return run.finish(emitted, complete, ["window_start", "log_type_id"])
+    events = BidLog(spark, data_dir).enricher.enrich(run.admitted().admitted_stream(complete=True), only=["ext_log_type"])
+    return run.appended("log_type_windows", W.log_type_windows(events))
+
+
+def ingest_job(spark: SparkSession, data_dir: str, root: str) -> IngestJob:
+    """The live job with its tables under ``root``."""
+    sessions = LiveSessions(sessions_table(spark, f"{root}/sessions"), f"{root}/session_state")
+    return IngestJob(spark, data_dir, root, events_table(spark, f"{root}/events"), documents_table(spark, f"{root}/documents"), sessions)
 
 
 def bid_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The live job end to end: keyed events, daily documents, rejects and
-    closed sessions.  Returns the stored event table."""
+    """The live job end to end: keyed events, daily documents, sessions as they close, and rejects.
+
+    Returns the stored event table.
+    """
     run = StreamRun(spark, data_dir, root)
-    job = run.ingest()
-    closed = _sessions(run).select(*SESSION_KEY)
-    # the stored session rows: counters and first-event records of every
-    # closed session, from the accepted events the stream kept
-    accepted = run.accepted_events().select("ipinyou_id", "ts", "bid_id", "ext_state", "ext_city",
-                                            "ext_log_type", "ext_ad_exchange", "ext_user_tags",
-                                            "ext_user_agent")
-    records = S.session_records(S.assign_sessions(accepted)).join(closed, SESSION_KEY, "left_semi")
-    sessions_table(spark, run.path("sessions")).write_batch(records, STREAM_SESSIONS_BATCH)
-    return job.event_table()
+    job = ingest_job(spark, data_dir, run.root)
+    run.each_batch("ingest", job.process)
+    return read_events(job.events)
 
 
 def session_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -223,7 +176,3 @@ FROM (
         FROM accepted)
 ) GROUP BY 1, 2
 """, [("accepted", ACCEPTED_EVENTS_SELECT)])
-
-
-__all__ = ["StreamRun", "source_raw_stream", "session_lifecycle", "windowed_price_stream",
-           "sliding_log_type_counts", "bid_stream_ingest", "session_table", "budget_alerts"]

@@ -100,8 +100,9 @@ class SessionTable(KeyedTable):
     """Stored sessions, of which a whole-log rewrite replaces all earlier batches.
 
     Late events can move a session's start, so its new row need not have the old
-    row's key.  Each rewrite notes the last live batch stored before it, and
-    readers skip the batches up to there.
+    row's key.  A live batch then adds a row without ``ts_end`` under the old key.  Each
+    rewrite notes the last live batch stored before it, and readers skip the
+    batches up to there.
     """
 
     def stored(self) -> DataFrame:
@@ -111,13 +112,20 @@ class SessionTable(KeyedTable):
             return rows
         return rows.where((F.col("batch_id") == WHOLE_LOG_BATCH) | (F.col("batch_id") > note.select("batch_id").scalar()))
 
+    def read(self, order=None, before: int | None = None) -> DataFrame:
+        """The sessions there are, or were ``before`` a live batch."""
+        rows = self.stored()
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        return latest_per_key(rows, self.keys, order or self.order, drop_order=False).where(F.col("ts_end").isNotNull())
+
     def note_rewrite(self) -> None:
         (super().stored().agg(F.max(F.col("batch_id").cast("int")).alias("batch_id")).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/_rewrites/last"))
 
 
 def sessions_table(spark: SparkSession, root: str) -> SessionTable:
-    return SessionTable(spark, root, SESSION_KEY, ["ts_end"], cluster_by=SESSION_KEY)
+    return SessionTable(spark, root, SESSION_KEY, ["batch_id", "ts_end"], cluster_by=SESSION_KEY)
 
 
 def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> SessionTable:
@@ -129,15 +137,14 @@ def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> S
     """
     table = sessions_table(log.spark, root)
     events = staged(log.spark, log.session_ids(SESSION_RECORDS), "session-events")
-    table.write_batch(S.session_records(log.with_records(events, SESSION_RECORDS)), batch_id)
+    table.write_batch(S.session_records(log.with_records(events, SESSION_RECORDS), first_id=True), batch_id)
     if batch_id == WHOLE_LOG_BATCH:
         table.note_rewrite()
     return table
 
 
 def read_sessions(table: KeyedTable) -> DataFrame:
-    rows = table.read()
-    return rows.drop("batch_id")
+    return table.read().drop("batch_id", "first_bid_id")
 
 
 def sink_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ def reenrich_stored_events(spark: SparkSession, data_dir: str, source: str, targ
     rows = reenriched(records_once(events), enricher).select(*EVENT_KEY, *ids, any_changed().alias("_changed"))
     assigned = staged(spark, S.assign_sessions(rows), "session-events")
     stale = staged(spark, assigned.where("_changed").select(*SESSION_KEY).distinct(), "stale-sessions")
-    recounted = S.session_records(enricher.enrich(assigned.join(stale, SESSION_KEY, "left_semi"), only=SESSION_RECORDS))
+    recounted = S.session_records(enricher.enrich(assigned.join(stale, SESSION_KEY, "left_semi"), only=SESSION_RECORDS), first_id=True)
     sessions = old["sessions"].stored()
     old["sessions"].rewritten(f"{target}/sessions", sessions.join(stale, SESSION_KEY, "left_anti").unionByName(
         recounted.withColumn("batch_id", F.lit(WHOLE_LOG_BATCH))))

@@ -1,11 +1,9 @@
-"""Stream sources for the raw bid log.
-
-In production the log arrives on a message stream (``read_bid_stream`` with
-``fmt="kafka"``; the Kafka connector jar must be on the classpath).  A
-stored log can be replayed through the same jobs: ``replay_to_landing``
-lays it out as a landing folder with one file per arrival slice, committed
-in arrival order, and the file source then delivers one slice per
-micro-batch (``maxFilesPerTrigger=1``), oldest first.
+"""The raw bid log as a stream.
+
+In production it arrives on a message broker (``read_broker``; the Kafka connector
+jar must be on the classpath).  A stored log is replayed as a topic folder, see
+:mod:`bidlake.sources.topic`.  Both give the same columns, so every live job runs
+on either.
 """
 
 from __future__ import annotations
@@ -13,51 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .topic import read_topic
+
 RAW_STREAM_SCHEMA = "partition int, offset bigint, arrival_ts timestamp, key string, value string"
 
 
-def arrival_slice(seconds: int):
-    return F.floor(F.unix_seconds("arrival_ts") / F.lit(seconds)).cast("bigint")
-
-
-def replay_to_landing(raw: DataFrame, landing: str, slice_seconds: int = 86400) -> int:
-    """Write ``raw`` into ``landing`` as one file per arrival slice, in order.
-
-    Each slice is committed by its own write, so file modification times
-    follow arrival order and a file source replays the slices in that
-    order.  Returns the number of slices written.  Only the slice ids (one
-    number per slice of the time span) reach the driver.
-    """
-    tagged = raw.withColumn("_slice", arrival_slice(slice_seconds)).persist()
-    slices = [r[0] for r in tagged.select("_slice").distinct().orderBy("_slice").collect()]
-    cols = ["partition", "offset", "arrival_ts", "key", "value"]
-    for s in slices:
-        (tagged.where(F.col("_slice") == s).select(*cols).coalesce(1)
-         .sortWithinPartitions("arrival_ts", "partition", "offset")
-         .write.mode("append").parquet(landing))
-    tagged.unpersist()
-    return len(slices)
-
-
-def read_bid_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                    max_files_per_trigger: int | None = 1, options: dict | None = None) -> DataFrame:
-    """The raw bid log as a streaming DataFrame with the stored-table columns.
-
-    ``fmt="kafka"`` reads a topic (``options`` carry the servers and topic)
-    and maps Kafka's ``partition``, ``offset``, ``timestamp``, ``key`` and
-    ``value`` onto the same columns.
-    """
-    if fmt == "kafka":
-        reader = spark.readStream.format("kafka")
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        src = reader.load()
-        return src.select(F.col("partition").cast("int"), F.col("offset").cast("bigint"),
+def read_replay(spark: SparkSession, path: str) -> DataFrame:
+    """A stored log in a topic folder, replayed in arrival order."""
+    return read_topic(spark, path, RAW_STREAM_SCHEMA)
+
+
+def read_broker(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """A Kafka topic; ``options`` name the servers and the topic."""
+    records = spark.readStream.format("kafka").options(**options).load()
+    return records.select(F.col("partition").cast("int"), F.col("offset").cast("bigint"),
                           F.col("timestamp").alias("arrival_ts"), F.col("key").cast("string"),
                           F.col("value").cast("string"))
-    reader = spark.readStream.schema(RAW_STREAM_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load(path)

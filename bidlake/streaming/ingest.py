@@ -1,151 +1,72 @@
-"""The live ingest job: raw records -> stored events, documents and rejects.
-
-Each micro-batch is processed by ``foreachBatch`` as one unit:
-
-1. parse the lines; rejected lines go to ``rejects/batch_id=N`` with a reason;
-2. keep valid events and flag those arriving more than the allowed lateness
-   behind the latest event time seen before them (exactly, in arrival
-   order: the batch's own running maximum plus the maximum of all earlier
-   batches, kept as one row per batch under ``progress/``);
-3. enrich them and upsert the keyed event table (``events/batch_id=N``),
-   append the batch's daily documents under their dates, and hand the flagged
-   valid events to downstream streams (``validated/batch_id=N``).
-
-Every output of batch N is written to a location owned by batch N (or
-merged by key), so when Spark re-runs a batch after a failure or restart
-the outputs end up the same: nothing is lost and nothing counts twice.
+"""The live job: raw records -> stored events, daily documents, sessions and rejects.
+
+It runs on any streaming DataFrame of raw records, at any trigger.  Each micro-batch
+is handled as a unit, and every step reads what the step before it stored:
+
+1. parse the lines and store them by outcome: rejected with a reason, filtered, valid;
+2. enrich the valid ones and upsert the keyed event table;
+3. derive the batch's daily documents from its stored events;
+4. cut its stored events into sessions, which join those left open before.
+
+Batch N owns its folder in every table, so when Spark runs a batch again after a
+failure or restart nothing is lost and nothing counts twice.  All tasks write; no
+rows are held in executor memory between steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ..operators.activity import is_late, with_max_seen
 from ..operators.documents import event_date, search_documents
-from ..operators.enrich import ENRICHED_STRUCTS, Enricher
+from ..operators.enrich import Enricher
 from ..operators.parse import EVENT_COLUMNS, is_valid_event, parse_lines, rejected_lines
+from ..operators.sessions import assign_sessions
 from ..sources.dictionaries import Dictionaries
-from ..sources.stream import read_bid_stream
-from ..sources.tables import POSITION_ORDER, KeyedTable, read_if_stored
-from .runner import run_available
+from ..sources.tables import KeyedTable
+from .live_sessions import LiveSessions
+from .runner import start
 
-ARRIVAL = ["partition", "offset", "arrival_ts"]
-EVENT_KEY = ["ipinyou_id", "ts", "bid_id"]
-STREAM_LATENESS_MS = 48 * 3600 * 1000
+ARRIVAL = ("partition", "offset", "arrival_ts")
 
 
 class IngestJob:
-    """Folder layout and per-batch logic of the live ingest."""
+    """Writes the tables given, and the parsed lines under ``root``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str,
-                 allowed_lateness_ms: int = STREAM_LATENESS_MS):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, events: KeyedTable, documents: KeyedTable,
+                 sessions: LiveSessions):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.allowed_lateness_ms = allowed_lateness_ms
         self.enricher = Enricher(Dictionaries(spark, data_dir))
-        self._progress: dict[int, object] | None = None
-        self.events = KeyedTable(spark, f"{self.root}/events", EVENT_KEY, POSITION_ORDER,
-                                 cluster_by=["ipinyou_id", "ts"])
-        # documents are appended per batch under event_date folders and
-        # resolved to the latest row per (event_date, bid_id) when read, so a
-        # micro-batch never rewrites a whole day
-        self.documents = KeyedTable(spark, f"{self.root}/documents", ["event_date", "bid_id"], POSITION_ORDER,
-                                    cluster_by=["event_date", "bid_id"], partition_by=["event_date"])
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _load_progress(self) -> dict[int, object]:
-        """The last committed batches and the latest event time seen up to them.
-
-        Each progress row is cumulative (the maximum over all batches so far),
-        so only the newest rows are read back after a restart: two of them,
-        since the newest batch may be re-run if its commit did not complete.
-        """
-        prog = read_if_stored(self.spark, self.path("progress"))
-        if prog is None:
-            return {}
-        last = prog.orderBy(F.col("batch_id").desc()).limit(2).collect()
-        return {int(r["batch_id"]): r["max_ts"] for r in last}
-
-    def _earlier_max(self, batch_id: int):
-        """Latest event time over all batches before ``batch_id``."""
-        if self._progress is None:
-            self._progress = self._load_progress()
-        earlier = [b for b in self._progress if b < batch_id]
-        return self._progress[max(earlier)] if earlier else None
-
-    def _record_progress(self, batch_id: int, top) -> None:
-        self._progress[batch_id] = top
-        for b in [b for b in self._progress if b < batch_id - 1]:
-            del self._progress[b]
-
-    def enriched_lines(self, raw: DataFrame) -> DataFrame:
-        """Parsed lines (with their reject reason) and their enrichment.
-
-        Stateless, so it is declared once on the stream and Catalyst plans it
-        into every micro-batch; the dictionaries are stream-static joins.
-        Rejected and filtered lines are looked up too (their lookups simply
-        miss) so that one pass feeds both the rejects and the valid events.
-        """
-        return self.enricher.enrich(parse_lines(raw, keep=tuple(ARRIVAL)))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.events, self.documents, self.sessions = events, documents, sessions
+
+    def process(self, raw: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of raw records."""
-        self.process_lines(self.enriched_lines(batch), batch_id)
-
-    def process_lines(self, lines: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of enriched lines (see :meth:`enriched_lines`)."""
-        lines = lines.persist()
-        try:
-            rejected_lines(lines).write.mode("overwrite").parquet(f"{self.path('rejects')}/batch_id={batch_id}")
-            valid = (lines.where(F.col("reject_reason").isNull()).where(is_valid_event())
-                     .select(*ARRIVAL, *EVENT_COLUMNS, *ENRICHED_STRUCTS))
-            before = self._earlier_max(batch_id)
-            flagged = with_max_seen(valid)
-            if before is not None:
-                flagged = flagged.withColumn(
-                    "max_seen_ts", F.greatest(F.col("max_seen_ts"), F.lit(before).cast("timestamp")))
-            flagged = flagged.withColumn("late", F.coalesce(is_late(self.allowed_lateness_ms), F.lit(False)))
-            enriched = flagged.select(*ARRIVAL, *EVENT_COLUMNS, *ENRICHED_STRUCTS, "max_seen_ts", "late").persist()
-            ev = enriched.drop("max_seen_ts", "late")
-            self.events.write_batch(ev, batch_id, shuffle=False)
-            docs = search_documents(ev).withColumn("event_date", event_date())
-            self.documents.write_batch(docs, batch_id, shuffle=False)
-            # one file per batch keeps downstream streams aligned with these batches;
-            # the batch's latest event time is observed by the same write
-            seen = Observation(f"ingest_batch_{batch_id}")
-            (enriched.observe(seen, F.max("ts").alias("max_ts")).coalesce(1).write.mode("overwrite")
-             .parquet(f"{self.path('validated')}/batch_id={batch_id}"))
-            batch_max = seen.get.get("max_ts")
-            top = max([t for t in (before, batch_max) if t is not None], default=None)
-            self._record_progress(batch_id, top)
-            (self.spark.createDataFrame([(top,)], "max_ts timestamp")
-             .write.mode("overwrite").parquet(f"{self.path('progress')}/batch_id={batch_id}"))
-            enriched.unpersist()
-        finally:
-            lines.unpersist()
-
-    def run(self, landing: str, checkpoint: str | None = None, timeout_s: int | None = None) -> None:
-        """Consume everything available in ``landing`` (resuming from the checkpoint)."""
-        stream = read_bid_stream(self.spark, landing)
-        # a micro-batch read from one landing file arrives in one partition;
-        # spread it before the CPU-heavy parse
-        stream = stream.repartition(self.spark.sparkContext.defaultParallelism)
-        writer = self.enriched_lines(stream).writeStream.foreachBatch(self.process_lines)
-        run_available(writer, checkpoint or self.path("_checkpoint/ingest"), timeout_s)
-
-    def event_table(self) -> DataFrame:
-        rows = self.events.read()
-        rest = [c for c in EVENT_COLUMNS if c not in EVENT_KEY]
-        structs = [c for c in rows.columns if c.startswith("ext_")]
-        return rows.select(*EVENT_KEY, *rest, *structs)
-
-    def daily_documents(self) -> DataFrame:
-        rows = self.documents.read()
-        skip = {"event_date", "bid_id", "batch_id", *POSITION_ORDER}
-        return rows.select("event_date", "bid_id", *[c for c in rows.columns if c not in skip])
-
-    def validated(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("validated"))
+        outcome = (F.when(F.col("reject_reason").isNotNull(), "rejected")
+                   .when(is_valid_event(), "valid").otherwise("filtered"))
+        lines = parse_lines(raw, keep=ARRIVAL).withColumn("outcome", outcome)
+        folder = f"{self.root}/lines/batch_id={batch_id}"
+        lines.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+        valid = self.spark.read.schema(lines.schema).parquet(folder).where("outcome = 'valid'").select(*ARRIVAL, *EVENT_COLUMNS)
+
+        enriched = self.enricher.enrich(self.events.spread(valid))
+        self.events.write_batch(enriched, batch_id, shuffle=False)
+        stored = self.spark.read.schema(enriched.schema).parquet(self.events.batch_path(batch_id))
+        self.documents.write_batch(search_documents(stored).withColumn("event_date", event_date()), batch_id)
+        self.sessions.process(assign_sessions(stored.drop(*ARRIVAL)), batch_id)
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        """The job over a stream of raw records (partition, offset, arrival_ts, key, value)."""
+        return records.writeStream.foreachBatch(self.process)
+
+    def start(self, records: DataFrame, every: str = "10 seconds") -> StreamingQuery:
+        """Run until stopped, with a micro-batch ``every`` so often."""
+        return start(self.writer(records), self.checkpoint, every)
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint/ingest"
+
+    def rejects(self) -> DataFrame:
+        return rejected_lines(self.spark.read.parquet(f"{self.root}/lines").where("outcome = 'rejected'"))

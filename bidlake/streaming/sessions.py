@@ -1,107 +1,26 @@
-"""Session lifecycle on a stream: per-user state, emitted once closed.
+"""Sessions on a stream, with Spark's own session windows.
 
-``applyInPandasWithState`` keeps, per user, the list of that user's open
-sessions as ``(start, end, events)`` in epoch milliseconds.  New events are
-merged into the list (an event within 30 minutes of a session joins it; a
-late event that bridges two open sessions merges them).  A session closes
-when the event-time watermark passes its end plus the gap: no event that is
-still accepted can reach it any more, so it is emitted once, with status 3,
-and never reopens.  The state timeout is set to the earliest such expiry,
-so a user with no new events is still visited when a session expires.
-
-Input must already exclude events beyond the lateness allowance (the
-ingest flags them exactly, in arrival order); the watermark delay equals
-that allowance, so Spark itself never drops an accepted event.
+Events of a user at most 30 minutes apart form a session.  Spark keeps the open
+ones as state, joins those that a late event connects, and emits each once, when the
+watermark has passed the last time at which it could still grow.  Each task joins
+its own events first, so a busy user sends sessions over the network, not events.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Python workers may not have this package on their path: ship the state
-# function and its helpers by value rather than by module reference.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-GAP_MS = 30 * 60 * 1000
+GAP = "30 minutes"
 STATUS_CLOSED = 3
-
-OUTPUT_SCHEMA = "ipinyou_id string, ts_start timestamp, ts_end timestamp, event_count bigint, status tinyint"
-STATE_SCHEMA = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-
-
-def merge_sessions(sessions: list[tuple[int, int, int]], gap_ms: int = GAP_MS) -> list[tuple[int, int, int]]:
-    """Merge ``(start, end, events)`` runs whose gap is at most ``gap_ms``."""
-    out: list[list[int]] = []
-    for start, end, n in sorted(sessions):
-        if out and start - out[-1][1] <= gap_ms:
-            last = out[-1]
-            last[1] = max(last[1], end)
-            last[2] += n
-        else:
-            out.append([start, end, n])
-    return [tuple(s) for s in out]
-
-
-def runs_of(ts_ms: np.ndarray, gap_ms: int = GAP_MS) -> list[tuple[int, int, int]]:
-    """Sessions ``(start, end, events)`` formed by a set of event times alone."""
-    if ts_ms.size == 0:
-        return []
-    t = np.sort(ts_ms)
-    cuts = np.flatnonzero(np.diff(t) > gap_ms) + 1
-    starts = np.concatenate(([0], cuts))
-    ends = np.concatenate((cuts, [t.size])) - 1
-    return [(int(t[a]), int(t[b]), int(b - a + 1)) for a, b in zip(starts, ends)]
-
-
-def _emit(user, closed):
-    return pd.DataFrame({
-        "ipinyou_id": [user] * len(closed),
-        "ts_start": pd.to_datetime([s for s, _, _ in closed], unit="ms"),
-        "ts_end": pd.to_datetime([e for _, e, _ in closed], unit="ms"),
-        "event_count": [n for _, _, n in closed],
-        "status": [STATUS_CLOSED] * len(closed),
-    }).astype({"event_count": "int64", "status": "int8"})
-
-
-def make_update(gap_ms: int = GAP_MS):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        sessions: list[tuple[int, int, int]] = []
-        if state.exists:
-            starts, ends, counts = state.get
-            sessions = list(zip(starts, ends, counts))
-        if not state.hasTimedOut:
-            # fold each Arrow batch into runs first, so memory follows the
-            # number of sessions, not the number of a busy user's events
-            for pdf in batches:
-                sessions = merge_sessions(sessions + runs_of(pdf["ts_ms"].to_numpy("int64"), gap_ms), gap_ms)
-        sessions = merge_sessions(sessions, gap_ms)
-        wm = state.getCurrentWatermarkMs()
-        closed = [s for s in sessions if s[1] + gap_ms < wm]
-        still_open = [s for s in sessions if s[1] + gap_ms >= wm]
-        if still_open:
-            state.update(([s[0] for s in still_open], [s[1] for s in still_open], [s[2] for s in still_open]))
-            state.setTimeoutTimestamp(min(s[1] for s in still_open) + gap_ms + 1)
-        else:
-            state.remove()
-        if closed:
-            yield _emit(user, closed)
-    return update
+#: Join the sessions of each task before they are shuffled.
+MERGE_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def session_lifecycle_stream(validated: DataFrame, allowed_lateness: str = "48 hours",
-                             gap_ms: int = GAP_MS) -> DataFrame:
-    """Closed sessions of a stream of flagged valid events (late ones dropped)."""
-    events = (validated.where(~F.col("late"))
-              .select("ipinyou_id", "ts", F.unix_millis("ts").alias("ts_ms"))
-              .withWatermark("ts", allowed_lateness))
-    return events.groupBy("ipinyou_id").applyInPandasWithState(
-        make_update(gap_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def closed_sessions(events: DataFrame, gap: str = GAP) -> DataFrame:
+    """Sessions of a stream of (ipinyou_id, ts) with a watermark on ts, each as it closes."""
+    events.sparkSession.conf.set(MERGE_FIRST, "true")
+    return (events.groupBy("ipinyou_id", F.session_window("ts", gap).alias("_w"))
+            .agg(F.max("ts").alias("ts_end"), F.count("*").alias("event_count"))
+            .select("ipinyou_id", F.col("_w.start").alias("ts_start"), "ts_end", "event_count",
+                    F.lit(STATUS_CLOSED).cast("tinyint").alias("status")))

@@ -1,9 +1,8 @@
-"""Event-time window aggregates on the validated event stream.
+"""Event-time window aggregates on the stream of admitted events.
 
 Windows are Spark's own ``window`` grouping with a watermark equal to the
 lateness allowance, written in append mode: a window is emitted once, when
-the watermark passes its end.  Events flagged late by the ingest are
-dropped before the aggregate, so the watermark never drops an accepted one.
+the watermark passes its end.
 """
 
 from __future__ import annotations
@@ -28,8 +27,3 @@ def log_type_windows(events: DataFrame, width: str = "1 hour", slide: str = "15
             .agg(F.count("*").alias("events"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "log_type_id", "events"))
-
-
-def accepted(validated: DataFrame, allowed_lateness: str = "48 hours") -> DataFrame:
-    """Flagged valid events minus the late ones, with the event-time watermark."""
-    return validated.where(~F.col("late")).withWatermark("ts", allowed_lateness)

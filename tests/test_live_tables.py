@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from bidlake.operators.sessions import session_records
 from bidlake.plans import tables
 from bidlake.plans.pipeline import BidLog
 from bidlake.plans.streams import session_table
@@ -63,6 +64,25 @@ def test_live_sessions_close_once_with_all_their_counters(spark, dictionaries, t
     assert found.city.id == 0                            # the first event by time, then bid id, is "a"
 
 
+def test_events_after_a_session_closed_are_added_to_it(spark, dictionaries, tmp_path):
+    table = tables.sessions_table(spark, str(tmp_path / "sessions"))
+    live = LiveSessions(table, str(tmp_path / "state"), wait_seconds=3600)
+    batches = [[line(bid="b", ts="20130611100000000"), line(bid="c", ts="20130611110000000"), line(bid="z", ts="20130612100000000")],
+               [line(bid="y", ts="20130612103000000")],
+               # connects the two closed sessions; the other stands alone
+               [line(bid="d", ts="20130611103000000"), line(bid="e", ts="20130610100000000")],
+               # moves the start of the connected one
+               [line(bid="a", ts="20130611094500000")], [line(bid="x", ts="20130612110000000")]]
+    records = []
+    for n, lines in enumerate(batches):
+        records += lines
+        for _ in range(2):                               # each batch is run again
+            live.process(BidLog(spark, dictionaries, raw=batch(spark, 10 * n, lines)).session_events(tables.SESSION_RECORDS), n)
+        want = BidLog(spark, dictionaries, raw=batch(spark, 0, records)).session_events(tables.SESSION_RECORDS)
+        assert plain(live.all_sessions(n).drop("first_bid_id")) == plain(session_records(want))
+    assert [r.ts_start.hour for r in table.read().orderBy("ts_start").collect()] == [10, 9]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_replayed_session_table_equals_all_sessions(spark, data_root, tmp_path, name):
     folder = os.path.join(data_root, name)

@@ -3,10 +3,12 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from bidlake.operators.sessions import assign_sessions, live_per_hour, sessionize
-from bidlake.streaming.sessions import merge_sessions
+from bidlake.operators.sessions import assign_sessions, live_per_hour, session_bounds, sessionize
+from bidlake.plans import sessions as plans
+from bidlake.streaming.sessions import closed_sessions
 
 T0 = dt.datetime(2013, 6, 10, 0, 0, 0)
 
@@ -72,17 +74,30 @@ def test_live_sessions_per_hour(spark):
     assert got == {T0: 0, T0 + dt.timedelta(hours=1): 1, T0 + dt.timedelta(hours=2): 1}
 
 
-def test_state_merge_bridges_sessions():
-    g = 30 * 60 * 1000
-    merged = merge_sessions([(0, 0, 1), (2 * g, 2 * g, 1), (g, g, 1)], g)
-    assert merged == [(0, 2 * g, 3)]
-    assert merge_sessions([(0, 0, 1), (g + 1, g + 1, 1)], g) == [(0, 0, 1), (g + 1, g + 1, 1)]
-
-
-def test_runs_of_event_times():
-    import numpy as np
-    from bidlake.streaming.sessions import runs_of
-    g = 30 * 60 * 1000
-    t = np.array([5 * g, 0, g, 3 * g, 3 * g + 1], dtype="int64")
-    assert runs_of(t, g) == [(0, g, 2), (3 * g, 3 * g + 1, 2), (5 * g, 5 * g, 1)]
-    assert runs_of(np.array([], dtype="int64"), g) == []
+def test_session_windows_join_at_exactly_the_gap(spark):
+    times = [0, 1800, 5400.000001, 3600, 9000]
+    events = spark.createDataFrame([("u", T0 + dt.timedelta(seconds=t)) for t in times], "ipinyou_id string, ts timestamp")
+    found = sorted((r.ts_start, r.ts_end, r.event_count) for r in closed_sessions(events).collect())
+    at = lambda t: T0 + dt.timedelta(seconds=t)
+    assert found == [(at(0), at(3600), 3), (at(5400.000001), at(5400.000001), 1), (at(9000), at(9000), 1)]
+
+
+def test_session_bounds_equal_assigned_sessions(spark):
+    draw = random.Random(3)
+    events = [(f"u{draw.randint(0, 3)}", T0 + dt.timedelta(seconds=draw.choice([0, 600, 1800, 1801, 7]) * draw.randint(0, 40)), f"b{i % 50}", i)
+              for i in range(400)]
+    df = spark.createDataFrame(events, "ipinyou_id string, ts timestamp, bid_id string, city int")
+    assert sorted(session_bounds(df).collect()) == sorted(sessionize(assign_sessions(df)).collect())
+
+
+@pytest.mark.parametrize("job", [plans.sessionize, plans.session_length_histogram, plans.closed_sessions, plans.live_session_count,
+                                 plans.session_first_touch, plans.session_summary_by_city])
+def test_session_jobs_read_the_log_once(spark, sf_small, job, monkeypatch):
+    scans = []
+    once = session_bounds
+    def counted(events, *args, **kwargs):
+        plan = once(events, *args, **kwargs)._jdf.queryExecution().executedPlan().toString()
+        scans.append(plan.count("FileScan parquet"))
+        return once(events, *args, **kwargs)
+    monkeypatch.setattr(plans.S, "session_bounds", counted)
+    assert job(spark, sf_small).count() > 0 and scans == [1]

@@ -9,8 +9,8 @@ from bidlake.operators.attendance import keyword_places
 from bidlake.plans import tables
 from bidlake.plans.streams import StreamRun, source_raw_stream
 from bidlake.sources.bid_log import read_bid_log
-from bidlake.sources.stream import replay_to_landing
 from bidlake.sources.tables import KeyedTable, read_if_stored
+from bidlake.sources.topic import append_log
 from bidlake.streaming.runner import run_available
 
 
@@ -51,7 +51,7 @@ def test_range_scan_only_reads_stored_documents(spark, sf_small, tmp_path):
 def test_interrupted_staging_goes_on(spark, sf_small, tmp_path):
     run = StreamRun(spark, sf_small, str(tmp_path / "run"))
     log = read_bid_log(spark, sf_small)
-    replay_to_landing(log.where("arrival_ts < '2013-06-07'"), run.path("landing"), run.slice_seconds)
+    append_log(log.where("arrival_ts < '2013-06-07'"), run.path("topic"), None, run.slice_seconds)
     got = source_raw_stream(spark, sf_small, str(tmp_path / "run"))
     assert sorted(map(str, got.collect())) == sorted(map(str, log.select(*got.columns).collect()))
 
