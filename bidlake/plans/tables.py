@@ -38,7 +38,7 @@ def document_columns(df: DataFrame) -> list[str]:
 
 
 def events_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, EVENT_KEY, POSITION_ORDER, cluster_by=["ipinyou_id", "ts"])
+    return KeyedTable(spark, root, EVENT_KEY, POSITION_ORDER, cluster_by=["ipinyou_id", "ts"], find_by="ipinyou_id")
 
 
 def write_events(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
@@ -51,8 +51,8 @@ def write_events(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> Key
     return table
 
 
-def read_events(table: KeyedTable) -> DataFrame:
-    rows = table.read()
+def read_events(table: KeyedTable, only=None) -> DataFrame:
+    rows = table.read(only=only)
     return rows.select(*event_columns(rows))
 
 
@@ -64,7 +64,7 @@ def sink_events(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def documents_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, DOCUMENT_KEY, POSITION_ORDER, cluster_by=DOCUMENT_KEY,
-                      partition_by=["event_date"])
+                      partition_by=["event_date"], find_by="ipinyou_id")
 
 
 def write_documents(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> KeyedTable:
@@ -82,8 +82,8 @@ def stored_documents(spark: SparkSession, data_dir: str, root: str | None = None
     return write_documents(BidLog(spark, data_dir), root or shared_dir(spark, "documents"))
 
 
-def read_documents(table: KeyedTable) -> DataFrame:
-    rows = table.read()
+def read_documents(table: KeyedTable, only=None) -> DataFrame:
+    rows = table.read(only=only)
     return rows.select(*document_columns(rows))
 
 
@@ -112,12 +112,9 @@ class SessionTable(KeyedTable):
             return rows
         return rows.where((F.col("batch_id") == WHOLE_LOG_BATCH) | (F.col("batch_id") > note.select("batch_id").scalar()))
 
-    def read(self, order=None, before: int | None = None) -> DataFrame:
-        """The sessions there are, or were ``before`` a live batch."""
-        rows = self.stored()
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return latest_per_key(rows, self.keys, order or self.order, drop_order=False).where(F.col("ts_end").isNotNull())
+    def read(self, order=None, only=None) -> DataFrame:
+        """The sessions there are; see :meth:`KeyedTable.read`."""
+        return super().read(order, only).where(F.col("ts_end").isNotNull())
 
     def note_rewrite(self) -> None:
         (super().stored().agg(F.max(F.col("batch_id").cast("int")).alias("batch_id")).coalesce(1)
@@ -125,7 +122,7 @@ class SessionTable(KeyedTable):
 
 
 def sessions_table(spark: SparkSession, root: str) -> SessionTable:
-    return SessionTable(spark, root, SESSION_KEY, ["batch_id", "ts_end"], cluster_by=SESSION_KEY)
+    return SessionTable(spark, root, SESSION_KEY, ["batch_id", "ts_end"], cluster_by=SESSION_KEY, find_by="ipinyou_id")
 
 
 def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> SessionTable:
@@ -143,8 +140,8 @@ def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> S
     return table
 
 
-def read_sessions(table: KeyedTable) -> DataFrame:
-    return table.read().drop("batch_id", "first_bid_id")
+def read_sessions(table: KeyedTable, only=None) -> DataFrame:
+    return table.read(only=only).drop("batch_id", "first_bid_id")
 
 
 def sink_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -182,25 +179,32 @@ def event_table_compaction(spark: SparkSession, data_dir: str, source: str | Non
     return read_events(compacted)
 
 
+def events_of_user(table: KeyedTable, user: str, t_from: str, t_to: str) -> DataFrame:
+    """A user's current events with ``t_from <= ts <= t_to``.
+
+    User and time are part of the table's key, so they are looked for in the files;
+    those whose Bloom filter lacks the user are skipped.
+    """
+    lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
+    rows = table.stored().where((F.col("ipinyou_id") == user) & F.col("ts").between(lo, hi))
+    return latest_per_key(rows, table.keys, table.order)
+
+
 def user_timeline(spark: SparkSession, data_dir: str, user: str | None = None,
-                  t_from: str = "2013-06-10 00:00:00", t_to: str = "2013-06-10 23:59:59.999") -> DataFrame:
+                  t_from: str = "2013-06-10 00:00:00", t_to: str = "2013-06-10 23:59:59.999", root: str | None = None) -> DataFrame:
     """One user's stored events in a time range, numbered in (ts, bid_id) order.
 
-    Without ``user`` the user with the most valid events is shown.  The user
-    and time predicates are on the table key, so they are applied before
-    the latest-row selection and reach the scan.
+    An event table in ``root`` is only read; if there is none, it is written first.
+    Without ``user`` the user with the most stored records is shown.
     """
-    events = (BidLog(spark, data_dir).valid(extra=ARRIVAL)
-              .select(*EVENT_KEY, *POSITION_ORDER, "stream_id", "paying_price"))
-    if user is None:
-        events = staged(spark, events, "timeline-events")      # read twice, parsed once
-        busiest = (events.groupBy("ipinyou_id").agg(F.count("*").alias("n"))
-                   .orderBy(F.col("n").desc(), F.col("ipinyou_id")).limit(1).select("ipinyou_id"))
-        u = busiest.scalar()
+    if root and read_if_stored(spark, root) is not None:
+        table = events_table(spark, root)
     else:
-        u = F.lit(user)
-    lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
-    rows = latest_per_key(events.where((F.col("ipinyou_id") == u) & F.col("ts").between(lo, hi)), EVENT_KEY, POSITION_ORDER)
+        table = write_events(BidLog(spark, data_dir), root or shared_dir(spark, "events"))
+    if user is None:
+        busiest = table.stored().groupBy("ipinyou_id").agg(F.count("*").alias("n")).orderBy(F.col("n").desc(), "ipinyou_id").first()
+        user = busiest.ipinyou_id if busiest else ""
+    rows = events_of_user(table, user, t_from, t_to)
     return number_rows(rows, ["ts", "bid_id"], "ts").select("ts", "bid_id", "stream_id", "paying_price", "seq")
 
 

@@ -8,8 +8,11 @@ whole.  Readers then move to the new folder, and its owner deletes the old one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField
 
 from ..operators import sessions as S
 from ..operators.documents import search_documents
@@ -21,7 +24,12 @@ from ..sources.tables import staged
 from .activity import heavy_users
 from .pipeline import EVENT_KEY, LOOKUP_COLUMN, BidLog, with_stages
 from .tables import (SESSION_KEY, SESSION_RECORDS, WHOLE_LOG_BATCH, documents_table, events_table, sessions_table,
-                     write_documents, write_events, write_sessions)
+                     read_documents, read_events, read_sessions, write_documents, write_events, write_sessions)
+
+# Log type of an event with which a user converted.
+CONVERSION = 4
+# Up to so many users are looked up by id in the files.
+LOOKUP_IDS = 1000
 
 
 def write_stored_set(log: BidLog, root: str) -> str:
@@ -66,6 +74,45 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame | None = No
     return left["documents"].read().select("event_date", "bid_id", "ipinyou_id", "ts")
 
 
+def export_user_records(spark: SparkSession, data_dir: str, users: DataFrame | None = None, source: str | None = None) -> DataFrame:
+    """Everything that a stored set holds about users: one row per event, document and session.
+
+    ``users`` holds the ids (``ipinyou_id``), compared exactly; ids without records and
+    ids given twice add nothing.  Without it, the users that converted are asked
+    for.  ``source`` is a stored set, which is only read; without one it is built from
+    the log.  ``record`` has all columns of the stored row as JSON.
+    """
+    ensure_conf(spark)
+    tables = stored_set(spark, source or write_stored_set(BidLog(spark, data_dir), shared_dir(spark, "stored")))
+    if users is None:
+        users = tables["events"].stored().where(F.col("stream_id") == CONVERSION)
+    asked = staged(spark, users.select("ipinyou_id").where("ipinyou_id is not null").distinct(), "asked-ids")
+    few = [r.ipinyou_id for r in asked.limit(LOOKUP_IDS + 1).collect()]
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        # a few ids are looked up in the files; many are joined
+        return rows.where(F.col("ipinyou_id").isin(few)) if len(few) <= LOOKUP_IDS else rows.join(asked, "ipinyou_id", "left_semi")
+
+    # a document may have passed from one user to another, so its current row is picked among all users'
+    held = theirs(tables["documents"].stored()).select("event_date", "bid_id").distinct()
+    documents = read_documents(tables["documents"], only=lambda rows: rows.join(held, ["event_date", "bid_id"], "left_semi"))
+    found = {"event": (read_events(tables["events"], only=theirs), "ts", F.col("bid_id")),
+             "document": (theirs(documents), "ts", F.col("bid_id")),
+             "session": (read_sessions(tables["sessions"], only=theirs), "ts_start", F.lit(None).cast("string"))}
+    parts = [rows.select("ipinyou_id", F.lit(name).alias("source"), F.col(ts).alias("ts"), bid_id.alias("bid_id"),
+                         F.to_json(F.struct(*(text_keys(f) for f in rows.schema)), {"ignoreNullFields": "false"}).alias("record"))
+             for name, (rows, ts, bid_id) in found.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def text_keys(field: StructField) -> Column:
+    """A column as it can stand in JSON: maps with records as keys become lists of entries."""
+    column = F.col(field.name)
+    if isinstance(field.dataType, MapType) and not isinstance(field.dataType.keyType, StringType):
+        return F.map_entries(column).alias(field.name)
+    return column
+
+
 def reenrich_stored_events(spark: SparkSession, data_dir: str, source: str, target: str | None = None) -> DataFrame:
     """Bring a stored set up to the dictionaries in ``data_dir``; return the events that changed.
 

@@ -13,10 +13,10 @@ opens only the dates it spans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keyed import latest_per_key
@@ -56,15 +56,20 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
                  order: Sequence[str] = tuple(POSITION_ORDER), cluster_by: Sequence[str] | None = None,
-                 partition_by: Sequence[str] | None = None):
+                 partition_by: Sequence[str] | None = None, find_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.cluster_by = list(cluster_by) if cluster_by else list(keys)
         self.partition_by = list(partition_by or [])
+        # files get a Bloom filter on this column, so that a lookup skips those without the value
+        self.find_by = find_by
         self.schema = None
 
+    def _filtered(self, writer: DataFrameWriter) -> DataFrameWriter:
+        return writer.option(f"parquet.bloom.filter.enabled#{self.find_by}", "true") if self.find_by else writer
+
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={int(batch_id)}"
 
@@ -93,7 +98,7 @@ class KeyedTable:
         """
         if shuffle:
             rows = self.spread(rows)
-        w = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.cluster_by])).write.mode("overwrite")
+        w = self._filtered(rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.cluster_by])).write.mode("overwrite"))
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.batch_path(batch_id))
@@ -102,9 +107,8 @@ class KeyedTable:
         """Write many batches in one pass, one directory per ``batch_col`` value."""
         out = rows.withColumnRenamed(batch_col, "batch_id")
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        (out.repartitionByRange(n, "batch_id", *self.cluster_by)
-         .sortWithinPartitions("batch_id", *self.cluster_by)
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.root))
+        rows = out.repartitionByRange(n, "batch_id", *self.cluster_by).sortWithinPartitions("batch_id", *self.cluster_by)
+        self._filtered(rows.write.mode("overwrite").partitionBy("batch_id")).parquet(self.root)
 
     def stored(self) -> DataFrame:
         """Every stored row of every batch, with its ``batch_id``."""
@@ -118,21 +122,24 @@ class KeyedTable:
         batch, so later batches go on replacing earlier ones.  This table is only
         read.  There may be no rows left.
         """
-        out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by)
+        out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by, self.find_by)
         folders = ["batch_id", *self.partition_by]
-        (rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.cluster_by]))
-         .write.partitionBy(*folders).parquet(out.root))
+        rows = rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.cluster_by]))
+        self._filtered(rows.write.partitionBy(*folders)).parquet(out.root)
         out.schema = rows.schema
         return out
 
-    def read(self, order: Sequence[str] | None = None) -> DataFrame:
-        """The table's current content: one row per key, ordering columns kept."""
-        rows = self.stored()
+    def read(self, order: Sequence[str] | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's current content: one row per key, ordering columns kept.
+
+        ``only`` picks keys among the stored rows, before the current row of each is looked for.
+        """
+        rows = only(self.stored()) if only else self.stored()
         return latest_per_key(rows, self.keys, list(order or self.order), drop_order=False)
 
     def compact(self, target: str, order: Sequence[str] | None = None) -> "KeyedTable":
         """Write the current content to ``target`` as a single batch."""
-        out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by)
+        out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by, self.find_by)
         out.write_batch(self.read(order).drop("batch_id"), 0)
         return out
 

@@ -81,7 +81,7 @@ class LiveSessions:
         late = parts.where(F.unix_micros("ts_start") - self.gap_us + self.keep_us < F.lit(latest))
         if late.isEmpty():
             return None
-        closed = self.table.read(before=batch_id)
+        closed = self.table.read(only=lambda rows: rows.where(F.col("batch_id") < batch_id))
         late = late.select(F.col(USER).alias("_user"), F.unix_micros("ts_start").alias("_from"), F.unix_micros("ts_end").alias("_to"))
         near = ((F.col(USER) == F.col("_user")) & (F.unix_micros("ts_end") + self.gap_us >= F.col("_from"))
                 & (F.unix_micros("ts_start") - self.gap_us <= F.col("_to")))

@@ -1,6 +1,7 @@
 """Erasing users from stored tables; every line is made up for the test."""
 
 import datetime as dt
+import json
 
 from bidlake.plans import tables, upkeep
 from bidlake.plans.pipeline import BidLog
@@ -35,3 +36,16 @@ def test_a_replaced_document_returns_and_no_table_keeps_the_user(spark, tmp_path
     assert again.collect() == left.collect()
     everyone = spark.createDataFrame([("ann",), ("bob",)], "ipinyou_id string")
     assert upkeep.erase_users(spark, str(tmp_path), everyone, source).count() == 0
+
+
+def test_exports_hold_what_the_tables_hold_about_the_users_asked_for(spark, tmp_path, monkeypatch):
+    source = small_set(spark, tmp_path, [line(bid="a", user="ann"), line(bid="a", user="bob"), line(bid="b", user="bob"),
+                                         line(bid="c", user="Bob"), line(bid="a", user="ann")])
+    ask = lambda *ids: sorted((r.ipinyou_id, r.source, r.bid_id or "", json.loads(r.record)["ipinyou_id"]) for r in upkeep.export_user_records(
+        spark, str(tmp_path), spark.createDataFrame([(i,) for i in ids], "ipinyou_id string"), source).collect())
+    ann = [("ann", "document", "a", "ann"), ("ann", "event", "a", "ann"), ("ann", "session", "", "ann")]
+    # ann's later line has replaced the document that bob's had replaced before
+    bob = [("bob", "document", "b", "bob"), ("bob", "event", "a", "bob"), ("bob", "event", "b", "bob"), ("bob", "session", "", "bob")]
+    assert ask("ann") == ann and ask("bob", "bob", None, "nobody") == bob and ask("nobody") == []
+    monkeypatch.setattr(upkeep, "LOOKUP_IDS", 1)
+    assert ask("ann", "bob") == sorted(ann + bob)
