@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from bidlake.sources.bid_log import read_bid_log
 from bidlake.sources.stream import RAW_STREAM_SCHEMA, read_replay
 from bidlake.sources.topic import append_log
 from bidlake.streaming.admission import Admission
+from bidlake.streaming.monitor import OpenSessions
 from bidlake.streaming.runner import run_available, run_until_idle
+from bidlake.streaming.sessions import closed_sessions
 
 from .test_parsing import line
 
@@ -120,3 +123,25 @@ def test_raw_stream_is_exactly_once(spark, sf_small, tmp_path):
     again = streams.source_raw_stream(spark, sf_small, str(tmp_path / "raw"))   # resumed: nothing new
     raw = read_bid_log(spark, sf_small).select("partition", "offset", "arrival_ts", "value")
     assert rows(got) == rows(raw) == rows(again)
+
+
+def test_open_sessions_are_counted_after_every_batch(spark, tmp_path):
+    """Made-up events of two days; each batch leaves the sessions open that its watermark has not passed."""
+    hours = [[0, 1, 2], [2.25, 49.5], [51, 51.1, 100.5]]
+    counts = {}
+    listener = OpenSessions(lambda name, batch_id, rows: counts.update({batch_id: rows}) if name == "counted" else None)
+    for n, batch in enumerate(hours):
+        events = [("u", dt.datetime(2013, 6, 3) + dt.timedelta(hours=h)) for h in batch]
+        (spark.createDataFrame(events, "ipinyou_id string, ts timestamp").coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
+    stream = (spark.readStream.schema("ipinyou_id string, ts timestamp").option("maxFilesPerTrigger", "1")
+              .parquet(str(tmp_path / "in")).withWatermark("ts", "48 hours"))
+    spark.streams.addListener(listener)
+    try:
+        run_until_idle(closed_sessions(stream).writeStream.queryName("counted").format("noop").outputMode("append"), str(tmp_path / "c"))
+        deadline = time.time() + 30
+        while (not counts or counts[max(counts)] != 1) and time.time() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    # hours 0, 1 and 2; then also 49.5; the third batch closes 0 and 1 and adds 51 and 100.5, after which only that is open
+    assert [n for _, n in sorted(counts.items())] == [3, 4, 4, 1]
