@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import activity, attendance, campaigns, ingest, reports, search_index, sessions, streams, tables, upkeep
+from . import activity, attendance, campaigns, ingest, reports, search_index, sessions, streams, tables, traffic, upkeep
 
 
 def oracle_queries() -> dict[str, str]:
@@ -58,6 +58,7 @@ def oracle_queries() -> dict[str, str]:
         "campaign_performance": campaigns.CAMPAIGN_PERFORMANCE_SQL,
         "conversion_attribution": campaigns.CONVERSION_ATTRIBUTION_SQL,
         "erase_users": upkeep.ERASE_USERS_SQL,
+        "invalid_traffic_refunds": traffic.INVALID_TRAFFIC_REFUNDS_SQL,
         "search_index_load": search_index.SEARCH_INDEX_LOAD_SQL,
         "source_raw_stream": streams.SOURCE_RAW_STREAM_SQL,
         "budget_alerts": streams.BUDGET_ALERTS_SQL,
