@@ -21,7 +21,8 @@ from ..sources.places import flatten_events, latest_pages
 MAX_PLACES = 50
 # Grid cell edge in degrees for the place search join.
 CELL_DEG = 0.5
-LON_CELLS = int(round(360 / CELL_DEG))
+# Finer cells, to search outwards from a city for places of any name.
+FINE_DEG = 0.05
 ANY_PLACE = "*"
 WS = r"(?U)\s+"
 
@@ -41,12 +42,17 @@ def city_date_keywords(tag_ids: DataFrame, tags: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set(kept)).alias("keywords")))
 
 
-def _cell(lat, lon):
-    return (F.floor((lat + F.lit(90.0)) / F.lit(CELL_DEG)).cast("int"),
-            F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(CELL_DEG)).cast("int"), F.lit(LON_CELLS)))
+def _around(cell_deg: float) -> int:
+    """Cells around a circle of latitude."""
+    return int(round(360 / cell_deg))
 
 
-def search_areas(pairs: DataFrame, cities: DataFrame, radius: DataFrame) -> DataFrame:
+def _cell(lat, lon, cell_deg: float):
+    return (F.floor((lat + F.lit(90.0)) / F.lit(cell_deg)).cast("int"),
+            F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(cell_deg)).cast("int"), F.lit(_around(cell_deg))))
+
+
+def search_areas(pairs: DataFrame, cities: DataFrame, radius: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     """Each (city, keyword) pair with its centre, radius and covering grid cells."""
     centre = cities.select(F.col("id").alias("city_id"), F.col("latitude").cast("double").alias("c_lat"),
                            F.col("longitude").cast("double").alias("c_lon"))
@@ -60,19 +66,19 @@ def search_areas(pairs: DataFrame, cities: DataFrame, radius: DataFrame) -> Data
     # when the search area reaches a pole
     dlon = F.when((F.abs(F.col("c_lat")) + dlat >= F.lit(90.0)) | (ratio >= F.lit(1.0)), F.lit(180.0)) \
         .otherwise(F.degrees(F.asin(ratio)) * F.lit(1.01) + F.lit(1e-9))
-    lat_lo = F.floor((F.greatest(F.col("c_lat") - dlat, F.lit(-90.0)) + F.lit(90.0)) / F.lit(CELL_DEG)).cast("int")
-    lat_hi = F.floor((F.least(F.col("c_lat") + dlat, F.lit(90.0)) + F.lit(90.0)) / F.lit(CELL_DEG)).cast("int")
-    lon_lo = F.floor((F.col("c_lon") - dlon + F.lit(180.0)) / F.lit(CELL_DEG)).cast("int")
-    lon_hi = F.floor((F.col("c_lon") + dlon + F.lit(180.0)) / F.lit(CELL_DEG)).cast("int")
-    lon_hi = F.least(lon_hi, lon_lo + F.lit(LON_CELLS - 1))
+    lat_lo = F.floor((F.greatest(F.col("c_lat") - dlat, F.lit(-90.0)) + F.lit(90.0)) / F.lit(cell_deg)).cast("int")
+    lat_hi = F.floor((F.least(F.col("c_lat") + dlat, F.lit(90.0)) + F.lit(90.0)) / F.lit(cell_deg)).cast("int")
+    lon_lo = F.floor((F.col("c_lon") - dlon + F.lit(180.0)) / F.lit(cell_deg)).cast("int")
+    lon_hi = F.floor((F.col("c_lon") + dlon + F.lit(180.0)) / F.lit(cell_deg)).cast("int")
+    lon_hi = F.least(lon_hi, lon_lo + F.lit(_around(cell_deg) - 1))
     return (p.withColumn("cell_lat", F.explode(F.sequence(lat_lo, lat_hi)))
             .withColumn("_lon_i", F.explode(F.sequence(lon_lo, lon_hi)))
-            .withColumn("cell_lon", F.pmod(F.col("_lon_i"), F.lit(LON_CELLS))).drop("_lon_i"))
+            .withColumn("cell_lon", F.pmod(F.col("_lon_i"), F.lit(_around(cell_deg)))).drop("_lon_i"))
 
 
-def located_places(places: DataFrame) -> DataFrame:
+def located_places(places: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     """Places with coordinates and the grid cell they lie in."""
-    cell_lat, cell_lon = _cell(F.col("latitude"), F.col("longitude"))
+    cell_lat, cell_lon = _cell(F.col("latitude"), F.col("longitude"), cell_deg)
     located = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return located.select("place_id", "name", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
                           cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon"))
@@ -84,21 +90,42 @@ def place_tokens(places: DataFrame) -> DataFrame:
     return located_places(places).withColumn("token", F.explode(tokens)).drop("name")
 
 
+def nearest_cells(areas: DataFrame, places: DataFrame, enough: int, cell_deg: float = FINE_DEG) -> DataFrame:
+    """The cells of each search area that can hold one of its ``enough`` nearest places.
+
+    Going outwards, the cells that lie wholly within some distance hold ``enough``
+    places; a cell that begins beyond that distance cannot matter.  Only counts per cell
+    are needed to tell.
+    """
+    counts = places.groupBy("cell_lat", "cell_lon").agg(F.count("*").alias("_places"))
+    middle = haversine_m(F.col("c_lat"), F.col("c_lon"), (F.col("cell_lat") + 0.5) * cell_deg - 90, (F.col("cell_lon") + 0.5) * cell_deg - 180)
+    # from the middle of a cell to any point of it: half a cell along each axis at most
+    reach = F.lit(EARTH_RADIUS_M) * F.radians(F.lit(cell_deg))
+    area = Window.partitionBy("city_id", "keyword")
+    outwards = area.orderBy("_middle", "cell_lat", "cell_lon").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (areas.join(counts, ["cell_lat", "cell_lon"]).withColumn("_middle", middle)
+            .withColumn("_so_far", F.sum("_places").over(outwards))
+            .withColumn("_certain", F.min(F.when(F.col("_so_far") >= enough, F.col("_middle") + reach)).over(area))
+            .where(F.col("_certain").isNull() | (F.col("_middle") - reach <= F.col("_certain")))
+            .drop("_places", "_middle", "_so_far", "_certain"))
+
+
 def keyword_places(pairs: DataFrame, cities: DataFrame, radius: DataFrame, places: DataFrame,
                    max_places: int = MAX_PLACES) -> DataFrame:
     """Up to ``max_places`` nearest matching places per (city, keyword).
 
     ``*`` matches any place: those pairs join on the grid cell alone, against
-    one row per place.  Other keywords join on (token, cell).
+    one row per place, and search the nearest cells only.  Other keywords join on
+    (token, cell).
     """
     areas = search_areas(pairs, cities, radius)
     areas = areas.withColumn("token", F.lower(F.regexp_replace("keyword", r"(?U)^\s+|\s+$", "")))
     toks = place_tokens(places)
-    located = located_places(places).drop("name")
+    located = located_places(places, FINE_DEG).drop("name")
     by_token = (areas.where(F.col("keyword") != ANY_PLACE)
                 .join(toks, ["token", "cell_lat", "cell_lon"]))
-    any_place = (areas.where(F.col("keyword") == ANY_PLACE).drop("token")
-                 .join(located, ["cell_lat", "cell_lon"]))
+    around = search_areas(pairs.where(F.col("keyword") == ANY_PLACE), cities, radius, FINE_DEG)
+    any_place = nearest_cells(around, located, max_places).join(located, ["cell_lat", "cell_lon"])
     cols = ["city_id", "keyword", "place_id", "c_lat", "c_lon", "radius_m", "p_lat", "p_lon"]
     # a place sits in one cell, a search area lists each cell once and a
     # place's tokens are distinct, so every candidate appears once

@@ -4,8 +4,8 @@ Every lookup is a many-to-one LEFT join on the last-wins dictionary, so the
 event row count never changes; a miss replaces the whole record with a
 default (the event's own key column is left as it is).  Dictionaries are
 small, fixed-size tables: each one is broadcast only after its row count is
-checked against a bound, otherwise Spark's shuffle join (with AQE's runtime
-re-planning) is used.
+checked against a bound.  The tag dictionary can outgrow it; then only the records
+of tags that many events have are broadcast, and the others are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from ..sources.dictionaries import DICTIONARY_TABLES, SIZES, Dictionaries
 
 # Largest dictionary (rows) that is shipped to every task as a broadcast.
 BROADCAST_MAX_ROWS = 500_000
+# A key that at least this share of the events has is frequent; there are at most 1 / share.
+FREQUENT_SHARE = 0.001
+# Tasks over which events with a frequent key are dealt.
+SPREAD = 10_000
 
 CITY_TYPE = ("struct<id:int,name:string,state_id:int,population:int,area:float,"
              "density:float,latitude:float,longitude:float>")
@@ -137,7 +141,31 @@ class Enricher:
         return self._lookup(events, self.ad_exchange_dim(), F.col("ad_exchange"), "ad_exchange",
                             DEFAULT_AD_EXCHANGE_SQL, AD_EXCHANGE_TYPE, flag_miss)
 
+    def _split_lookup(self, events: DataFrame, dim: DataFrame, key: str, name: str, default_sql: str, type_name: str,
+                      flag_miss: bool) -> DataFrame:
+        """A lookup in a dictionary too large to broadcast, for events of which many may share a key.
+
+        One pass over the events finds the frequent keys, whose records are broadcast.
+        All events are then shuffled to the other records: by key, or, if they have a
+        frequent one, evenly.
+        """
+        frequent = [k for k in events.stat.freqItems([key], FREQUENT_SHARE).first()[0] if k is not None]
+        is_frequent = F.coalesce(F.col(key).isin(frequent), F.lit(True))
+        plain = [c for c, t in events.dtypes if not t.startswith(("map", "struct", "array"))]
+        # records have turn 0, put so that the planner does not take it for a constant and drop it from the key
+        dim = dim.withColumn("_turn", F.pmod(F.xxhash64(f"_{name}_key"), F.lit(1)))
+        turn = F.when(is_frequent, F.pmod(F.xxhash64(*plain), F.lit(SPREAD)) + 1).otherwise(F.lit(0).cast("bigint"))
+        few = dim.where(F.col(f"_{name}_key").isin(frequent)).select(F.col(f"_{name}_key").alias("_few_key"), F.col(f"_{name}").alias("_few"))
+        j = (events.join(F.broadcast(few), F.col(key) == F.col("_few_key"), "left")
+             .join(dim, (F.col(key) == F.col(f"_{name}_key")) & (turn == F.col("_turn")), "left"))
+        record = F.coalesce("_few", f"_{name}")
+        cols = [*(F.col(f"`{c}`") for c in events.columns), F.coalesce(record, _default(default_sql, type_name)).alias(f"ext_{name}")]
+        return j.select(*cols, *([record.isNull().alias(f"{name}_miss")] if flag_miss else []))
+
     def with_user_tags(self, events: DataFrame, flag_miss: bool = False) -> DataFrame:
+        if self.sizes().get("dict_user_tags", 0) > self.broadcast_max_rows and not events.isStreaming:
+            return self._split_lookup(events, self.user_tags_dim(), "user_tags", "user_tags",
+                                      DEFAULT_USER_TAGS_SQL, USER_TAGS_TYPE, flag_miss)
         return self._lookup(events, self.user_tags_dim(), F.col("user_tags"), "user_tags",
                             DEFAULT_USER_TAGS_SQL, USER_TAGS_TYPE, flag_miss)
 

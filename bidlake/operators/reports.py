@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import geohash
+from ..sources.tables import staged
+from .percentiles import exact_percentiles
 from .topk import last_k_by_name, top_k, top_k_per_group
 
 BUCKET = "2 hours"
@@ -25,23 +27,27 @@ def time_bucket(ts: str = "ts", width: str = BUCKET):
 def price_stats_by_log_type(docs: DataFrame, k: int = 5) -> DataFrame:
     """For the ``k`` most frequent log-type names: count and price statistics.
 
-    Percentiles are exact and continuous (``percentile``); its buffer is a
-    map from distinct price to count, so memory follows the number of
-    distinct prices, not of documents, and it merges map-side.
+    Percentiles are exact and continuous; only those of the ``k`` log types are
+    worked out, in memory that does not grow with the number of distinct prices.
     """
-    stats = (docs.groupBy(F.col("ext_log_type.name").alias("log_type"))
+    prices = staged(docs.sparkSession, docs.select(F.col("ext_log_type.name").alias("log_type"), "paying_price", "bidding_price"),
+                    "log-type-prices")
+    stats = (prices.groupBy("log_type")
              .agg(F.count("*").alias("doc_count"),
                   F.avg("paying_price").alias("avg_paying"),
-                  F.percentile("paying_price", 0.5).alias("p50_paying"),
-                  F.percentile("paying_price", 0.99).alias("p99_paying"),
                   F.sum("paying_price").alias("sum_paying"),
                   F.avg("bidding_price").alias("avg_bidding"),
                   F.min("bidding_price").alias("min_bidding"),
                   F.max("bidding_price").alias("max_bidding"),
                   F.sum("bidding_price").alias("sum_bidding")))
-    ranked = top_k(stats, "log_type", "doc_count", k)
-    return ranked.select("log_type", "rank", "doc_count", "avg_paying", "p50_paying", "p99_paying",
-                         "sum_paying", "avg_bidding", "min_bidding", "max_bidding", "sum_bidding")
+    ranked = staged(docs.sparkSession, top_k(stats, "log_type", "doc_count", k), "top-log-types")
+    same = F.col("log_type").eqNullSafe(F.col("name"))
+    shown = (prices.join(F.broadcast(ranked.select(F.col("log_type").alias("name"))), same)
+             .select("name", F.col("paying_price").alias("value")))
+    return (ranked.join(F.broadcast(exact_percentiles(shown, [0.5, 0.99])), same)
+            .select("log_type", "rank", "doc_count", "avg_paying", F.col("percentiles")[0].alias("p50_paying"),
+                    F.col("percentiles")[1].alias("p99_paying"), "sum_paying", "avg_bidding", "min_bidding", "max_bidding",
+                    "sum_bidding"))
 
 
 def geo_grid_counts(docs: DataFrame, precision: int = 2) -> DataFrame:

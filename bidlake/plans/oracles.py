@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import activity, attendance, campaigns, ingest, reports, search_index, sessions, streams, tables, traffic, upkeep
+from . import activity, attendance, audiences, bidding, campaigns, ingest, reports, search_index, sessions, streams, tables, traffic, upkeep
 
 
 def oracle_queries() -> dict[str, str]:
@@ -60,6 +60,9 @@ def oracle_queries() -> dict[str, str]:
         "erase_users": upkeep.ERASE_USERS_SQL,
         "invalid_traffic_refunds": traffic.INVALID_TRAFFIC_REFUNDS_SQL,
         "search_index_load": search_index.SEARCH_INDEX_LOAD_SQL,
+        "bid_strategy_replay": bidding.BID_STRATEGY_REPLAY_SQL,
+        "lookalike_audience": audiences.LOOKALIKE_AUDIENCE_SQL,
+        "retarget_abandoned_clicks": streams.RETARGET_ABANDONED_CLICKS_SQL,
         "source_raw_stream": streams.SOURCE_RAW_STREAM_SQL,
         "budget_alerts": streams.BUDGET_ALERTS_SQL,
         "windowed_price_stream": streams.WINDOWED_PRICE_STREAM_SQL,

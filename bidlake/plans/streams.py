@@ -16,9 +16,10 @@ from ..sources.bid_log import read_bid_log
 from ..sources.stream import read_replay
 from ..sources.tables import read_if_stored
 from ..sources.topic import append_log
+from ..streaming import retargeting as RT
 from ..streaming import sessions as SS
 from ..streaming import windows as W
-from ..streaming.admission import Admission
+from ..streaming.admission import ADMITTED, Admission
 from ..streaming.budgets import BudgetAlerts
 from ..streaming.ingest import IngestJob
 from ..streaming.live_sessions import LiveSessions
@@ -59,9 +60,9 @@ class StreamRun:
         run_until_idle(sink, self.path(f"_checkpoint/{name}"))
         return self.spark.read.parquet(self.path(name))
 
-    def admitted(self) -> Admission:
+    def admitted(self, columns: dict[str, str] = ADMITTED) -> Admission:
         """The log's valid events, those more than 48 hours late set apart."""
-        job = Admission(self.spark, self.path("admission"))
+        job = Admission(self.spark, self.path("admission"), columns=columns)
         self.each_batch("admission", job.process)
         return job
 
@@ -132,6 +133,13 @@ def budget_alerts(spark: SparkSession, data_dir: str, budget: int = 500, root: s
     return job.alerts()
 
 
+def retarget_abandoned_clicks(spark: SparkSession, data_dir: str, hours: int = 24, root: str | None = None) -> DataFrame:
+    """Clicks that no conversion of the same user and advertiser followed within ``hours``, each as it is certain."""
+    run = StreamRun(spark, data_dir, root)
+    events = run.admitted(RT.COLUMNS).admitted_stream(complete=True)
+    return run.appended("abandoned_clicks", RT.abandoned_clicks(events, hours))
+
+
 # Reference SQL (DuckDB) for the final results of the streams: valid events
 # minus those more than 48 hours behind the latest time seen before them.
 ACCEPTED_EVENTS_SELECT = """
@@ -176,3 +184,11 @@ FROM (
         FROM accepted)
 ) GROUP BY 1, 2
 """, [("accepted", ACCEPTED_EVENTS_SELECT)])
+RETARGET_ABANDONED_CLICKS_SQL = with_stages("""
+SELECT ipinyou_id, ts, bid_id, advertiser_id, creative_id FROM counted c
+WHERE stream_id = 3 AND NOT EXISTS (
+  FROM counted v WHERE v.stream_id = 4 AND v.ipinyou_id = c.ipinyou_id AND v.advertiser_id = c.advertiser_id
+    AND v.ts BETWEEN c.ts AND c.ts + INTERVAL 24 HOUR)
+""", [("accepted", ACCEPTED_EVENTS_SELECT),
+      ("counted", """SELECT * FROM accepted QUALIFY row_number() OVER (
+                     PARTITION BY ipinyou_id, ts, bid_id ORDER BY arrival_ts, "partition", "offset") = 1""")])

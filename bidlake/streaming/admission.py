@@ -22,18 +22,21 @@ from ..sources.topic import read_topic
 ARRIVAL = ("partition", "offset", "arrival_ts")
 LATENESS_MS = 48 * 3600 * 1000
 #: What sessions and time windows need of an event.
-ADMITTED = ["ipinyou_id", "ts", "stream_id", "paying_price", "bidding_price"]
-SCHEMA = ("partition int, offset bigint, ipinyou_id string, ts timestamp, stream_id int, "
-          "paying_price decimal(18,4), bidding_price decimal(18,4)")
+ADMITTED = {"ipinyou_id": "string", "ts": "timestamp", "stream_id": "int", "paying_price": "decimal(18,4)",
+            "bidding_price": "decimal(18,4)"}
 
 
 class Admission:
-    """Folders ``valid``, ``judged`` and ``progress`` under ``root``; batch N owns its part of each."""
+    """Folders ``valid``, ``judged`` and ``progress`` under ``root``; batch N owns its part of each.
 
-    def __init__(self, spark: SparkSession, root: str, allowed_lateness_ms: int = LATENESS_MS):
+    ``columns`` names what the admitted events keep, with types; ``ts`` must be among them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, allowed_lateness_ms: int = LATENESS_MS, columns: dict[str, str] = ADMITTED):
         self.spark = spark
         self.root = root.rstrip("/")
         self.allowed_lateness_ms = allowed_lateness_ms
+        self.columns = columns
         self.latest: dict[int, datetime] | None = None
 
     def latest_before(self, batch_id: int) -> datetime | None:
@@ -46,7 +49,7 @@ class Admission:
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
         """Admit one micro-batch of raw records, later than those of all earlier batches."""
-        valid = valid_events(raw, extra=ARRIVAL).select(*ARRIVAL, *ADMITTED)
+        valid = valid_events(raw, extra=ARRIVAL).select(*dict.fromkeys([*ARRIVAL, *self.columns]))
         folder = f"{self.root}/valid/batch_id={batch_id}"
         valid.write.mode("overwrite").parquet(folder)
 
@@ -56,7 +59,7 @@ class Admission:
         late = is_late(self.allowed_lateness_ms)
         (events.withColumn("max_seen_ts", F.greatest("max_seen_ts", F.lit(before).cast("timestamp")))
          .withColumn("late", F.coalesce(late, F.lit(False))).withColumn("segment", F.lit(batch_id))
-         .observe(seen, F.max("max_seen_ts").alias("latest")).drop("max_seen_ts", "arrival_ts")
+         .observe(seen, F.max("max_seen_ts").alias("latest")).drop("max_seen_ts", *{"arrival_ts"} - self.columns.keys())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("late", "segment", "partition").parquet(f"{self.root}/judged"))
         # without valid events the batch leaves the latest time as it was
@@ -74,6 +77,7 @@ class Admission:
 
         ``complete``: the log has ended, so everything that waits for more events is emitted.
         """
-        events = read_topic(self.spark, f"{self.root}/judged/late=false", SCHEMA, end_column="ts" if complete else None)
+        schema = ", ".join(f"{name} {kind}" for name, kind in {"partition": "int", "offset": "bigint", **self.columns}.items())
+        events = read_topic(self.spark, f"{self.root}/judged/late=false", schema, end_column="ts" if complete else None)
         # one more millisecond: an event that is late by just the allowance may still extend a session
         return events.withWatermark("ts", f"{self.allowed_lateness_ms + 1} milliseconds")

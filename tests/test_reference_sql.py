@@ -4,13 +4,15 @@ import os
 
 import pytest
 
-from bidlake.plans import activity, attendance, campaigns, ingest, reports, search_index, sessions, streams, tables, traffic, upkeep
+from bidlake.plans import (activity, attendance, audiences, bidding, campaigns, ingest, reports, search_index, sessions, streams,
+                           tables, traffic, upkeep)
 from bidlake.plans.oracles import oracle_queries
 from tests.compare import assert_same, duckdb_for
 
-MODULES = [ingest, reports, activity, sessions, attendance, tables, streams, campaigns, upkeep, search_index, traffic]
+MODULES = [ingest, reports, activity, sessions, attendance, tables, streams, campaigns, upkeep, search_index, traffic, bidding, audiences]
 # replayed streams take a while; they are checked on the smallest folder
-STREAMS = {"source_raw_stream", "windowed_price_stream", "sliding_log_type_counts", "session_lifecycle", "budget_alerts"}
+STREAMS = {"source_raw_stream", "windowed_price_stream", "sliding_log_type_counts", "session_lifecycle", "budget_alerts",
+           "retarget_abandoned_clicks"}
 
 
 def job(name):
