@@ -91,11 +91,16 @@ class BidLog:
         listed, which are looked up after the session windows."""
         return self.with_records(self.session_ids(records), records)
 
-    def session_ids(self, records) -> DataFrame:
-        """Valid events with the start of their session and what ``records`` are looked up by."""
+    def session_ids(self, records, valid: DataFrame | None = None) -> DataFrame:
+        """Valid events with the start of their session and what ``records`` are looked up by.
+
+        ``valid`` are these events, where they are stored already.
+        """
         ids = list(dict.fromkeys(LOOKUP_COLUMN[r] for r in records))
-        # the session windows read the events twice; the log is parsed once
-        return assign_sessions(staged(self.spark, self.valid().select(*EVENT_KEY, *ids), "session-input"))
+        if valid is None:
+            # the session windows read the events twice; the log is parsed once
+            valid = staged(self.spark, self.valid().select(*EVENT_KEY, *ids), "session-input")
+        return assign_sessions(valid.select(*EVENT_KEY, *ids))
 
     def with_records(self, events: DataFrame, records) -> DataFrame:
         return self.enricher.enrich(events, only=records).select(*EVENT_KEY, "ts_start", *records)

@@ -1,6 +1,6 @@
 """Load the daily documents into a search engine's daily indices.
 
-The job writes bulk files: a line that names a document's index, type and id, then a
+The job writes bulk files, compressed as the engine takes them: a line that names a document's index, type and id, then a
 line with the document.  Spark moves a load's files to their place when all of them
 are written, so a load that fails leaves none.  Documents are put under their id, so
 loading one again replaces it.
@@ -54,7 +54,7 @@ def write_bulk_load(documents: DataFrame, root: str, prefix: str = PREFIX) -> No
     """Add the bulk files of one load to ``root``, after those of all earlier loads."""
     earlier = read_if_stored(documents.sparkSession, f"{root}/loads")
     load = 0 if earlier is None else earlier.agg(F.max("load")).first()[0] + 1
-    bulk_records(documents, prefix).write.text(f"{root}/bulk/load={load}")
+    bulk_records(documents, prefix).write.option("compression", "gzip").text(f"{root}/bulk/load={load}")
     documents.sparkSession.range(1).select(F.lit(load).alias("load")).coalesce(1).write.mode("append").parquet(f"{root}/loads")
 
 

@@ -16,7 +16,7 @@ from ..operators.keyed import latest_per_key
 from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
-from ..sources.tables import POSITION_ORDER, KeyedTable, read_if_stored, staged
+from ..sources.tables import POSITION_ORDER, REPLACED, SLICE, KeyedTable, read_if_stored, staged
 from .pipeline import ARRIVAL, EVENT_KEY, BidLog, with_stages
 
 SESSION_KEY = ["ipinyou_id", "ts_start"]
@@ -24,6 +24,8 @@ DOCUMENT_KEY = ["event_date", "bid_id"]
 DEFAULT_RANGE = ("2013-06-05 00:00:00", "2013-06-06 11:59:59.999")
 # Batch id owned by whole-log rewrites; stream micro-batches use 0, 1, 2, ...
 WHOLE_LOG_BATCH = -1
+# True for a stored event whose document that of a later event of its batch replaces.
+DOCUMENT_REPLACED = "_document_replaced"
 
 
 def event_columns(df: DataFrame) -> list[str]:
@@ -33,7 +35,7 @@ def event_columns(df: DataFrame) -> list[str]:
 
 
 def document_columns(df: DataFrame) -> list[str]:
-    skip = set(DOCUMENT_KEY) | set(POSITION_ORDER) | {"batch_id"}
+    skip = set(DOCUMENT_KEY) | set(POSITION_ORDER) | {"batch_id", REPLACED}
     return [*DOCUMENT_KEY, *[c for c in df.columns if c not in skip]]
 
 
@@ -75,6 +77,26 @@ def write_documents(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) ->
     return table
 
 
+def write_stored_set(log: BidLog, root: str) -> str:
+    """Store the events, documents and sessions of ``log`` in ``root``.
+
+    The log is parsed, dealt and enriched once, for the events; documents and sessions
+    are made from these.  Events are dealt as documents are, by date and bid id, which
+    both keys hold: so the current rows of both tables are known as events are written.
+    """
+    events, documents = events_table(log.spark, f"{root}/events"), documents_table(log.spark, f"{root}/documents")
+    rows = documents.dealt(log.valid(extra=ARRIVAL).withColumn("event_date", event_date()))
+    rows = documents.marked(rows, [SLICE]).withColumnRenamed(REPLACED, DOCUMENT_REPLACED)
+    rows = events.marked(rows, ["event_date", SLICE]).drop("event_date", SLICE)
+    events.write_batch(log.enricher.enrich(rows), WHOLE_LOG_BATCH, shuffle=False)
+
+    stored = log.spark.read.parquet(events.batch_path(WHOLE_LOG_BATCH))
+    found = stored.drop(REPLACED).withColumnRenamed(DOCUMENT_REPLACED, REPLACED).withColumn("event_date", event_date())
+    documents.write_batch(search_documents(found), WHOLE_LOG_BATCH, shuffle=False)
+    write_sessions(log, f"{root}/sessions", valid=stored)
+    return root
+
+
 def stored_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> KeyedTable:
     """The daily documents stored in ``root``; only if there are none is the table written first."""
     if root and read_if_stored(spark, root) is not None:
@@ -125,15 +147,17 @@ def sessions_table(spark: SparkSession, root: str) -> SessionTable:
     return SessionTable(spark, root, SESSION_KEY, ["batch_id", "ts_end"], cluster_by=SESSION_KEY, find_by="ipinyou_id")
 
 
-def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> SessionTable:
+def write_sessions(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH, valid: DataFrame | None = None) -> SessionTable:
     """Rewrite the keyed session table with every session of the log.
 
+    ``valid`` are the log's valid events, where they are stored already.
+
     The three session aggregates (bounds and first event, keyword counters,
     log-type counters) read the session-assigned events, which are stored once
     as narrow rows of ids.
     """
     table = sessions_table(log.spark, root)
-    events = staged(log.spark, log.session_ids(SESSION_RECORDS), "session-events")
+    events = staged(log.spark, log.session_ids(SESSION_RECORDS, valid), "session-events")
     table.write_batch(S.session_records(log.with_records(events, SESSION_RECORDS), first_id=True), batch_id)
     if batch_id == WHOLE_LOG_BATCH:
         table.note_rewrite()
@@ -215,10 +239,8 @@ def bid_log_backfill(spark: SparkSession, data_dir: str, root: str | None = None
     base = (root or shared_dir(spark, "backfill")).rstrip("/")
     log = BidLog(spark, data_dir)
     log.rejects().write.mode("overwrite").parquet(f"{base}/rejects")
-    write_events(log, f"{base}/events")
-    docs = write_documents(log, f"{base}/documents")
-    write_sessions(log, f"{base}/sessions")
-    return read_documents(docs)
+    write_stored_set(log, base)
+    return read_documents(documents_table(spark, f"{base}/documents"))
 
 
 # Reference SQL (DuckDB): one user's latest stored events on one day.

@@ -20,11 +20,11 @@ from ..operators.enrich import BROADCAST_MAX_ROWS, Enricher
 from ..operators.reenrich import CHANGE_FLAGS, any_changed, reenriched
 from ..session import ensure_conf, shared_dir
 from ..sources.dictionaries import Dictionaries
-from ..sources.tables import staged
+from ..sources.tables import REPLACED, staged
 from .activity import heavy_users
 from .pipeline import EVENT_KEY, LOOKUP_COLUMN, BidLog, with_stages
 from .tables import (SESSION_KEY, SESSION_RECORDS, WHOLE_LOG_BATCH, documents_table, events_table, sessions_table,
-                     read_documents, read_events, read_sessions, write_documents, write_events, write_sessions)
+                     read_documents, read_events, read_sessions, write_stored_set)
 
 # Log type of an event with which a user converted.
 CONVERSION = 4
@@ -32,14 +32,6 @@ CONVERSION = 4
 LOOKUP_IDS = 1000
 
 
-def write_stored_set(log: BidLog, root: str) -> str:
-    """Store the events, documents and sessions of ``log`` in ``root``."""
-    write_events(log, f"{root}/events")
-    write_documents(log, f"{root}/documents")
-    write_sessions(log, f"{root}/sessions")
-    return root
-
-
 def stored_set(spark: SparkSession, root: str) -> dict:
     return {"events": events_table(spark, f"{root}/events"), "documents": documents_table(spark, f"{root}/documents"),
             "sessions": sessions_table(spark, f"{root}/sessions")}
@@ -69,8 +61,11 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame | None = No
     gone = staged(spark, gone.select("ipinyou_id").distinct(), "erased-ids")
     if gone.count() <= BROADCAST_MAX_ROWS:
         gone = F.broadcast(gone)
-    left = {name: table.rewritten(f"{target}/{name}", table.stored().join(gone, "ipinyou_id", "left_anti"))
-            for name, table in stored_set(spark, source).items()}
+    tables = stored_set(spark, source)
+    # which document is the current one may change; the keys of events and sessions name the user
+    rows = {name: table.stored().drop(*[REPLACED] if name == "documents" else []) for name, table in tables.items()}
+    left = {name: table.rewritten(f"{target}/{name}", rows[name].join(gone, "ipinyou_id", "left_anti"))
+            for name, table in tables.items()}
     return left["documents"].read().select("event_date", "bid_id", "ipinyou_id", "ts")
 
 
@@ -139,7 +134,7 @@ def reenrich_stored_events(spark: SparkSession, data_dir: str, source: str, targ
     recounted = S.session_records(enricher.enrich(assigned.join(stale, SESSION_KEY, "left_semi"), only=SESSION_RECORDS), first_id=True)
     sessions = old["sessions"].stored()
     old["sessions"].rewritten(f"{target}/sessions", sessions.join(stale, SESSION_KEY, "left_anti").unionByName(
-        recounted.withColumn("batch_id", F.lit(WHOLE_LOG_BATCH))))
+        recounted.withColumns({"batch_id": F.lit(WHOLE_LOG_BATCH), REPLACED: F.lit(False)})))
 
     changed = reenriched(old["events"].read(), enricher).where(any_changed()).select(*EVENT_KEY, *flags)
     return staged(spark, changed, "changed-events")

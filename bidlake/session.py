@@ -21,6 +21,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    # stored tables are written once and take a third less room than with the default
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 

@@ -4,7 +4,10 @@ A keyed table is a folder of Parquet batch directories (``batch_id=N``).
 Writing a batch overwrites only its own directory, so replaying a batch is
 idempotent.  Readers keep, per key, the row with the greatest ordering
 tuple (by default the source record's arrival time and stream position),
-and compaction writes that same result to a new folder.  The live stream
+and compaction writes that same result to a new folder.  Within a batch that
+row is found as the batch is written: rows with one key are dealt to one task
+anyway, and all but the latest are marked.  A table of one batch is thus read
+without a shuffle.  The live stream
 writes one batch per micro-batch; a whole-log rewrite (backfill) owns its
 own batch id, so the two can share a table.  Daily documents are further
 partitioned by ``event_date`` inside each batch, so a time-range read
@@ -13,10 +16,11 @@ opens only the dates it spans.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.keyed import latest_per_key
@@ -24,6 +28,9 @@ from ..session import shared_dir
 
 POSITION_ORDER = ["arrival_ts", "partition", "offset"]
 SLICES_PER_PARTITION = 8
+#: True for a stored row that a later one of its batch replaces.
+REPLACED = "_replaced"
+SLICE = "_slice"
 NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
@@ -73,20 +80,35 @@ class KeyedTable:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={int(batch_id)}"
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal rows over tasks the way they are stored.
+    def spread(self, rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
+        """Deal rows over tasks the way they are stored, and mark those that a later one replaces."""
+        return self.marked(self.dealt(rows), [SLICE] if self.partition_by else [], order).drop(SLICE)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt over tasks the way they are stored.
 
         Hashing on all clustering columns (user and time, say) spreads one busy
         user's rows over every task.  With ``partition_by`` each value gets a
-        few hash slices: a busy day is written by several tasks, and no task
-        writes a file into every day.
+        few hash slices, numbered in the column ``SLICE``: a busy day is written by
+        several tasks, and no task writes a file into every day.  The clustering
+        columns are part of the key, so rows with one key meet in a task.
         """
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         if self.partition_by:
-            return rows.repartition(n, *self.partition_by,
-                                    F.pmod(F.xxhash64(*self.cluster_by), F.lit(SLICES_PER_PARTITION)))
+            rows = rows.withColumn(SLICE, F.pmod(F.xxhash64(*self.cluster_by), F.lit(SLICES_PER_PARTITION)))
+            return rows.repartition(n, *self.partition_by, SLICE)
         return rows.repartition(n, *self.cluster_by)
 
+    def marked(self, rows: DataFrame, dealt_by: Sequence[str] = (), order: Sequence[str] | None = None) -> DataFrame:
+        """``rows`` with the column ``REPLACED``.
+
+        ``dealt_by`` names columns that depend on the key and by which the rows were
+        dealt, so that Spark need not deal them again.
+        """
+        latest_first = [F.col(c).desc() for c in order or self.order if c in rows.columns]
+        later = F.lag(F.lit(True)).over(Window.partitionBy(*dealt_by, *self.keys).orderBy(*latest_first))
+        return rows.withColumn(REPLACED, later.isNotNull())
+
     def write_batch(self, rows: DataFrame, batch_id: int, shuffle: bool = True) -> None:
         """Replace batch ``batch_id`` with ``rows`` (already one row per key or not).
 
@@ -103,11 +125,15 @@ class KeyedTable:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.batch_path(batch_id))
 
-    def write_batches(self, rows: DataFrame, batch_col: str) -> None:
-        """Write many batches in one pass, one directory per ``batch_col`` value."""
+    def write_batches(self, rows: DataFrame, batch_col: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write many batches in one pass, one directory per ``batch_col`` value.
+
+        ``derive`` adds columns row by row; it runs in the writing tasks, so what it
+        adds is not shuffled.
+        """
         out = rows.withColumnRenamed(batch_col, "batch_id")
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        rows = out.repartitionByRange(n, "batch_id", *self.cluster_by).sortWithinPartitions("batch_id", *self.cluster_by)
+        rows = derive(out.repartitionByRange(n, "batch_id", *self.cluster_by).sortWithinPartitions("batch_id", *self.cluster_by))
         self._filtered(rows.write.mode("overwrite").partitionBy("batch_id")).parquet(self.root)
 
     def stored(self) -> DataFrame:
@@ -135,12 +161,20 @@ class KeyedTable:
         ``only`` picks keys among the stored rows, before the current row of each is looked for.
         """
         rows = only(self.stored()) if only else self.stored()
+        return self._current(rows, order)
+
+    def _current(self, rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
+        if REPLACED in rows.columns:
+            rows = rows.where(~F.coalesce(REPLACED, F.lit(False))).drop(REPLACED)
+            if len({re.search(r"/batch_id=([^/]+)/", f)[1] for f in self.stored().inputFiles()}) <= 1:
+                return rows.select(*self.keys, *[c for c in rows.columns if c not in self.keys])
         return latest_per_key(rows, self.keys, list(order or self.order), drop_order=False)
 
     def compact(self, target: str, order: Sequence[str] | None = None) -> "KeyedTable":
         """Write the current content to ``target`` as a single batch."""
         out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by, self.find_by)
-        out.write_batch(self.read(order).drop("batch_id"), 0)
+        rows = self.spread(self.stored().drop(REPLACED), order).where(~F.col(REPLACED))
+        out.write_batch(rows.drop("batch_id"), 0, shuffle=False)
         return out
 
     def scan(self, t_from, t_to, ts_col: str = "ts") -> DataFrame:
@@ -153,4 +187,4 @@ class KeyedTable:
         """
         lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
         rows = self.stored().where(F.col("event_date").between(F.to_date(lo), F.to_date(hi)))
-        return latest_per_key(rows, self.keys, self.order, drop_order=False).where(F.col(ts_col).between(lo, hi))
+        return self._current(rows).where(F.col(ts_col).between(lo, hi))

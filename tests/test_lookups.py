@@ -59,6 +59,15 @@ def test_documents_loaded_twice_stand_once_in_their_index(spark, sf_small, tmp_p
     assert spark.read.text(f"{root}/bulk").count() == 4 * len(found)
 
 
+def test_bulk_files_are_compressed(spark, tmp_path):
+    """A made-up document whose text repeats takes a fraction of its length on disk."""
+    docs = spark.range(1).selectExpr("'id' as bid_id", "'user' as ipinyou_id", "repeat('keyword,', 10000) as keywords",
+                                     "timestamp'2013-06-05 12:00:00' as ts", "1.5D as paying_price", "named_struct('name', 'city') as ext_city")
+    search_index.write_bulk_load(docs, str(tmp_path))
+    assert sum(f.stat().st_size for f in (tmp_path / "bulk").rglob("part-*")) < 8000
+    assert len(search_index.indexed_documents(spark, str(tmp_path)).first().keywords) == 80000
+
+
 def test_a_load_that_fails_adds_no_document(spark, sf_small, tmp_path):
     root = str(tmp_path / "index")
     documents = tables.read_documents(tables.write_documents(BidLog(spark, sf_small), str(tmp_path / "documents")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlake.operators.attendance import keyword_places
 from bidlake.plans import tables
+from bidlake.plans.pipeline import BidLog
 from bidlake.plans.streams import StreamRun, source_raw_stream
 from bidlake.sources.bid_log import read_bid_log
 from bidlake.sources.tables import KeyedTable, read_if_stored
@@ -38,6 +39,30 @@ def test_compaction_only_reads_its_source(spark, sf_small, tmp_path):
     assert sorted(map(str, compacted.collect())) == sorted(map(str, whole.collect()))
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_a_table_of_one_batch_is_read_without_a_shuffle(spark, sf_small, tmp_path):
+    documents = tables.sink_daily_documents(spark, sf_small, str(tmp_path / "documents"))
+    assert shuffles(documents) == 0
+    assert documents.count() == documents.select("event_date", "bid_id").distinct().count() > 0
+
+
+def test_a_stored_set_holds_what_its_tables_hold_alone(spark, sf_small, tmp_path):
+    """Documents and sessions made from the stored events equal those made from the log."""
+    root = tables.write_stored_set(BidLog(spark, sf_small), str(tmp_path / "set"))
+    found = [tables.read_events(tables.events_table(spark, f"{root}/events")),
+             tables.read_documents(tables.documents_table(spark, f"{root}/documents")),
+             tables.read_sessions(tables.sessions_table(spark, f"{root}/sessions"))]
+    assert [shuffles(f) for f in found] == [0, 0, 0]
+    for got, sink in zip(found, (tables.sink_events, tables.sink_daily_documents, tables.sink_sessions)):
+        want = sink(spark, sf_small)
+        assert got.columns == want.columns
+        plain = lambda df: sorted(str([sorted(v.items(), key=str) if isinstance(v, dict) else v for v in r]) for r in df.collect())
+        assert plain(got) == plain(want)
+
+
 def test_range_scan_only_reads_stored_documents(spark, sf_small, tmp_path):
     root = str(tmp_path / "documents")
     docs = tables.sink_daily_documents(spark, sf_small, root)
