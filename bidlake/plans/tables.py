@@ -195,9 +195,9 @@ def event_table_compaction(spark: SparkSession, data_dir: str, source: str | Non
     """
     src = events_table(spark, source or shared_dir(spark, "events-hourly"))
     if source is None:
-        rows = BidLog(spark, data_dir).enriched(extra=ARRIVAL).withColumn(
-            "_hour", F.floor(F.unix_seconds("arrival_ts") / F.lit(3600)).cast("bigint"))
-        src.write_batches(rows, "_hour")
+        log = BidLog(spark, data_dir)
+        rows = log.valid(extra=ARRIVAL).withColumn("_hour", F.floor(F.unix_seconds("arrival_ts") / F.lit(3600)).cast("bigint"))
+        src.write_batches(rows, "_hour", log.enricher.enrich)
     compacted = src.compact(target or shared_dir(spark, "events-compacted"),
                             order=["batch_id", *POSITION_ORDER])
     return read_events(compacted)

@@ -49,6 +49,10 @@ def test_a_table_of_one_batch_is_read_without_a_shuffle(spark, sf_small, tmp_pat
     assert documents.count() == documents.select("event_date", "bid_id").distinct().count() > 0
 
 
+def test_a_compacted_table_is_read_without_a_shuffle(spark, sf_small):
+    assert shuffles(tables.event_table_compaction(spark, sf_small)) == 0
+
+
 def test_a_stored_set_holds_what_its_tables_hold_alone(spark, sf_small, tmp_path):
     """Documents and sessions made from the stored events equal those made from the log."""
     root = tables.write_stored_set(BidLog(spark, sf_small), str(tmp_path / "set"))
