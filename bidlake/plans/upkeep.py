@@ -30,6 +30,8 @@ from .tables import (SESSION_KEY, SESSION_RECORDS, WHOLE_LOG_BATCH, documents_ta
 CONVERSION = 4
 # Up to so many users are looked up by id in the files.
 LOOKUP_IDS = 1000
+# Up to so many are sent to every task; ids are short, so these take some 200 MB.
+BROADCAST_IDS = 2_000_000
 
 
 def stored_set(spark: SparkSession, root: str) -> dict:
@@ -83,14 +85,15 @@ def export_user_records(spark: SparkSession, data_dir: str, users: DataFrame | N
         users = tables["events"].stored().where(F.col("stream_id") == CONVERSION)
     asked = staged(spark, users.select("ipinyou_id").where("ipinyou_id is not null").distinct(), "asked-ids")
     few = [r.ipinyou_id for r in asked.limit(LOOKUP_IDS + 1).collect()]
+    if len(few) > LOOKUP_IDS and asked.count() <= BROADCAST_IDS:
+        asked = F.broadcast(asked)
 
     def theirs(rows: DataFrame) -> DataFrame:
         # a few ids are looked up in the files; many are joined
         return rows.where(F.col("ipinyou_id").isin(few)) if len(few) <= LOOKUP_IDS else rows.join(asked, "ipinyou_id", "left_semi")
 
     # a document may have passed from one user to another, so its current row is picked among all users'
-    held = theirs(tables["documents"].stored()).select("event_date", "bid_id").distinct()
-    documents = read_documents(tables["documents"], only=lambda rows: rows.join(held, ["event_date", "bid_id"], "left_semi"))
+    documents = read_documents(tables["documents"])
     found = {"event": (read_events(tables["events"], only=theirs), "ts", F.col("bid_id")),
              "document": (theirs(documents), "ts", F.col("bid_id")),
              "session": (read_sessions(tables["sessions"], only=theirs), "ts_start", F.lit(None).cast("string"))}

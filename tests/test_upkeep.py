@@ -49,3 +49,11 @@ def test_exports_hold_what_the_tables_hold_about_the_users_asked_for(spark, tmp_
     assert ask("ann") == ann and ask("bob", "bob", None, "nobody") == bob and ask("nobody") == []
     monkeypatch.setattr(upkeep, "LOOKUP_IDS", 1)
     assert ask("ann", "bob") == sorted(ann + bob)
+
+
+def test_many_users_are_asked_for_without_shuffling_the_tables(spark, sf_small, monkeypatch):
+    few = sorted(map(str, upkeep.export_user_records(spark, sf_small).collect()))
+    monkeypatch.setattr(upkeep, "LOOKUP_IDS", 1)
+    many = upkeep.export_user_records(spark, sf_small)
+    assert "SortMergeJoin" not in many._jdf.queryExecution().executedPlan().toString()
+    assert len(many.collect()) == len(few) > 1
