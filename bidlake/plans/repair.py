@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.documents import event_date, search_documents
@@ -11,6 +11,12 @@ from ..sources.tables import POSITION_ORDER, KeyedTable, staged
 from .tables import DOCUMENT_KEY, document_columns
 
 
+def digest(columns: list[str]) -> Column:
+    """32 bytes that stand for the values of ``columns``: equal for equal rows, where null equals null."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), options), 256))
+
+
 def repair_daily_documents(events: KeyedTable, documents: KeyedTable) -> DataFrame:
     """Store the documents that are missing or outdated, and return one row for each.
 
@@ -25,8 +31,9 @@ def repair_daily_documents(events: KeyedTable, documents: KeyedTable) -> DataFra
     right = latest_per_key(search_documents(current), DOCUMENT_KEY, POSITION_ORDER, drop_order=False)
     stored = documents.read()
     compared = [c for c in document_columns(stored) if c not in DOCUMENT_KEY]
-    held = stored.select(*DOCUMENT_KEY, F.struct(*compared).alias("_held"))
-    problem = F.when(F.col("_held").isNull(), "missing").when(~F.struct(*compared).eqNullSafe(F.col("_held")), "outdated")
+    # only digests of the stored documents are shuffled to the right ones
+    held = stored.select(*DOCUMENT_KEY, digest(compared).alias("_held"))
+    problem = F.when(F.col("_held").isNull(), "missing").when(digest(compared) != F.col("_held"), "outdated")
     wrong = staged(spark, right.join(held, DOCUMENT_KEY, "left").withColumn("problem", problem).drop("_held")
                    .where(F.col("problem").isNotNull()), "wrong-documents")
     if not wrong.isEmpty():
