@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.user_agent import classify_user_agent
+from ..functions.user_agent import with_agent_labels
 from ..sources.dictionaries import DICTIONARY_TABLES, SIZES, Dictionaries
 
 # Largest dictionary (rows) that is shipped to every task as a broadcast.
@@ -171,7 +171,7 @@ class Enricher:
 
     @staticmethod
     def with_user_agent(events: DataFrame) -> DataFrame:
-        return events.withColumn("ext_user_agent", classify_user_agent("user_agent"))
+        return with_agent_labels(events, "user_agent", "ext_user_agent")
 
     def enrich(self, events: DataFrame, flag_misses: bool = False, only=None) -> DataFrame:
         """The six enrichments, appended in the bundle's column order.

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from bidlake.functions.geo import geohash, haversine_m
-from bidlake.functions.user_agent import classify_user_agent
+from bidlake.functions.user_agent import classify_user_agent, with_agent_labels
 
 
 def test_geohash_known_cells(spark):
@@ -43,3 +43,20 @@ def test_user_agent_labels(spark):
     got = [tuple(r[0]) for r in df.select(classify_user_agent("ua")).collect()]
     assert got[:-1] == [want for _, want in agents]
     assert got[-1] == ("unknown", "Unknown", "Unknown", "Unknown")
+
+
+def test_user_agent_rules_are_mostly_plain_text(spark):
+    # a regular expression costs far more than looking for a text, and every event is labelled
+    assert str(classify_user_agent("ua")).upper().count("RLIKE") <= 10
+
+
+def test_user_agent_words_and_case(spark):
+    # agents made up for the test: a word inside a longer one, other case, letters that only look alike in lower case
+    agents = [("Mozilla/5.0 (X11; Linux) Bottle/1", ("Browser", "Unknown", "Linux", "Computer")),
+              ("MY-BOT", ("Robot", "Robot/Spider", "Unknown", "Unknown")),
+              ("WGET/1.2", ("Downloading tool", "Downloading tool", "Unknown", "Unknown")),
+              ("see wget/1.2", ("unknown", "Unknown", "Unknown", "Unknown")),
+              ("Dalvi\u212a/1.6", ("unknown", "Unknown", "Unknown", "Unknown"))]
+    df = spark.createDataFrame([(a,) for a, _ in agents], "ua string")
+    assert [tuple(r.labels) for r in with_agent_labels(df, "ua", "labels").collect()] == [want for _, want in agents]
+    assert [tuple(r[0]) for r in df.select(classify_user_agent("ua")).collect()] == [want for _, want in agents]
