@@ -16,7 +16,8 @@ from ..operators.keyed import latest_per_key
 from ..operators.topk import number_rows
 from ..operators.parse import EVENT_COLUMNS
 from ..session import shared_dir
-from ..sources.tables import POSITION_ORDER, REPLACED, SLICE, KeyedTable, read_if_stored, staged
+from ..sources.tables import (POSITION_ORDER, REPLACED, SLICE, KeyedTable, read_if_stored, staged,
+                              write_events_with_documents)
 from .pipeline import ARRIVAL, EVENT_KEY, BidLog, with_stages
 
 SESSION_KEY = ["ipinyou_id", "ts_start"]
@@ -24,8 +25,6 @@ DOCUMENT_KEY = ["event_date", "bid_id"]
 DEFAULT_RANGE = ("2013-06-05 00:00:00", "2013-06-06 11:59:59.999")
 # Batch id owned by whole-log rewrites; stream micro-batches use 0, 1, 2, ...
 WHOLE_LOG_BATCH = -1
-# True for a stored event whose document that of a later event of its batch replaces.
-DOCUMENT_REPLACED = "_document_replaced"
 
 
 def event_columns(df: DataFrame) -> list[str]:
@@ -54,7 +53,7 @@ def write_events(log: BidLog, root: str, batch_id: int = WHOLE_LOG_BATCH) -> Key
 
 
 def read_events(table: KeyedTable, only=None) -> DataFrame:
-    rows = table.read(only=only)
+    rows = table.read(only=only) if only else table.read_whole()
     return rows.select(*event_columns(rows))
 
 
@@ -81,18 +80,11 @@ def write_stored_set(log: BidLog, root: str) -> str:
     """Store the events, documents and sessions of ``log`` in ``root``.
 
     The log is parsed, dealt and enriched once, for the events; documents and sessions
-    are made from these.  Events are dealt as documents are, by date and bid id, which
-    both keys hold: so the current rows of both tables are known as events are written.
+    are made from these.
     """
     events, documents = events_table(log.spark, f"{root}/events"), documents_table(log.spark, f"{root}/documents")
     rows = documents.dealt(log.valid(extra=ARRIVAL).withColumn("event_date", event_date()))
-    rows = documents.marked(rows, [SLICE]).withColumnRenamed(REPLACED, DOCUMENT_REPLACED)
-    rows = events.marked(rows, ["event_date", SLICE]).drop("event_date", SLICE)
-    events.write_batch(log.enricher.enrich(rows), WHOLE_LOG_BATCH, shuffle=False)
-
-    stored = log.spark.read.parquet(events.batch_path(WHOLE_LOG_BATCH))
-    found = stored.drop(REPLACED).withColumnRenamed(DOCUMENT_REPLACED, REPLACED).withColumn("event_date", event_date())
-    documents.write_batch(search_documents(found), WHOLE_LOG_BATCH, shuffle=False)
+    stored = write_events_with_documents(rows, ["event_date", SLICE], log.enricher.enrich, events, documents, WHOLE_LOG_BATCH)
     write_sessions(log, f"{root}/sessions", valid=stored)
     return root
 

@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.documents import event_date, search_documents
 from ..operators.keyed import latest_per_key
 from ..session import shared_dir
 
@@ -31,6 +32,10 @@ SLICES_PER_PARTITION = 8
 #: True for a stored row that a later one of its batch replaces.
 REPLACED = "_replaced"
 SLICE = "_slice"
+#: True for a stored event whose document that of a later event of its batch replaces.
+DOCUMENT_REPLACED = "_document_replaced"
+#: Up to so many outdated keys are sent to every task that reads a table.
+BROADCAST_KEYS = 500_000
 NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
@@ -103,24 +108,28 @@ class KeyedTable:
         """``rows`` with the column ``REPLACED``.
 
         ``dealt_by`` names columns that depend on the key and by which the rows were
-        dealt, so that Spark need not deal them again.
+        dealt, so that Spark need not deal them again.  The rows are left in
+        order of the key.
         """
         latest_first = [F.col(c).desc() for c in order or self.order if c in rows.columns]
-        later = F.lag(F.lit(True)).over(Window.partitionBy(*dealt_by, *self.keys).orderBy(*latest_first))
+        later = F.lag(F.lit(True)).over(Window.partitionBy(*dict.fromkeys([*self.keys, *dealt_by])).orderBy(*latest_first))
         return rows.withColumn(REPLACED, later.isNotNull())
 
-    def write_batch(self, rows: DataFrame, batch_id: int, shuffle: bool = True) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, shuffle: bool = True, sort: bool = True) -> None:
         """Replace batch ``batch_id`` with ``rows`` (already one row per key or not).
 
         With ``partition_by`` (say ``event_date``) the batch is split into
         sub-folders, so readers filtering on it skip the others.  Rows that
         were spread before, or a small micro-batch, can skip the clustering
         shuffle (``shuffle=False``); each task writes its rows sorted by the
-        clustering columns.
+        clustering columns.  Rows that :meth:`marked` left in that order need no sort
+        (``sort=False``), which is a large one once they hold their records.
         """
         if shuffle:
             rows = self.spread(rows)
-        w = self._filtered(rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.cluster_by])).write.mode("overwrite"))
+        if sort:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.cluster_by]))
+        w = self._filtered(rows.write.mode("overwrite"))
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.batch_path(batch_id))
@@ -163,10 +172,32 @@ class KeyedTable:
         rows = only(self.stored()) if only else self.stored()
         return self._current(rows, order)
 
+    def read_whole(self) -> DataFrame:
+        """As :meth:`read`, for a large table of many batches: its rows are not shuffled.
+
+        A batch marks what it replaces itself, so few rows are outdated.  They are
+        looked for by key alone, in a job of its own, and left out.
+        """
+        rows = self.stored()
+        if REPLACED not in rows.columns or self._batches() <= 1:
+            return self.read()
+        rows = rows.where(~F.coalesce(REPLACED, F.lit(False))).drop(REPLACED)
+        row = [*self.keys, "batch_id"]
+        later = F.lag(F.lit(True)).over(Window.partitionBy(*self.keys).orderBy(*(F.col(c).desc() for c in self.order)))
+        narrow = rows.select(*dict.fromkeys([*row, *self.order])).withColumn("_later", later)
+        outdated = staged(self.spark, narrow.where("_later").select(*(F.col(c).alias(f"_old_{c}") for c in row)), "outdated-keys")
+        if outdated.count() > BROADCAST_KEYS:
+            return self.read()
+        same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in row]
+        return rows.join(F.broadcast(outdated), same, "left_anti").select(*self.keys, *[c for c in rows.columns if c not in self.keys])
+
+    def _batches(self) -> int:
+        return len({re.search(r"/batch_id=([^/]+)/", f)[1] for f in self.stored().inputFiles()})
+
     def _current(self, rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
         if REPLACED in rows.columns:
             rows = rows.where(~F.coalesce(REPLACED, F.lit(False))).drop(REPLACED)
-            if len({re.search(r"/batch_id=([^/]+)/", f)[1] for f in self.stored().inputFiles()}) <= 1:
+            if self._batches() <= 1:
                 return rows.select(*self.keys, *[c for c in rows.columns if c not in self.keys])
         return latest_per_key(rows, self.keys, list(order or self.order), drop_order=False)
 
@@ -188,3 +219,22 @@ class KeyedTable:
         lo, hi = F.lit(t_from).cast("timestamp"), F.lit(t_to).cast("timestamp")
         rows = self.stored().where(F.col("event_date").between(F.to_date(lo), F.to_date(hi)))
         return self._current(rows).where(F.col(ts_col).between(lo, hi))
+
+
+def write_events_with_documents(valid: DataFrame, dealt_by: Sequence[str], enrich: Callable[[DataFrame], DataFrame],
+                                events: KeyedTable, documents: KeyedTable, batch_id: int) -> DataFrame:
+    """Store enriched events and their daily documents as batch ``batch_id``; return the stored events.
+
+    ``valid`` are events with their ``event_date``, dealt over tasks by ``dealt_by``: by date
+    and bid id, which both keys hold.  So the current rows of both tables are known as the
+    events are written, and the documents, made from these, are not shuffled.
+    """
+    rows = documents.marked(valid, dealt_by).withColumnRenamed(REPLACED, DOCUMENT_REPLACED)
+    rows = events.marked(rows, ["event_date", *dealt_by])
+    rows = enrich(rows.drop(*{"event_date", *dealt_by} - set(events.keys)))
+    events.write_batch(rows, batch_id, shuffle=False, sort=False)
+
+    stored = events.spark.read.schema(rows.schema).parquet(events.batch_path(batch_id))
+    found = stored.drop(REPLACED).withColumnRenamed(DOCUMENT_REPLACED, REPLACED).withColumn("event_date", event_date())
+    documents.write_batch(search_documents(found), batch_id, shuffle=False)
+    return stored

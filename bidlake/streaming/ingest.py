@@ -5,7 +5,7 @@ is handled as a unit, and every step reads what the step before it stored:
 
 1. parse the lines and store them by outcome: rejected with a reason, filtered, valid;
 2. enrich the valid ones and upsert the keyed event table;
-3. derive the batch's daily documents from its stored events;
+3. derive the batch's daily documents from its stored events, as they lie;
 4. cut its stored events into sessions, which join those left open before.
 
 Batch N owns its folder in every table, so when Spark runs a batch again after a
@@ -19,16 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ..operators.documents import event_date, search_documents
+from ..operators.documents import event_date
 from ..operators.enrich import Enricher
 from ..operators.parse import EVENT_COLUMNS, is_valid_event, parse_lines, rejected_lines
 from ..operators.sessions import assign_sessions
 from ..sources.dictionaries import Dictionaries
-from ..sources.tables import KeyedTable
+from ..sources.tables import KeyedTable, write_events_with_documents
 from .live_sessions import LiveSessions
 from .runner import start
 
 ARRIVAL = ("partition", "offset", "arrival_ts")
+#: What sessions keep of a stored event, and the records that are looked up by it.
+SESSION_COLUMNS = ["ipinyou_id", "ts", "bid_id", "city", "stream_id", "ad_exchange", "user_tags", "ext_user_agent"]
+LOOKED_UP = ["ext_city", "ext_state", "ext_log_type", "ext_ad_exchange", "ext_user_tags"]
 
 
 class IngestJob:
@@ -50,11 +53,13 @@ class IngestJob:
         lines.write.mode("overwrite").partitionBy("outcome").parquet(folder)
         valid = self.spark.read.schema(lines.schema).parquet(folder).where("outcome = 'valid'").select(*ARRIVAL, *EVENT_COLUMNS)
 
-        enriched = self.enricher.enrich(self.events.spread(valid))
-        self.events.write_batch(enriched, batch_id, shuffle=False)
-        stored = self.spark.read.schema(enriched.schema).parquet(self.events.batch_path(batch_id))
-        self.documents.write_batch(search_documents(stored).withColumn("event_date", event_date()), batch_id)
-        self.sessions.process(assign_sessions(stored.drop(*ARRIVAL)), batch_id)
+        # a batch spans few days, so every task may write to each of them
+        tasks, dealt_by = int(self.spark.conf.get("spark.sql.shuffle.partitions")), ["event_date", "bid_id"]
+        dealt = valid.withColumn("event_date", event_date()).repartition(tasks, *dealt_by)
+        stored = write_events_with_documents(dealt, dealt_by, self.enricher.enrich, self.events, self.documents, batch_id)
+        # sessions are found on ids; dictionary records are wide and are looked up afterwards
+        assigned = assign_sessions(stored.select(*SESSION_COLUMNS))
+        self.sessions.process(self.enricher.enrich(assigned, only=LOOKED_UP), batch_id)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The job over a stream of raw records (partition, offset, arrival_ts, key, value)."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlake.operators.attendance import keyword_places
-from bidlake.plans import tables
+from bidlake.plans import streams, tables
 from bidlake.plans.pipeline import BidLog
 from bidlake.plans.streams import StreamRun, source_raw_stream
 from bidlake.sources.bid_log import read_bid_log
@@ -53,6 +53,26 @@ def test_a_compacted_table_is_read_without_a_shuffle(spark, sf_small):
     assert shuffles(tables.event_table_compaction(spark, sf_small)) == 0
 
 
+def test_a_table_of_many_batches_is_read_without_shuffling_its_rows(spark, tmp_path):
+    """Each key is current in the batch that brought its latest arrival; null is a key like others."""
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    schema = "k string, v int, arrival_ts timestamp, partition int, offset bigint"
+    for batch_id, rows in enumerate([[("a", 1, 10), ("b", 2, 30), (None, 3, 10)], [("a", 4, 20), ("b", 5, 20), (None, 6, 20)], [("c", 7, 30)]]):
+        table.write_batch(spark.createDataFrame([(k, v, dt.datetime(2013, 6, 5, 0, m), 0, v) for k, v, m in rows], schema), batch_id)
+    whole = table.read_whole()
+    assert "hashpartitioning" not in whole._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.v for r in whole.collect()) == sorted(r.v for r in table.read().collect()) == [2, 4, 6, 7]
+
+
+def test_the_live_job_deals_a_batch_once(spark, sf_small, tmp_path, monkeypatch):
+    """Documents are made from the stored events where these lie."""
+    job = streams.ingest_job(spark, sf_small, str(tmp_path))
+    monkeypatch.setattr(job.documents, "dealt", None)
+    job.process(read_bid_log(spark, sf_small), 0)
+    want = tables.sink_daily_documents(spark, sf_small).select("event_date", "bid_id", "ipinyou_id", "ts")
+    assert sorted(tables.read_documents(job.documents).select(*want.columns).collect()) == sorted(want.collect())
+
+
 def test_a_stored_set_holds_what_its_tables_hold_alone(spark, sf_small, tmp_path):
     """Documents and sessions made from the stored events equal those made from the log."""
     root = tables.write_stored_set(BidLog(spark, sf_small), str(tmp_path / "set"))
