@@ -19,7 +19,7 @@ from ..sources.topic import append_log
 from ..streaming import retargeting as RT
 from ..streaming import sessions as SS
 from ..streaming import windows as W
-from ..streaming.admission import ADMITTED, Admission
+from ..streaming.admission import Admission
 from ..streaming.budgets import BudgetAlerts
 from ..streaming.ingest import IngestJob
 from ..streaming.live_sessions import LiveSessions
@@ -60,9 +60,9 @@ class StreamRun:
         run_until_idle(sink, self.path(f"_checkpoint/{name}"))
         return self.spark.read.parquet(self.path(name))
 
-    def admitted(self, columns: dict[str, str] = ADMITTED) -> Admission:
+    def admitted(self) -> Admission:
         """The log's valid events, those more than 48 hours late set apart."""
-        job = Admission(self.spark, self.path("admission"), columns=columns)
+        job = Admission(self.spark, self.path("admission"))
         self.each_batch("admission", job.process)
         return job
 
@@ -136,7 +136,14 @@ def budget_alerts(spark: SparkSession, data_dir: str, budget: int = 500, root: s
 def retarget_abandoned_clicks(spark: SparkSession, data_dir: str, hours: int = 24, root: str | None = None) -> DataFrame:
     """Clicks that no conversion of the same user and advertiser followed within ``hours``, each as it is certain."""
     run = StreamRun(spark, data_dir, root)
-    events = run.admitted(RT.COLUMNS).admitted_stream(complete=True)
+    job, contacts = Admission(spark, run.path("admission"), columns=RT.COLUMNS), run.path("contacts")
+
+    def process(raw: DataFrame, batch_id: int) -> None:
+        job.process(raw, batch_id)
+        RT.write_contacts(spark, job.admitted, contacts, batch_id)
+
+    run.each_batch("admission", process)
+    events = job.admitted_stream(complete=True, topic=contacts)
     return run.appended("abandoned_clicks", RT.abandoned_clicks(events, hours))
 
 

@@ -72,12 +72,17 @@ class Admission:
         """The valid events that came too late."""
         return self.spark.read.parquet(f"{self.root}/judged").where(F.col("late").cast("boolean"))
 
-    def admitted_stream(self, complete: bool) -> DataFrame:
-        """The admitted events as a stream with their watermark.
+    @property
+    def admitted(self) -> str:
+        """The topic of admitted events."""
+        return f"{self.root}/judged/late=false"
+
+    def admitted_stream(self, complete: bool, topic: str | None = None) -> DataFrame:
+        """The admitted events as a stream with their watermark; ``topic`` holds some of them, by default all.
 
         ``complete``: the log has ended, so everything that waits for more events is emitted.
         """
         schema = ", ".join(f"{name} {kind}" for name, kind in {"partition": "int", "offset": "bigint", **self.columns}.items())
-        events = read_topic(self.spark, f"{self.root}/judged/late=false", schema, end_column="ts" if complete else None)
+        events = read_topic(self.spark, topic or self.admitted, schema, end_column="ts" if complete else None)
         # one more millisecond: an event that is late by just the allowance may still extend a session
         return events.withWatermark("ts", f"{self.allowed_lateness_ms + 1} milliseconds")

@@ -3,13 +3,19 @@
 Spark keeps the clicks that still wait, and the conversions that may answer them, as
 the state of an outer join.  A click is emitted once, when the watermark has passed
 the last time at which a conversion could still count.
+
+Whether an event is a click depends on its first arrival, so all events matter for that.
+It is settled batch by batch on the stored events, and only clicks and conversions,
+a small share, enter the state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import read_if_stored
+
 CLICK, CONVERSION = 3, 4
 EVENT_KEY = ["ipinyou_id", "ts", "bid_id"]
 #: What the job needs of an event, with types.
@@ -17,6 +23,26 @@ COLUMNS = {"ipinyou_id": "string", "ts": "timestamp", "bid_id": "string", "arriv
            "advertiser_id": "int", "creative_id": "string"}
 
 
+def write_contacts(spark: SparkSession, admitted: str, target: str, batch_id: int) -> None:
+    """Add the clicks and conversions that batch ``batch_id`` brought first to the topic ``target``.
+
+    ``admitted`` is the topic of admitted events.  Of the earlier ones, those that may
+    be the same event are read: their time lies within that of the new contacts.
+    """
+    stored = read_if_stored(spark, admitted)
+    if stored is None:
+        return
+    is_new = (F.col("segment") == batch_id) & F.col("stream_id").isin(CLICK, CONVERSION)
+    new = stored.where(is_new)
+    span = new.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+    keys = new.select(*(F.col(c).alias(f"_{c}") for c in EVENT_KEY)).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EVENT_KEY]
+    copies = stored.where(F.col("ts").between(F.lit(span.first), F.lit(span.last))).join(keys, same, "left_semi")
+    first = F.min(F.struct("arrival_ts", "partition", "offset", "segment", "stream_id", "advertiser_id", "creative_id"))
+    (copies.groupBy(*EVENT_KEY).agg(first.alias("_e")).select(*EVENT_KEY, "_e.*").where(is_new).drop("segment")
+     .write.mode("overwrite").partitionBy("partition").parquet(f"{target}/segment={batch_id}"))
+
+
 def abandoned_clicks(events: DataFrame, hours: int = 24) -> DataFrame:
     """Clicks of a stream with a watermark on ts that no conversion follows within ``hours``, both ends included.
 

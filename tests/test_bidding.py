@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlake.operators.bidding import predict_prices, replay_bids
 from bidlake.plans.streams import retarget_abandoned_clicks
+from bidlake.streaming.retargeting import write_contacts
 
 
 def test_the_first_win_above_the_budget_ends_the_day(spark):
@@ -32,3 +33,19 @@ def test_forecasts_learn_what_a_price_depends_on(spark):
 def test_clicks_are_emitted_once_though_the_job_is_started_again(spark, sf_small, tmp_path):
     first = sorted(retarget_abandoned_clicks(spark, sf_small, root=str(tmp_path)).collect())
     assert first and sorted(retarget_abandoned_clicks(spark, sf_small, root=str(tmp_path)).collect()) == first
+
+
+def test_only_first_clicks_and_conversions_wait_for_an_answer(spark, tmp_path):
+    """What an event is depends on its first arrival, in whichever batch that was."""
+    day = dt.datetime(2013, 6, 10)
+    batches = [[("shown", 1), ("clicked", 3), ("clicked", 4)], [("shown", 3), ("clicked", 3), ("bought", 4), (None, 3), ("seen", 1)]]
+    rows = [(n, 0, 10 * n + i, "u", day, bid, day + dt.timedelta(hours=n, minutes=i), kind, 7, "c")
+            for n, batch in enumerate(batches) for i, (bid, kind) in enumerate(batch)]
+    schema = ("segment int, partition int, offset bigint, ipinyou_id string, ts timestamp, bid_id string, arrival_ts timestamp, "
+              "stream_id int, advertiser_id int, creative_id string")
+    admitted, contacts = str(tmp_path / "admitted"), str(tmp_path / "contacts")
+    spark.createDataFrame(rows, schema).write.partitionBy("segment", "partition").parquet(admitted)
+    for batch_id in (0, 1, 1):
+        write_contacts(spark, admitted, contacts, batch_id)
+    found = {(r.segment, r.bid_id, r.stream_id) for r in spark.read.parquet(contacts).collect()}
+    assert found == {(0, "clicked", 3), (1, "bought", 4), (1, None, 3)}
