@@ -94,16 +94,19 @@ class BidLog:
     def session_ids(self, records, valid: DataFrame | None = None) -> DataFrame:
         """Valid events with the start of their session and what ``records`` are looked up by.
 
-        ``valid`` are these events, where they are stored already.
+        ``valid`` are these events, where they are stored already; agent labels stored with
+        them are kept, as they take longer to find than any other record.
         """
-        ids = list(dict.fromkeys(LOOKUP_COLUMN[r] for r in records))
+        labelled = {"ext_user_agent"} & set(valid.columns if valid is not None else [])
+        ids = list(dict.fromkeys(r if r in labelled else LOOKUP_COLUMN[r] for r in records))
         if valid is None:
             # the session windows read the events twice; the log is parsed once
             valid = staged(self.spark, self.valid().select(*EVENT_KEY, *ids), "session-input")
         return assign_sessions(valid.select(*EVENT_KEY, *ids))
 
     def with_records(self, events: DataFrame, records) -> DataFrame:
-        return self.enricher.enrich(events, only=records).select(*EVENT_KEY, "ts_start", *records)
+        missing = [r for r in records if r not in events.columns]
+        return self.enricher.enrich(events, only=missing).select(*EVENT_KEY, "ts_start", *records)
 
     def event_table(self) -> DataFrame:
         """Rows of the keyed event table: latest arrival per (user, ts, bid id)."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField
 
+from ..operators import activity as A
 from ..operators import sessions as S
 from ..operators.documents import search_documents
 from ..operators.enrich import BROADCAST_MAX_ROWS, Enricher
@@ -57,8 +58,12 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame | None = No
     that an erased one had replaced shows again.
     """
     ensure_conf(spark)
-    source = source or write_stored_set(BidLog(spark, data_dir), shared_dir(spark, "stored"))
     target = target or shared_dir(spark, "erased")
+    if source is None:
+        source = write_stored_set(BidLog(spark, data_dir), shared_dir(spark, "stored"))
+        if users is None:
+            # the event table has every valid event of the log, so the log is not parsed again
+            users = A.heavy_users(events_table(spark, f"{source}/events").stored())
     gone = heavy_users(spark, data_dir) if users is None else users
     gone = staged(spark, gone.select("ipinyou_id").distinct(), "erased-ids")
     if gone.count() <= BROADCAST_MAX_ROWS:
@@ -66,7 +71,7 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame | None = No
     tables = stored_set(spark, source)
     # which document is the current one may change; the keys of events and sessions name the user
     rows = {name: table.stored().drop(*[REPLACED] if name == "documents" else []) for name, table in tables.items()}
-    left = {name: table.rewritten(f"{target}/{name}", rows[name].join(gone, "ipinyou_id", "left_anti"))
+    left = {name: table.rewritten(f"{target}/{name}", rows[name].join(gone, "ipinyou_id", "left_anti"), in_order=True)
             for name, table in tables.items()}
     return left["documents"].read().select("event_date", "bid_id", "ipinyou_id", "ts")
 

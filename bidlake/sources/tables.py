@@ -150,17 +150,22 @@ class KeyedTable:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(self.root)
 
-    def rewritten(self, target: str, rows: DataFrame) -> "KeyedTable":
+    def rewritten(self, target: str, rows: DataFrame, in_order: bool = False) -> "KeyedTable":
         """A new version of this table in the new folder ``target``, holding ``rows``.
 
         ``rows`` are stored rows that were filtered or changed; each stays in its
         batch, so later batches go on replacing earlier ones.  This table is only
-        read.  There may be no rows left.
+        read.  There may be no rows left.  Stored rows that were only filtered are still
+        ``in_order``; if one folder holds them all, they are written as they lie.
         """
         out = KeyedTable(self.spark, target, self.keys, self.order, self.cluster_by, self.partition_by, self.find_by)
         folders = ["batch_id", *self.partition_by]
-        rows = rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.cluster_by]))
-        self._filtered(rows.write.partitionBy(*folders)).parquet(out.root)
+        batches = self._batches() if in_order and not self.partition_by else set()
+        if len(batches) == 1:
+            self._filtered(rows.drop("batch_id").write).parquet(out.batch_path(*batches))
+        else:
+            ordered = rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.cluster_by]))
+            self._filtered(ordered.write.partitionBy(*folders)).parquet(out.root)
         out.schema = rows.schema
         return out
 
@@ -179,7 +184,7 @@ class KeyedTable:
         looked for by key alone, in a job of its own, and left out.
         """
         rows = self.stored()
-        if REPLACED not in rows.columns or self._batches() <= 1:
+        if REPLACED not in rows.columns or len(self._batches()) <= 1:
             return self.read()
         rows = rows.where(~F.coalesce(REPLACED, F.lit(False))).drop(REPLACED)
         row = [*self.keys, "batch_id"]
@@ -191,13 +196,13 @@ class KeyedTable:
         same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in row]
         return rows.join(F.broadcast(outdated), same, "left_anti").select(*self.keys, *[c for c in rows.columns if c not in self.keys])
 
-    def _batches(self) -> int:
-        return len({re.search(r"/batch_id=([^/]+)/", f)[1] for f in self.stored().inputFiles()})
+    def _batches(self) -> set[str]:
+        return {re.search(r"/batch_id=([^/]+)/", f)[1] for f in self.stored().inputFiles()}
 
     def _current(self, rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
         if REPLACED in rows.columns:
             rows = rows.where(~F.coalesce(REPLACED, F.lit(False))).drop(REPLACED)
-            if self._batches() <= 1:
+            if len(self._batches()) <= 1:
                 return rows.select(*self.keys, *[c for c in rows.columns if c not in self.keys])
         return latest_per_key(rows, self.keys, list(order or self.order), drop_order=False)
 

@@ -57,3 +57,9 @@ def test_many_users_are_asked_for_without_shuffling_the_tables(spark, sf_small,
     many = upkeep.export_user_records(spark, sf_small)
     assert "SortMergeJoin" not in many._jdf.queryExecution().executedPlan().toString()
     assert len(many.collect()) == len(few) > 1
+
+
+def test_heavy_users_are_found_among_the_stored_events(spark, sf_small, monkeypatch):
+    named = upkeep.erase_users(spark, sf_small, upkeep.heavy_users(spark, sf_small)).collect()
+    monkeypatch.setattr(upkeep, "heavy_users", None)    # it would parse the log again
+    assert sorted(upkeep.erase_users(spark, sf_small).collect()) == sorted(named) != []
